@@ -100,26 +100,6 @@ def envelope_none_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return envelope_none(rows).distinct()
 
 
-ORDERS_UPSERT_STATE_SQL = """
-WITH m AS (
-  SELECT DISTINCT "partition", "offset", CAST(key AS VARCHAR) AS order_key, value,
-         CASE WHEN value IS NULL THEN NULL ELSE TRY_CAST(decode(value) AS JSON) END AS j
-  FROM message_log WHERE topic = 'shop.orders' AND key IS NOT NULL
-), good AS (
-  SELECT * FROM m WHERE value IS NULL OR (j IS NOT NULL AND json_type(j) = 'OBJECT')
-), w AS (
-  SELECT *, row_number() OVER (PARTITION BY order_key ORDER BY "offset" DESC, "partition" DESC) AS rn FROM good
-)
-SELECT order_key,
-       TRY_CAST(j->>'customer_id' AS BIGINT) AS customer_id,
-       j->>'status' AS status,
-       TRY_CAST(j->>'amount_cents' AS BIGINT) AS amount_cents,
-       j->>'currency' AS currency,
-       TRY_CAST(j->>'updated_at' AS TIMESTAMPTZ) AS updated_at,
-       "partition" AS src_partition, "offset" AS src_offset
-FROM w WHERE rn = 1 AND value IS NOT NULL
-"""
-
 
 def orders_upsert_inline_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order state where a winning value that fails to decode yields an error row."""
