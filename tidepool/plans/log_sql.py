@@ -163,7 +163,7 @@ FROM m GROUP BY ALL
 CONFORM_NESTED = f"""
 WITH {ORDER_MESSAGES}
 SELECT "partition", "offset",
-  CASE WHEN j->'lines' IS NULL OR json_type(j->'lines') <> 'ARRAY' THEN NULL
+  CASE WHEN (j->'lines') IS NULL OR json_type(j->'lines') <> 'ARRAY' THEN NULL
        ELSE list_transform(CAST(j->'lines' AS JSON[]),
               lambda x: {{'sku': json_extract_string(x, 'sku'), 'qty': TRY_CAST(json_extract_string(x, 'qty') AS INTEGER)}}) END
 FROM oj WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
