@@ -69,3 +69,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str):
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage of iterative jobs; the files live in the shared folder the
+    cluster names, so a lost executor does not lose them.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
