@@ -116,3 +116,9 @@ SELECT DISTINCT NULL::BLOB AS key, after, 'accounts.out' FROM (
   SELECT DISTINCT lsn, after FROM cdc_feed
   WHERE source_db = 'pg_main' AND schema_name = 'public' AND table_name = 'accounts')
 """
+
+CDC_STREAM_REPLICATE = f"""
+WITH {ACCOUNT_CHANGES}
+SELECT id, after::JSON->>'full_name', after::JSON->>'email', TRY_CAST(after::JSON->>'salary' AS DECIMAL(10,2)), lsn
+FROM alive
+"""

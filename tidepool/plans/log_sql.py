@@ -301,3 +301,18 @@ cd AS (
 )
 SELECT * FROM od WHERE b < 30 UNION ALL SELECT * FROM cd WHERE b >= 30
 """
+
+ORDERS_UPSERT_STREAM = f"""
+WITH {ORDER_MESSAGES}, {_state("s", "TRUE", 'order_key, status, amount_cents, "offset"')}
+SELECT * FROM s
+"""
+
+SINK_TABLE_UPSERT = APPLY_CHANGES
+
+SENSOR_HOURLY_STATS = """
+WITH m AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS t FROM message_log WHERE topic = 'plant.sensors.csv'),
+f AS (SELECT *, string_split(t, ',') AS p FROM m WHERE t IS NOT NULL),
+r AS (SELECT p[1] AS sensor, TRY_CAST(p[2] AS DOUBLE) AS reading, TRY_CAST(p[4] AS TIMESTAMPTZ) AS ts FROM f
+      WHERE len(p) = 4 AND TRY_CAST(p[2] AS DOUBLE) IS NOT NULL AND TRY_CAST(p[4] AS TIMESTAMPTZ) IS NOT NULL)
+SELECT sensor, date_trunc('hour', ts), count(*), avg(reading), min(reading), max(reading) FROM r GROUP BY ALL
+"""

@@ -81,3 +81,18 @@ def materialize(df, job: str):
     path = scratch_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    Streams read folders; when ``path`` is a single landed file it is given as
+    a glob matching exactly that file (the last character as a one-letter
+    class), so the stream treats its parent as the folder.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
