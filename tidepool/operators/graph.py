@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidepool.session import materialize
+from tidepool.session import materialize, scratch_dir
 
 
 def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
@@ -19,36 +19,38 @@ def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
     return e.distinct()
 
 
-def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: int = 64) -> DataFrame:
     """Every (object_id, ancestor_id) reachable by one or more edges, with the fewest edges as depth.
 
-    Semi-naive breadth-first evaluation: each round joins only the pairs found
-    in the previous round (the frontier) with the edges, and keeps pairs not
-    seen before.  Rounds equal the longest shortest path, and cycles end
-    because no new pairs appear.  Each round's new pairs are written once to
-    the shared checkpoint folder and read back, so plans stay flat, earlier
-    rounds are never rewritten, and a lost executor does not send the job
-    back to round one.
+    Path doubling with min-plus depths: round r joins the known pairs with
+    themselves, so after r rounds every pair whose shortest path has at most
+    2^r edges is known with its exact depth (a shortest path splits into two
+    shortest halves).  A graph of depth D needs about log2(D) + 1 rounds
+    instead of D, and cycles end because pairs and depths stop changing.
+    Each round is one job: its result is written to the shared checkpoint
+    folder and read back (flat plans, no recomputation after a lost executor),
+    and the row count and depth sum observed during the write tell whether
+    anything changed.
     """
-    e = materialize(distinct_edges(edges, ignore_self), "closure-edges")
-    rounds = [materialize(
-        e.select("object_id", F.col("referenced_object_id").alias("ancestor_id"), F.lit(1).alias("depth")), "closure-round"
-    )]
-    frontier = rounds[0]
-    depth = 1
-    while depth < max_rounds:
-        depth += 1
-        step = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f.ancestor_id") == F.col("e.object_id"))
-            .select(F.col("f.object_id").alias("object_id"), F.col("e.referenced_object_id").alias("ancestor_id"))
-            .distinct()
-        )
-        for seen in rounds:
-            step = step.join(seen.select("object_id", "ancestor_id"), ["object_id", "ancestor_id"], "left_anti")
-        new = materialize(step.withColumn("depth", F.lit(depth)), "closure-round")
-        if new.isEmpty():
+    spark = edges.sparkSession
+    e = distinct_edges(edges, ignore_self)
+    known = materialize(
+        e.select("object_id", F.col("referenced_object_id").alias("ancestor_id"), F.lit(1).alias("depth")),
+        "closure-round",
+    )
+    before = None
+    for r in range(1, max_rounds + 1):
+        a, b = known.alias("a"), known.alias("b")
+        longer = a.join(b, F.col("a.ancestor_id") == F.col("b.object_id")).select(
+            F.col("a.object_id").alias("object_id"), F.col("b.ancestor_id").alias("ancestor_id"),
+            (F.col("a.depth") + F.col("b.depth")).alias("depth"))
+        merged = known.unionByName(longer).groupBy("object_id", "ancestor_id").agg(F.min("depth").cast("int").alias("depth"))
+        seen = Observation(f"closure-{r}")
+        path = scratch_dir(spark, "closure-round")
+        merged.observe(seen, F.count(F.lit(1)).alias("n"), F.sum("depth").alias("d")).write.mode("overwrite").parquet(path)
+        after = (seen.get["n"], seen.get["d"])
+        known = spark.read.parquet(path)
+        if after == before:
             break
-        rounds.append(new)
-        frontier = new
-    return reduce(DataFrame.unionByName, rounds)
+        before = after
+    return known
