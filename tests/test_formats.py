@@ -7,30 +7,32 @@ from tidepool.sources import formats
 from tidepool.sources.generate import generate_tpch
 
 
-def test_protobuf_round_trip_keeps_nulls_and_flags_bad_payloads(spark):
-    df = spark.createDataFrame([("a", "x", 1), ("b", None, None), ("c", "z", -5)], "order_key string, status string, amount_cents bigint")
-    msgs = formats.encode_protobuf(df, fplans.ORDER_DESCRIPTOR, "tidepool.shop.Order", ["order_key", "status", "amount_cents"])
-    back = formats.decode_protobuf(msgs, fplans.ORDER_DESCRIPTOR, "tidepool.shop.Order", fplans.ORDER_FIELDS)
-    assert sorted(tuple(r)[:3] for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+def _order_messages(spark, rows):
+    cls = formats.message_class_builder()(fplans.ORDER_DESCRIPTOR, "tidepool.shop.Order")
+    blobs = [cls(**{k: v for k, v in zip(("order_key", "status", "amount_cents"), r) if v is not None}).SerializeToString()
+             for r in rows]
+    return spark.createDataFrame([(bytearray(b),) for b in blobs], "value binary")
+
+
+def test_protobuf_decode_keeps_nulls_and_flags_bad_payloads(spark):
+    rows = [("a", "x", 1), ("b", None, None), ("c", "z", -5), (None, None, 2**40)]
+    back = fplans.decode_order_messages(_order_messages(spark, rows))
+    assert sorted(map(repr, (tuple(r)[:3] for r in back.collect()))) == sorted(map(repr, rows))
+    assert back.where("error is not null").count() == 0
     bad = spark.createDataFrame([(bytearray(b"\xff\xff\xff"),), (None,)], "value binary")
-    out = formats.decode_protobuf(bad, fplans.ORDER_DESCRIPTOR, "tidepool.shop.Order", fplans.ORDER_FIELDS).collect()
-    assert all(r["error"] is not None for r in out)
-
-
-def test_protobuf_job_equals_order_state(spark, sf001):
-    from tidepool.plans.orders import decode_orders, order_state, orders_log
-
-    got = fplans.decode_protobuf(spark, sf001).select("order_key", "status", "amount_cents")
-    want = order_state(decode_orders(orders_log(spark, sf001)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    out = fplans.decode_order_messages(bad).collect()
+    assert all(r["error"] is not None and r["order_key"] is None for r in out)
 
 
 def test_avro_reader_schema_versions(spark, sf001):
-    v1 = fplans.decode_avro_files(spark, sf001, mode="id", schema_id=1)
-    v2 = fplans.decode_avro_files(spark, sf001, mode="latest")
+    path = fplans.export_accounts_avro(spark, sf001)
+    v1 = fplans.decode_account_files(spark, path, mode="id", schema_id=1)
+    v2 = fplans.decode_account_files(spark, path, mode="latest")
+    inline = fplans.decode_account_files(spark, path, mode="inline", inline=fplans.ACCOUNT_MESSAGE_VERSIONS[1])
     assert "tier" not in v1.columns
     assert {r["tier"] for r in v2.select("tier").distinct().collect()} == {"unknown"}
     assert sorted(map(tuple, v1.collect())) == sorted(map(tuple, v2.drop("tier").collect()))
+    assert sorted(map(tuple, v1.collect())) == sorted(map(tuple, inline.collect()))
 
 
 def test_generator_is_deterministic_with_valid_keys(spark):

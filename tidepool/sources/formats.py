@@ -90,7 +90,7 @@ def protobuf_descriptor(package: str, message: str, fields: Sequence[tuple[str,
     return fds.SerializeToString()
 
 
-def _message_class_factory():
+def message_class_builder():
     """A function building the message class from a descriptor set.
 
     Defined inside a function so that tasks receive it by value and need no
@@ -108,29 +108,6 @@ def _message_class_factory():
     return build
 
 
-def encode_protobuf(df: DataFrame, descriptor_set: bytes, full_name: str, columns: Sequence[str],
-                    passthrough: Sequence[str] = ()) -> DataFrame:
-    """Serialize the given columns of each row as one Protobuf message in ``value``."""
-    cols, keep = list(columns), list(passthrough)
-    schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep), "value binary"])
-
-    build = _message_class_factory()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow as pa
-
-        cls = build(descriptor_set, full_name)
-        for b in batches:
-            data = b.to_pydict()
-            out = []
-            for i in range(b.num_rows):
-                msg = cls(**{c: data[c][i] for c in cols if data[c][i] is not None})
-                out.append(msg.SerializeToString())
-            yield pa.RecordBatch.from_pydict({**{c: data[c] for c in keep}, "value": pa.array(out, pa.binary())})
-
-    return df.select(*keep, *cols).mapInArrow(run, schema)
-
-
 def decode_protobuf(df: DataFrame, descriptor_set: bytes, full_name: str, fields: Sequence[tuple[str, str]],
                     value: str = "value", passthrough: Sequence[str] = ()) -> DataFrame:
     """Decode a Protobuf message from the ``value`` bytes of each row, with an ``error`` column.
@@ -145,7 +122,7 @@ def decode_protobuf(df: DataFrame, descriptor_set: bytes, full_name: str, fields
                         *(f"`{n}` {spark_types[t]}" for n, t in fields), "error string"])
     names = [n for n, _ in fields]
 
-    build = _message_class_factory()
+    build = message_class_builder()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow as pa
