@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,35 +20,47 @@ def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
 def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: int = 64) -> DataFrame:
     """Every (object_id, ancestor_id) reachable by one or more edges, with the fewest edges as depth.
 
-    Path doubling with min-plus depths: round r joins the known pairs with
-    themselves, so after r rounds every pair whose shortest path has at most
-    2^r edges is known with its exact depth (a shortest path splits into two
-    shortest halves).  A graph of depth D needs about log2(D) + 1 rounds
-    instead of D, and cycles end because pairs and depths stop changing.
-    Each round is one job: its result is written to the shared checkpoint
-    folder and read back (flat plans, no recomputation after a lost executor),
-    and the row count and depth sum observed during the write tell whether
-    anything changed.
+    Semi-naive path doubling with min-plus depths.  ``known`` holds the best
+    depth found so far per pair and ``delta`` the pairs that were new or got
+    shorter in the last round.  A round joins ``delta`` with ``known`` on
+    both sides (a path is split into two halves, at least one of them just
+    changed), so after r rounds every pair whose shortest path has at most
+    2^r edges is known with its exact depth, and combinations of two halves
+    that did not change are never joined again.  A graph of depth D needs
+    about log2(D) + 1 rounds; cycles end because depths only decrease.
+
+    Each round writes its delta and the merged pairs to the shared checkpoint
+    folder and reads them back: plans stay flat and a lost executor never
+    sends the job back to the first round.  The delta's row count, observed
+    during its write, ends the loop.
     """
     spark = edges.sparkSession
+    pair = ["object_id", "ancestor_id"]
     e = distinct_edges(edges, ignore_self)
     known = materialize(
         e.select("object_id", F.col("referenced_object_id").alias("ancestor_id"), F.lit(1).alias("depth")),
-        "closure-round",
+        "closure-known",
     )
-    before = None
+    delta = known
     for r in range(1, max_rounds + 1):
-        a, b = known.alias("a"), known.alias("b")
-        longer = a.join(b, F.col("a.ancestor_id") == F.col("b.object_id")).select(
-            F.col("a.object_id").alias("object_id"), F.col("b.ancestor_id").alias("ancestor_id"),
-            (F.col("a.depth") + F.col("b.depth")).alias("depth"))
-        merged = known.unionByName(longer).groupBy("object_id", "ancestor_id").agg(F.min("depth").cast("int").alias("depth"))
+        def extend(first: DataFrame, second: DataFrame) -> DataFrame:
+            x, y = first.alias("x"), second.alias("y")
+            return x.join(y, F.col("x.ancestor_id") == F.col("y.object_id")).select(
+                F.col("x.object_id").alias("object_id"), F.col("y.ancestor_id").alias("ancestor_id"),
+                (F.col("x.depth") + F.col("y.depth")).alias("depth"))
+
+        candidates = extend(delta, known).unionByName(extend(known, delta)).groupBy(*pair).agg(
+            F.min("depth").cast("int").alias("depth"))
+        c, k = candidates.alias("c"), known.alias("k")
+        shorter = c.join(k, [F.col(f"c.{p}") == F.col(f"k.{p}") for p in pair], "left").where(
+            F.col("k.depth").isNull() | (F.col("c.depth") < F.col("k.depth"))
+        ).select("c.object_id", "c.ancestor_id", "c.depth")
         seen = Observation(f"closure-{r}")
-        path = scratch_dir(spark, "closure-round")
-        merged.observe(seen, F.count(F.lit(1)).alias("n"), F.sum("depth").alias("d")).write.mode("overwrite").parquet(path)
-        after = (seen.get["n"], seen.get["d"])
-        known = spark.read.parquet(path)
-        if after == before:
-            break
-        before = after
-    return known
+        path = scratch_dir(spark, "closure-delta")
+        shorter.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        if seen.get["n"] == 0:
+            return known
+        delta = spark.read.parquet(path)
+        known = materialize(
+            known.unionByName(delta).groupBy(*pair).agg(F.min("depth").cast("int").alias("depth")), "closure-known")
+    raise RuntimeError(f"transitive closure did not settle in {max_rounds} rounds")
\ No newline at end of file

@@ -111,7 +111,7 @@ SELECT "partition", "offset", key_id, try(decode(value)) FROM cj
 SENSOR_CSV_APPEND = """
 WITH m AS (SELECT DISTINCT "partition", "offset", try(decode(value)) AS t FROM message_log WHERE topic = 'plant.sensors.csv'),
 f AS (SELECT *, string_split(t, ',') AS p FROM m WHERE t IS NOT NULL)
-SELECT "partition", "offset", p[1], TRY_CAST(p[2] AS DOUBLE), p[3], TRY_CAST(p[4] AS TIMESTAMPTZ)
+SELECT p[1], TRY_CAST(p[2] AS DOUBLE), p[3], TRY_CAST(p[4] AS TIMESTAMPTZ), "partition", "offset"
 FROM f WHERE len(p) = 4 AND TRY_CAST(p[2] AS DOUBLE) IS NOT NULL AND TRY_CAST(p[4] AS TIMESTAMPTZ) IS NOT NULL
 """
 

@@ -116,8 +116,8 @@ def sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_csv_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, append-only sensor readings; rows with a bad field count or value are left out."""
-    d = sensor_readings(spark, base_dir).where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return d.distinct()
+    d = sensor_readings(spark, base_dir).where(F.col("reject_reason").isNull())
+    return d.select("sensor", "reading", "unit", "reading_time", "src_partition", "src_offset").distinct()
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
