@@ -31,3 +31,19 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
     text = plan_text(orders.orders_upsert_state(spark, sf001))
     assert "EqualTo(topic,shop.orders)" in text
     assert "headers" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_small_side_broadcasts_only_under_its_bound(spark):
+    from tidepool.operators.joins import small_side
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" in plan_text(big.join(small_side(small, max_rows=10), "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(small_side(small, max_rows=9), "k"))
+        assert "BroadcastHashJoin" not in plan_text(big.join(small_side(small, rows=50, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -1,0 +1,27 @@
+"""Broadcasting a join side only when its size is checked to be small.
+
+A broadcast copies one side to every executor, so it is safe only for data
+whose size does not grow with the traffic: configured table lists, secrets,
+one row per topic partition.  ``small_side`` checks the row count first and
+leaves a larger side to the planner, which then shuffles both sides (and,
+with adaptive execution, may still broadcast on measured sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``rows`` is a count already known (a table built from a configuration
+    list); otherwise at most ``max_rows + 1`` rows are counted.  Use it on
+    stored or configuration tables, or on derived ones written out first, so
+    the count does not compute the side twice.
+    """
+    n = rows if rows is not None else df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.encode import json_object
 from tidepool.operators.changes import DIFF
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
+from tidepool.operators.joins import small_side
 from tidepool.operators.tables import ColumnSpec, conform_json
 from tidepool.session import scratch_dir, table_path
 from tidepool.sources import cdc
@@ -94,12 +95,12 @@ def cdc_backfill_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """After changing the table set, the full state of each newly added table (here devices).
 
     Only tables in the new set and not the old one are rebuilt: the feed is
-    semi-joined to that (broadcast, configuration-sized) list.  Retired tables
+    semi-joined to that configuration-sized list (broadcast after a size check).  Retired tables
     yield nothing; tables in both sets are left as they are.
     """
     old, new = [("public", "accounts"), ("shop", "order_status")], [("public", "accounts"), ("dbo", "devices")]
     added, _retired = cdc.backfill_plan(spark, old, new)
-    ch = feed(spark, base_dir).join(F.broadcast(added), ["schema_name", "table_name"], "left_semi")
+    ch = feed(spark, base_dir).join(small_side(added), ["schema_name", "table_name"], "left_semi")
     rows = ch.select(
         "table_name",
         F.coalesce(
@@ -121,7 +122,7 @@ def cdc_feed_outside_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows of tables not in the list, duplicates included."""
     listed = cdc.table_list(spark, [("public", "accounts"), ("shop", "order_status")])
     f = feed(spark, base_dir)
-    return cdc.difference(f, F.broadcast(listed), ["schema_name", "table_name"]).select(
+    return cdc.difference(f, small_side(listed, rows=2), ["schema_name", "table_name"]).select(
         "lsn", "schema_name", "table_name", "op"
     )
 

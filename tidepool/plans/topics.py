@@ -17,7 +17,8 @@ from tidepool.functions.decode import (
     utf8_text,
 )
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
-from tidepool.session import table_path
+from tidepool.operators.joins import small_side
+from tidepool.session import materialize, table_path
 from tidepool.sources import log as logsrc
 
 CUSTOMERS_TOPIC = "shop.customers.cdc"
@@ -197,8 +198,8 @@ def start_at_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     computed from the log itself; the start table has one row per partition.
     """
     log = message_log(spark, base_dir, "shop.orders")
-    starts = lower_median_offsets(log, [0, 1, 2])
-    d = log.join(F.broadcast(starts), ["partition"], "left").where(
+    starts = small_side(materialize(lower_median_offsets(log, [0, 1, 2]), "start-offsets"))
+    d = log.join(starts, ["partition"], "left").where(
         F.col("_start_offset").isNull() | (F.col("offset") >= F.col("_start_offset"))
     )
     return logsrc.distinct_messages(

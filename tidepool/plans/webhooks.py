@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.crypto import hmac, hmac_pads
 from tidepool.functions.decode import is_json_object, json_field, json_variant, utf8_text
 from tidepool.operators import sinks
+from tidepool.operators.joins import small_side
 from tidepool.session import table_path
 from tidepool.sources import webhooks as wh
 
@@ -48,7 +49,8 @@ def verify_requests(reqs: DataFrame, secret_rows: DataFrame) -> DataFrame:
 
     ``reason`` is null for an accepted request, else the first failing check:
     unknown_sender, missing_credential, bad_credential, bad_body.  The secrets
-    table is broadcast (one row per configured secret) and joined by name.
+    table (one row per configured secret) is broadcast after a size check and
+    joined by name.
     """
     event = wh.header("x-event-type")
     secret_name = F.when(event == "payment", "payments_signing").when(
@@ -56,7 +58,7 @@ def verify_requests(reqs: DataFrame, secret_rows: DataFrame) -> DataFrame:
     cred = F.when(event == "contact", wh.header("authorization")).when(secret_name.isNotNull(), wh.header("x-signature"))
     r = reqs.select("request_id", "received_at", "body", event.alias("event_type"),
                     secret_name.alias("_secret_name"), cred.alias("_cred"))
-    r = r.join(F.broadcast(secret_material(secret_rows)), "_secret_name", "left")
+    r = r.join(small_side(secret_material(secret_rows)), "_secret_name", "left")
     sig_ok = (
         F.when(F.col("event_type") == "payment",
                F.try_to_binary(F.col("_cred"), F.lit("base64")) == hmac(F.col("body"), F.col("_pads256"), "sha256"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.decode import json_variant
 from tidepool.operators.changes import DIFF, expand_copies
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
+from tidepool.operators.joins import small_side
 
 
 @dataclass(frozen=True)
@@ -101,12 +102,12 @@ def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple])
     """Tag each change with its target table; changes of unlisted tables are dropped.
 
     ``tables`` lists ``(schema, table)`` or ``(schema, table, local_name)``;
-    the local name defaults to the upstream table name.  The mapping is a
-    broadcast join: its size is the configured table list.
+    the local name defaults to the upstream table name.  The mapping has one
+    row per configured table, so it is broadcast after a size check.
     """
     rows = [(t[0], t[1], t[2] if len(t) > 2 and t[2] else t[1]) for t in tables]
     mapping = spark.createDataFrame(rows, "schema_name string, table_name string, target string")
-    return feed.join(F.broadcast(mapping), ["schema_name", "table_name"], "inner")
+    return feed.join(small_side(mapping, rows=len(rows)), ["schema_name", "table_name"], "inner")
 
 
 def write_routed(routed: DataFrame, path: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.decode import utf8_text
+from tidepool.operators.joins import small_side
+from tidepool.session import materialize
 
 LOG_SCHEMA = T.StructType(
     [
@@ -108,12 +110,13 @@ def start_at_timestamp(log: DataFrame, ts) -> DataFrame:
 
     The timestamp is resolved once to a start offset per partition; later
     messages are kept even when their own timestamps are older.  The start
-    table has one row per topic partition, so it is broadcast: its size is
-    bounded by the partition count, not by the data.
+    table has one row per topic partition: it is written to the checkpoint
+    folder, and broadcast when its checked size allows (its size is bounded by
+    the partition count, not by the data).
     """
-    starts = start_offsets_from_timestamp(log, ts)
+    starts = small_side(materialize(start_offsets_from_timestamp(log, ts), "start-offsets"))
     return (
-        log.join(F.broadcast(starts), ["topic", "partition"], "inner")
+        log.join(starts, ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("_start_offset"))
         .drop("_start_offset")
     )

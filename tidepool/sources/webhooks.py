@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.crypto import hmac, hmac_pads
 from tidepool.functions.decode import is_json_object, utf8_text
+from tidepool.operators.joins import small_side
 
 REQUESTS_SCHEMA = T.StructType(
     [
@@ -100,10 +101,11 @@ def with_secret_pads(requests: DataFrame, secrets: DataFrame, secret_name: Colum
     """Attach the padded HMAC keys of the secret each request needs.
 
     The secrets table holds one row per configured secret, so it is broadcast
-    (its size is bounded by configuration, not by traffic) and joined by name.
+    after a size check (its size is bounded by configuration, not by traffic)
+    and joined by name.
     """
     pads = secrets.select(F.col("secret_name").alias(f"{alias}_name"), hmac_pads(F.col("secret_value"), digest).alias(alias))
-    return requests.withColumn(f"{alias}_name", secret_name).join(F.broadcast(pads), f"{alias}_name", "left").drop(f"{alias}_name")
+    return requests.withColumn(f"{alias}_name", secret_name).join(small_side(pads), f"{alias}_name", "left").drop(f"{alias}_name")
 
 
 def verify_signature(body: Column, signature: Column, pads: Column, digest: str, encoding: str) -> Column:
