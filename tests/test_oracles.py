@@ -61,6 +61,8 @@ CASES = [
     (cdc.accounts_change_stream, cdc_sql.ACCOUNTS_CHANGE_STREAM),
     (cdc.account_ledger_balance, cdc_sql.ACCOUNT_LEDGER_BALANCE),
     (cdc.encode_json_messages, cdc_sql.ENCODE_JSON_MESSAGES),
+    (cdc.accounts_not_null_violations, cdc_sql.ACCOUNTS_NOT_NULL_VIOLATIONS),
+    (cdc.cdc_feed_rejects, cdc_sql.CDC_FEED_REJECTS),
     (catalog.object_inventory, catalog_sql.OBJECT_INVENTORY),
     (catalog.filter_objects, catalog_sql.FILTER_OBJECTS),
     (catalog.upstream_tables, catalog_sql.UPSTREAM_TABLES),

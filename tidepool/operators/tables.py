@@ -82,6 +82,16 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select(F.inline(pairs))
 
 
+def not_null_violations(df: DataFrame, columns: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """One row per (row, column) where a column declared not null holds a null.
+
+    Output: ``column_name`` and the row's ``identity`` columns.  A single
+    narrow pass (each row emits the names of its null columns); no shuffle.
+    """
+    nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+    return df.select(F.explode(nulls).alias("column_name"), *identity)
+
+
 class NotNullViolation(ValueError):
     pass
 

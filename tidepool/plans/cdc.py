@@ -14,7 +14,7 @@ from tidepool.functions.encode import json_object
 from tidepool.operators.changes import DIFF
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.joins import small_side
-from tidepool.operators.tables import ColumnSpec, conform_json
+from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
 from tidepool.session import scratch_dir, table_path
 from tidepool.sources import cdc
 from tidepool.sources.cdc import Field
@@ -178,6 +178,28 @@ def conform_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("lsn", *[c.name for c in ACCOUNT_DECLARED], "reject_reason")
 
 
+def accounts_not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replica rows that break a declared not-null account column: the gate before publishing the replica.
+
+    One row per (column, id) with the change that produced the row; the
+    replica may be published when this is empty.
+    """
+    declared = [c.name for c in ACCOUNT_DECLARED if c.not_null]
+    return not_null_violations(accounts_replica(spark, base_dir), declared, ["id", "last_lsn"])
+
+
+KEYED_TABLES = {
+    ("pg_main", "public", "accounts"): ACCOUNT_KEY,
+    ("shop", "shop", "order_status"): ORDER_STATUS_KEY,
+    ("mssql_ops", "dbo", "devices"): DEVICE_KEY,
+}
+
+
+def cdc_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes replication cannot apply as sent (unknown op, missing or malformed images, missing key)."""
+    return cdc.change_rejects(feed(spark, base_dir), KEYED_TABLES)
+
+
 def encode_json_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Account replica rows as JSON messages keyed by id, nulls written out."""
     rep = accounts_replica(spark, base_dir)

@@ -122,3 +122,39 @@ WITH {ACCOUNT_CHANGES}
 SELECT id, after::JSON->>'full_name', after::JSON->>'email', TRY_CAST(after::JSON->>'salary' AS DECIMAL(10,2)), lsn
 FROM alive
 """
+
+ACCOUNTS_NOT_NULL_VIOLATIONS = f"""
+WITH {ACCOUNT_CHANGES}
+SELECT 'id', id, lsn FROM alive WHERE id IS NULL
+UNION ALL
+SELECT 'full_name', id, lsn FROM alive WHERE after::JSON->>'full_name' IS NULL
+"""
+
+# First failing check per distinct change; keys per keyed table.
+CDC_FEED_REJECTS = """
+WITH f AS (SELECT DISTINCT lsn, source_db, schema_name, table_name, op, before, after FROM cdc_feed),
+k AS (
+  SELECT *, CASE
+    WHEN source_db = 'pg_main' AND schema_name = 'public' AND table_name = 'accounts' THEN 'id'
+    WHEN source_db = 'shop' AND schema_name = 'shop' AND table_name = 'order_status' THEN 'order_id'
+    WHEN source_db = 'mssql_ops' AND schema_name = 'dbo' AND table_name = 'devices' THEN 'device_id'
+  END AS key_name,
+  after IS NOT NULL AND NOT coalesce(json_valid(after) AND json_type(after) = 'OBJECT', false) AS bad_after,
+  before IS NOT NULL AND NOT coalesce(json_valid(before) AND json_type(before) = 'OBJECT', false) AS bad_before
+  FROM f
+),
+r AS (
+  SELECT *, CASE
+    WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
+    WHEN op IN ('r', 'c', 'u') AND after IS NULL THEN 'missing_after'
+    WHEN op IN ('u', 'd') AND before IS NULL THEN 'missing_before'
+    WHEN bad_after THEN 'bad_after'
+    WHEN bad_before THEN 'bad_before'
+    WHEN key_name IS NOT NULL AND coalesce(TRY_CAST(json_extract_string(after, '$.' || key_name) AS BIGINT),
+                                           TRY_CAST(json_extract_string(before, '$.' || key_name) AS BIGINT)) IS NULL
+      THEN 'missing_key'
+  END AS reason
+  FROM k
+)
+SELECT lsn, source_db, schema_name, table_name, op, reason FROM r WHERE reason IS NOT NULL
+"""

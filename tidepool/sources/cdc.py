@@ -76,6 +76,51 @@ def cdc_replicate(changes: DataFrame, key: Sequence[Field], fields: Sequence[Fie
     return state.withColumnRenamed("_pos", f"last_{position}")
 
 
+CHANGE_OPS = ("r", "c", "u", "d")
+
+
+def change_rejects(feed: DataFrame, keys: dict[tuple[str, str, str], Sequence[Field]]) -> DataFrame:
+    """Feed rows whose change cannot be applied as sent, with the first failing check.
+
+    Checks, in order: ``unknown_op`` (op not r, c, u or d); ``missing_after``
+    (a read, insert or update without an after image); ``missing_before`` (an
+    update or delete without its before image); ``bad_after`` / ``bad_before``
+    (an image that is not a JSON object); ``missing_key`` (a keyed table,
+    listed in ``keys`` by ``(source_db, schema, table)``, whose key is absent
+    from both images).  Output: lsn, source_db, schema_name, table_name, op,
+    reason; one row per distinct change.  Checks are row-local, so only
+    rejected rows reach the de-duplicating shuffle.
+    """
+    after, before = json_variant("after"), json_variant("before")
+
+    def is_object(text: str) -> Column:
+        return F.col(text).rlike(r"^\s*\{") & json_variant(text).isNotNull()
+
+    key_missing = F.lit(False)
+    for (db, schema, table), key in keys.items():
+        in_table = (F.col("source_db") == db) & (F.col("schema_name") == schema) & (F.col("table_name") == table)
+        absent = [F.coalesce(F.try_variant_get(after, k.path, k.type), F.try_variant_get(before, k.path, k.type)).isNull()
+                  for k in key]
+        any_absent = absent[0]
+        for a in absent[1:]:
+            any_absent = any_absent | a
+        key_missing = F.when(in_table, any_absent).otherwise(key_missing)
+    op = F.col("op")
+    reason = (
+        F.when(op.isNull() | ~op.isin(*CHANGE_OPS), "unknown_op")
+        .when(op.isin("r", "c", "u") & F.col("after").isNull(), "missing_after")
+        .when(op.isin("u", "d") & F.col("before").isNull(), "missing_before")
+        .when(F.col("after").isNotNull() & ~is_object("after"), "bad_after")
+        .when(F.col("before").isNotNull() & ~is_object("before"), "bad_before")
+        .when(key_missing, "missing_key")
+    )
+    return (
+        feed.select("lsn", "source_db", "schema_name", "table_name", "op", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .distinct()
+    )
+
+
 def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
     """Each change as signed whole rows: ``r``/``c`` +after, ``d`` -before, ``u`` -before and +after."""
     minus = changes.where(F.col("op").isin("d", "u")).select(
