@@ -43,3 +43,32 @@ def test_odd_tables_have_rejects(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     reasons = {r["reason"] for r in cdc_plans.cdc_feed_rejects(spark, base).collect()}
     assert {"missing_after", "missing_before"} <= reasons
+
+
+def test_conform_rules_on_odd_images(spark):
+    import datetime as dt
+    import decimal
+
+    from tidepool.operators.tables import conform_json
+
+    images = [
+        (1, '{"id": 1, "full_name": "A", "age": 30, "salary": "10.50", "is_active": false, "updated_at": "2026-01-02T03:04:05.000000Z"}'),
+        (2, '{"id": 2, "full_name": "B"}'),                                    # absent: defaults
+        (3, '{"id": 3, "full_name": "C", "is_active": null, "age": null}'),   # explicit nulls stay null
+        (4, '{"id": 4, "full_name": "D", "age": "old"}'),                     # does not convert
+        (5, '{"id": 5, "full_name": null, "salary": "x"}'),                   # not-null first in declared order
+        (6, '{"full_name": "F"}'),                                            # missing id
+        (7, '{"id": 7, "full_name": "G", "salary": "123456789.00"}'),         # too wide for decimal(10,2)
+        (8, '{"id": 8, "full_name": "H", "updated_at": "yesterday"}'),
+    ]
+    df = spark.createDataFrame(images, "lsn bigint, after string")
+    out = {r["lsn"]: r for r in conform_json(df, "after", cdc_plans.ACCOUNT_DECLARED).collect()}
+    assert out[1]["reject_reason"] is None and out[1]["salary"] == decimal.Decimal("10.50")
+    assert out[1]["updated_at"] == dt.datetime(2026, 1, 2, 3, 4, 5) and out[1]["is_active"] is False
+    assert out[2]["reject_reason"] is None and out[2]["is_active"] is True and out[2]["age"] is None
+    assert out[3]["reject_reason"] is None and out[3]["is_active"] is None
+    assert (out[4]["reject_reason"], out[4]["age"]) == ("age", None)
+    assert out[5]["reject_reason"] == "full_name"
+    assert out[6]["reject_reason"] == "id"
+    assert (out[7]["reject_reason"], out[7]["salary"]) == ("salary", None)
+    assert (out[8]["reject_reason"], out[8]["updated_at"]) == ("updated_at", None)

@@ -63,6 +63,9 @@ CASES = [
     (cdc.encode_json_messages, cdc_sql.ENCODE_JSON_MESSAGES),
     (cdc.accounts_not_null_violations, cdc_sql.ACCOUNTS_NOT_NULL_VIOLATIONS),
     (cdc.cdc_feed_rejects, cdc_sql.CDC_FEED_REJECTS),
+    (cdc.conform_accounts, cdc_sql.CONFORM_ACCOUNTS),
+    (orders.orders_quarantine, log_sql.ORDERS_QUARANTINE),
+    (topics.sensor_quarantine, log_sql.SENSOR_QUARANTINE),
     (catalog.object_inventory, catalog_sql.OBJECT_INVENTORY),
     (catalog.filter_objects, catalog_sql.FILTER_OBJECTS),
     (catalog.upstream_tables, catalog_sql.UPSTREAM_TABLES),

@@ -158,3 +158,42 @@ r AS (
 )
 SELECT lsn, source_db, schema_name, table_name, op, reason FROM r WHERE reason IS NOT NULL
 """
+
+# Declared: id bigint not null, full_name not null, age int, salary decimal(10,2),
+# is_active boolean default true, updated_at timestamp.  Absent -> default,
+# explicit null stays null, unconvertible -> null and a reject.
+CONFORM_ACCOUNTS = """
+WITH a AS (
+  SELECT DISTINCT lsn, after::JSON AS j FROM cdc_feed
+  WHERE source_db = 'pg_main' AND schema_name = 'public' AND table_name = 'accounts' AND after IS NOT NULL
+),
+v AS (
+  SELECT lsn,
+    json_exists(j, '$.id') AS p_id, json_type(j, '$.id') = 'NULL' AS n_id, TRY_CAST(j->>'id' AS BIGINT) AS id,
+    json_exists(j, '$.full_name') AS p_fn, json_type(j, '$.full_name') = 'NULL' AS n_fn, j->>'full_name' AS full_name,
+    json_exists(j, '$.age') AS p_age, json_type(j, '$.age') = 'NULL' AS n_age, TRY_CAST(j->>'age' AS INTEGER) AS age,
+    json_exists(j, '$.salary') AS p_sal, json_type(j, '$.salary') = 'NULL' AS n_sal,
+      TRY_CAST(j->>'salary' AS DECIMAL(10,2)) AS salary,
+    json_exists(j, '$.is_active') AS p_act, json_type(j, '$.is_active') = 'NULL' AS n_act,
+      CASE WHEN json_type(j, '$.is_active') = 'BOOLEAN' THEN (j->>'is_active')::BOOLEAN END AS is_active,
+    json_exists(j, '$.updated_at') AS p_upd, json_type(j, '$.updated_at') = 'NULL' AS n_upd,
+      TRY_CAST(j->>'updated_at' AS TIMESTAMPTZ) AS updated_at
+  FROM a
+)
+SELECT lsn,
+  CASE WHEN p_id THEN id END,
+  CASE WHEN p_fn THEN full_name END,
+  CASE WHEN p_age THEN age END,
+  CASE WHEN p_sal THEN salary END,
+  CASE WHEN p_act THEN is_active ELSE true END,
+  CASE WHEN p_upd THEN updated_at END,
+  CASE
+    WHEN NOT p_id OR id IS NULL THEN 'id'
+    WHEN NOT p_fn OR full_name IS NULL THEN 'full_name'
+    WHEN p_age AND NOT n_age AND age IS NULL THEN 'age'
+    WHEN p_sal AND NOT n_sal AND salary IS NULL THEN 'salary'
+    WHEN p_act AND NOT n_act AND is_active IS NULL THEN 'is_active'
+    WHEN p_upd AND NOT n_upd AND updated_at IS NULL THEN 'updated_at'
+  END
+FROM v
+"""

@@ -316,3 +316,24 @@ r AS (SELECT p[1] AS sensor, TRY_CAST(p[2] AS DOUBLE) AS reading, TRY_CAST(p[4]
       WHERE len(p) = 4 AND TRY_CAST(p[2] AS DOUBLE) IS NOT NULL AND TRY_CAST(p[4] AS TIMESTAMPTZ) IS NOT NULL)
 SELECT sensor, date_trunc('hour', ts), count(*), avg(reading), min(reading), max(reading) FROM r GROUP BY ALL
 """
+
+ORDERS_QUARANTINE = f"""
+WITH {ORDER_MESSAGES}
+SELECT "partition", "offset", "timestamp", order_key, CASE WHEN order_key IS NULL THEN 'null_key' ELSE 'bad_value' END
+FROM oall WHERE order_key IS NULL OR bad
+"""
+
+SENSOR_QUARANTINE = """
+WITH m AS (SELECT DISTINCT "partition", "offset", value, try(decode(value)) AS t FROM message_log WHERE topic = 'plant.sensors.csv'),
+f AS (SELECT *, string_split(t, ',') AS p FROM m),
+r AS (
+  SELECT "partition", "offset", CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN t IS NULL THEN 'bad_utf8'
+    WHEN len(p) <> 4 THEN 'field_count'
+    WHEN TRY_CAST(p[2] AS DOUBLE) IS NULL THEN 'bad_reading'
+    WHEN TRY_CAST(p[4] AS TIMESTAMPTZ) IS NULL THEN 'bad_time'
+  END AS reason FROM f
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
