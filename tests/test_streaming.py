@@ -42,3 +42,27 @@ def test_replayed_batch_writes_nothing(spark):
     assert write_batch_once(df, target, 3) is True
     assert write_batch_once(df.union(df), target, 3) is False
     assert read_batches(spark, target).count() == 1
+
+
+def test_compaction_between_runs_keeps_the_state(spark, sf001):
+    from tidepool.streaming.batches import committed_attempts, latest_snapshot
+
+    log = spark.read.parquet(f"{sf001}/message_log.parquet")
+    work = tempfile.mkdtemp(prefix="compact-test-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+    _land(log.where(F.col("offset") >= 100), landing, "part-late")
+    streams.orders_upsert_stream_into(spark, landing, target).awaitTermination()
+    upto = jobs.compact(spark, target, ["order_key"])
+    assert upto == max(committed_attempts(spark, target))
+    assert jobs.compact(spark, target, ["order_key"]) == upto          # nothing new: no second snapshot
+    snap = spark.read.parquet(latest_snapshot(spark, target)[1])
+    assert snap.where(F.col("_tombstone")).count() == 0
+    _land(log.where(F.col("offset") < 100), landing, "part-early")
+    streams.orders_upsert_stream_into(spark, landing, target).awaitTermination()
+    got = jobs.read_keyed_upsert(spark, target, ["order_key"]).select("order_key", "status", "amount_cents")
+    want = order_state(decode_orders(log.where(F.col("topic") == "shop.orders")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert jobs.compact(spark, target, ["order_key"]) > upto
+    again = jobs.read_keyed_upsert(spark, target, ["order_key"]).select("order_key", "status", "amount_cents")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))

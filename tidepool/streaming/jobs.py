@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.changes import BATCH, DIFF
 from tidepool.operators.envelopes import TOMBSTONE
-from tidepool.streaming.batches import read_batches, write_batch_once
+from tidepool.streaming.batches import committed_attempts, latest_snapshot, read_batches, write_batch_once, write_snapshot_once
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, handler: Callable, trigger: dict | None) -> StreamingQuery:
@@ -49,13 +49,54 @@ def keyed_upsert_stream(
     return _start(latest, "update", checkpoint, lambda df, bid: write_batch_once(df, target, bid), trigger)
 
 
+def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int | None = None) -> DataFrame | None:
+    """Latest written row per key: the newest snapshot plus the committed batches after it.
+
+    Rows are kept as written (tombstone rows included); ``upto`` stops at a
+    batch id.  One scan of the snapshot and the later batches, one grouped
+    ``max_by`` on the batch id.
+    """
+    snap = latest_snapshot(spark, target)
+    if snap is not None and upto is not None and snap[0] > upto:
+        snap = None
+    after = snap[0] if snap else None
+    later = read_batches(spark, target, after=after, upto=upto)
+    if snap is None and later is None:
+        return None
+    rows = spark.read.parquet(snap[1]).withColumn("batch_id", F.lit(snap[0]).cast("long")) if snap else None
+    if later is not None:
+        rows = later if rows is None else rows.unionByName(later)
+    cols = [c for c in rows.columns if c not in (*key, "batch_id")]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_w")).select(*key, "_w.*")
+
+
+def compact(spark: SparkSession, target: str, key: Sequence[str], tombstone: str | None = TOMBSTONE) -> int | None:
+    """Write a snapshot of the latest row per key up to the newest committed batch; return that batch id.
+
+    Deleted keys (``tombstone`` true) are left out of the snapshot: every
+    later batch row is a key's current winner, so no older record can come
+    back.  Earlier batches stay where they are; readers skip them.  Running
+    it again before new batches commit writes nothing.
+    """
+    batches = committed_attempts(spark, target)
+    if not batches:
+        return None
+    upto = max(batches)
+    snap = latest_snapshot(spark, target)
+    if snap is not None and snap[0] >= upto:
+        return snap[0]
+    rows = latest_rows(spark, target, key, upto=upto)
+    if tombstone is not None:
+        rows = rows.where(~F.col(tombstone))
+    write_snapshot_once(rows, target, upto)
+    return upto
+
+
 def read_keyed_upsert(spark: SparkSession, target: str, key: Sequence[str], tombstone: str = TOMBSTONE) -> DataFrame:
-    """The current state written by ``keyed_upsert_stream``: latest batch per key, tombstones removed."""
-    b = read_batches(spark, target)
-    if b is None:
+    """The current state written by ``keyed_upsert_stream``: latest row per key, tombstones removed."""
+    latest = latest_rows(spark, target, key)
+    if latest is None:
         raise FileNotFoundError(f"no committed batches under {target}")
-    cols = [c for c in b.columns if c not in (*key, "batch_id")]
-    latest = b.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_w")).select(*key, "_w.*")
     return latest.where(~F.col(tombstone)).drop(tombstone)
 
 
@@ -105,10 +146,11 @@ def windowed_stats_stream(
 
 
 def read_latest_groups(spark: SparkSession, target: str, group: Sequence[str]) -> DataFrame:
-    """Latest written values per group from an update-mode aggregate's batch folders."""
-    b = read_batches(spark, target)
-    cols = [c for c in b.columns if c not in (*group, "batch_id")]
-    return b.groupBy(*group).agg(F.max_by(F.struct(*cols), "batch_id").alias("_w")).select(*group, "_w.*")
+    """Latest written values per group from an update-mode aggregate's snapshot and batch folders."""
+    latest = latest_rows(spark, target, group)
+    if latest is None:
+        raise FileNotFoundError(f"no committed batches under {target}")
+    return latest
 
 
 def upserts_from_changes(changes: DataFrame, key: Sequence[str], value: Sequence[str]) -> DataFrame:
