@@ -18,6 +18,18 @@ DIFF = "_diff"
 BATCH = "_batch"
 
 
+def emit(df: DataFrame, keep: Sequence[str | Column], variants: Sequence[tuple[Column, Sequence[Column]]]) -> DataFrame:
+    """Per input row, one output row for every variant whose condition holds.
+
+    Each variant is ``(condition, columns)``; all variants name the same
+    columns with the same types.  One pass over ``df``: unlike a union of two
+    filtered copies, the input (and any shuffle or window under it) is
+    computed once.
+    """
+    rows = F.array(*[F.when(cond, F.struct(*cols)) for cond, cols in variants])
+    return df.select(*keep, F.inline(F.filter(rows, lambda r: r.isNotNull())))
+
+
 def consolidate(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Sum ``_diff`` per row (and batch, when present) and drop rows that cancel out."""
     cols = list(columns or [c for c in changes.columns if c != DIFF])
@@ -102,12 +114,11 @@ def batch_changes(
     live_cur = ~F.col("_cur._t")
     same = live_prev & live_cur & F.col("_prev").eqNullSafe(F.col("_cur"))
 
-    def out_cols(side: str) -> list[Column]:
-        return [*[F.col(k) for k in key], *[F.col(f"{side}.{c}").alias(c) for c in payload]]
+    def side(name: str, diff: int) -> list[Column]:
+        return [*[F.col(f"{name}.{c}").alias(c) for c in payload], F.lit(diff).cast("long").alias(DIFF)]
 
-    retract = states.where(live_prev & ~same).select(*out_cols("_prev"), BATCH, F.lit(-1).cast("long").alias(DIFF))
-    insert = states.where(live_cur & ~same).select(*out_cols("_cur"), BATCH, F.lit(1).cast("long").alias(DIFF))
-    return retract.unionByName(insert)
+    out = emit(states, [*key, BATCH], [(live_prev & ~same, side("_prev", -1)), (live_cur & ~same, side("_cur", 1))])
+    return out.select(*key, *payload, BATCH, DIFF)
 
 
 def state_from_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

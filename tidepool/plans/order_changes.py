@@ -65,14 +65,11 @@ def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     d = good_orders(spark, base_dir).select("order_key", *ORDER, TOMBSTONE, "status", "amount_cents").distinct()
     p = previous_in_key(d, ["order_key"], ORDER, [TOMBSTONE, "status", "amount_cents"])
     had_row = F.col("_prev").isNotNull() & ~F.col(f"_prev.{TOMBSTONE}")
-    retract = p.where(had_row).select(
-        "order_key", F.col("_prev.status").alias("status"), F.col("_prev.amount_cents").alias("amount_cents"),
-        F.col("offset").alias("_seq"), F.lit(-1).cast("long").alias(ch.DIFF),
-    )
-    insert = p.where(~F.col(TOMBSTONE)).select(
-        "order_key", "status", "amount_cents", F.col("offset").alias("_seq"), F.lit(1).cast("long").alias(ch.DIFF),
-    )
-    return retract.unionByName(insert)
+    retract = [F.col("_prev.status").alias("status"), F.col("_prev.amount_cents").alias("amount_cents"),
+               F.lit(-1).cast("long").alias(ch.DIFF)]
+    insert = [F.col("status"), F.col("amount_cents"), F.lit(1).cast("long").alias(ch.DIFF)]
+    out = ch.emit(p, ["order_key", F.col("offset").alias("_seq")], [(had_row, retract), (~F.col(TOMBSTONE), insert)])
+    return out.select("order_key", "status", "amount_cents", "_seq", ch.DIFF)
 
 
 def orders_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,13 +181,12 @@ def stored_view_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     changed = ~F.col("_prev").eqNullSafe(F.col("_cur"))
     old_live = F.col("_prev").isNotNull() & (F.col("_prev.orders") > 0)
     new_live = F.col("_cur.orders") > 0
-    retract = running.where(changed & old_live).select(
-        "customer_id", "_prev.orders", "_prev.total_cents", ch.BATCH, F.lit(-1).cast("long").alias(ch.DIFF)
-    )
-    insert = running.where(changed & new_live).select(
-        "customer_id", "_cur.orders", "_cur.total_cents", ch.BATCH, F.lit(1).cast("long").alias(ch.DIFF)
-    )
-    return retract.unionByName(insert)
+    def side(name: str, diff: int):
+        return [F.col(f"{name}.orders").alias("orders"), F.col(f"{name}.total_cents").alias("total_cents"),
+                F.lit(diff).cast("long").alias(ch.DIFF)]
+
+    out = ch.emit(running, ["customer_id", ch.BATCH], [(changed & old_live, side("_prev", -1)), (changed & new_live, side("_cur", 1))])
+    return out.select("customer_id", "orders", "total_cents", ch.BATCH, ch.DIFF)
 
 
 def sink_cutover(spark: SparkSession, base_dir: str, at_batch: int = 30) -> DataFrame:

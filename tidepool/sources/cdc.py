@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.decode import json_variant
-from tidepool.operators.changes import DIFF, expand_copies
+from tidepool.operators.changes import DIFF, emit, expand_copies
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.joins import small_side
 
@@ -123,13 +123,11 @@ def change_rejects(feed: DataFrame, keys: dict[tuple[str, str, str], Sequence[Fi
 
 def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
     """Each change as signed whole rows: ``r``/``c`` +after, ``d`` -before, ``u`` -before and +after."""
-    minus = changes.where(F.col("op").isin("d", "u")).select(
-        *image_columns(F.col("before"), fields), F.col(position).alias("_lsn"), F.lit(-1).cast("long").alias(DIFF)
-    )
-    plus = changes.where(F.col("op").isin("r", "c", "u")).select(
-        *image_columns(F.col("after"), fields), F.col(position).alias("_lsn"), F.lit(1).cast("long").alias(DIFF)
-    )
-    return minus.unionByName(plus)
+    minus = [*image_columns(F.col("before"), fields), F.lit(-1).cast("long").alias(DIFF)]
+    plus = [*image_columns(F.col("after"), fields), F.lit(1).cast("long").alias(DIFF)]
+    out = emit(changes, [F.col(position).alias("_lsn")],
+               [(F.col("op").isin("d", "u"), minus), (F.col("op").isin("r", "c", "u"), plus)])
+    return out.select(*[f.name for f in fields], "_lsn", DIFF)
 
 
 def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
