@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidepool.session import materialize, scratch_dir
+from tidepool.session import scratch_dir
 
 
 def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
@@ -29,22 +29,24 @@ def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: i
     that did not change are never joined again.  A graph of depth D needs
     about log2(D) + 1 rounds; cycles end because depths only decrease.
 
-    Each round writes its delta and the merged pairs to the shared checkpoint
-    folder and reads them back: plans stay flat and a lost executor never
-    sends the job back to the first round.  The delta's row count, observed
-    during its write, ends the loop.
+    Each round writes only its delta to the shared checkpoint folder; the
+    known pairs are the first round and every delta, read as one multi-folder
+    scan (a pair whose depth improved appears more than once, and a candidate
+    counts as shorter only when no known copy is as short).  Plans stay flat,
+    a lost executor never sends the job back to the first round, and the
+    delta's row count, observed during its write, ends the loop.
     """
     spark = edges.sparkSession
     pair = ["object_id", "ancestor_id"]
     e = distinct_edges(edges, ignore_self)
-    known = materialize(
-        e.select("object_id", F.col("referenced_object_id").alias("ancestor_id"), F.lit(1).alias("depth")),
-        "closure-known",
-    )
-    delta = known
+    first = scratch_dir(spark, "closure-round")
+    e.select("object_id", F.col("referenced_object_id").alias("ancestor_id"), F.lit(1).alias("depth")) \
+        .write.mode("overwrite").parquet(first)
+    rounds = [first]
+    known = delta = spark.read.parquet(first)
     for r in range(1, max_rounds + 1):
-        def extend(first: DataFrame, second: DataFrame) -> DataFrame:
-            x, y = first.alias("x"), second.alias("y")
+        def extend(left: DataFrame, right: DataFrame) -> DataFrame:
+            x, y = left.alias("x"), right.alias("y")
             return x.join(y, F.col("x.ancestor_id") == F.col("y.object_id")).select(
                 F.col("x.object_id").alias("object_id"), F.col("y.ancestor_id").alias("ancestor_id"),
                 (F.col("x.depth") + F.col("y.depth")).alias("depth"))
@@ -52,15 +54,14 @@ def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: i
         candidates = extend(delta, known).unionByName(extend(known, delta)).groupBy(*pair).agg(
             F.min("depth").cast("int").alias("depth"))
         c, k = candidates.alias("c"), known.alias("k")
-        shorter = c.join(k, [F.col(f"c.{p}") == F.col(f"k.{p}") for p in pair], "left").where(
-            F.col("k.depth").isNull() | (F.col("c.depth") < F.col("k.depth"))
-        ).select("c.object_id", "c.ancestor_id", "c.depth")
+        as_short = [F.col(f"c.{p}") == F.col(f"k.{p}") for p in pair] + [F.col("c.depth") >= F.col("k.depth")]
+        shorter = c.join(k, as_short, "left_anti")
         seen = Observation(f"closure-{r}")
-        path = scratch_dir(spark, "closure-delta")
+        path = scratch_dir(spark, "closure-round")
         shorter.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         if seen.get["n"] == 0:
-            return known
+            return known.groupBy(*pair).agg(F.min("depth").cast("int").alias("depth"))
+        rounds.append(path)
         delta = spark.read.parquet(path)
-        known = materialize(
-            known.unionByName(delta).groupBy(*pair).agg(F.min("depth").cast("int").alias("depth")), "closure-known")
+        known = spark.read.parquet(*rounds)
     raise RuntimeError(f"transitive closure did not settle in {max_rounds} rounds")
\ No newline at end of file
