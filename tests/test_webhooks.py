@@ -115,3 +115,27 @@ def test_ingest_text_and_header_columns(spark):
                              as_bytes=["sig"])
     got = {r["request_id"]: (r["ts"], r["ref"], r["sig"]) for r in cols.collect()}
     assert got == {1: ("1", None, bytearray(b"s")), 2: (None, None, None), 3: (None, "r", None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_signature_jobs_match_python_hmac(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = pq.read_table(f"{base}/http_requests.parquet").to_pylist()
+    secrets = {r["secret_name"]: r["secret_value"] for r in pq.read_table(f"{base}/webhook_secrets.parquet").to_pylist()}
+
+    def valid(row, secret, digest, decode):
+        sig = _header(row["headers"], "x-signature")
+        try:
+            return sig is not None and decode(sig) == hmac.new(secrets[secret], row["body"], digest).digest()
+        except ValueError:
+            return False
+
+    pay = {r["request_id"]: (_header(r["headers"], "x-signature") is not None,
+                             valid(r, "payments_signing", hashlib.sha256, lambda s: base64.b64decode(s, validate=True)))
+           for r in rows if _header(r["headers"], "x-event-type") == "payment"}
+    got = {r["request_id"]: (r["has_signature"], r["valid"]) for r in W.verify_payment_signatures(spark, base).collect()}
+    assert got == pay
+    repo = {r["request_id"]: valid(r, "repo_signing", hashlib.sha1, bytes.fromhex)
+            for r in rows if _header(r["headers"], "x-event-type") == "repository"}
+    got = {r["request_id"]: r["valid"] for r in W.verify_repo_signatures(spark, base).collect()}
+    assert got == repo

@@ -70,6 +70,28 @@ def conform_table(df: DataFrame, columns: Sequence[ColumnSpec], reject: str = "r
     return df.select(*values, F.coalesce(*reasons).alias(reject))
 
 
+def exclude_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop upstream columns a replica should not carry (for example long text); unknown names are ignored.
+
+    Dropped before any shuffle, so the Parquet scan and the exchanges never
+    carry them.
+    """
+    return df.drop(*columns)
+
+
+def text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read the listed columns as plain text: scalars cast to string, nested values as JSON text."""
+    def as_text(name: str):
+        t = df.schema[name].dataType
+        if isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
+            return F.to_json(F.col(name))
+        if isinstance(t, T.VariantType):
+            return F.when(~F.is_variant_null(F.col(name)), F.to_json(F.col(name)))
+        return F.col(name).cast("string")
+
+    return df.withColumns({name: as_text(name) for name in columns})
+
+
 def conform_nested(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast columns to row, list and map types at any depth (``{column: ddl_type}``); failures give null."""
     return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})

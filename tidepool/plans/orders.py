@@ -12,7 +12,7 @@ from tidepool.functions.decode import (
     json_variant,
     utf8_text,
 )
-from tidepool.operators.envelopes import TOMBSTONE, envelope_none, envelope_upsert
+from tidepool.operators.envelopes import TOMBSTONE, envelope_none, envelope_upsert, upsert_inline_errors
 from tidepool.session import table_path
 from tidepool.sources.log import read_log
 
@@ -111,7 +111,7 @@ def orders_upsert_inline_errors(spark: SparkSession, base_dir: str) -> DataFrame
         F.when(~F.col("_bad"), F.col("amount_cents")).alias("amount_cents"),
         error.alias("error"),
     )
-    return envelope_upsert(d, ["order_key"]).select("order_key", "status", "amount_cents", "error")
+    return upsert_inline_errors(d, ["order_key"]).select("order_key", "status", "amount_cents", "error")
 
 
 def orders_state_as_of(spark: SparkSession, base_dir: str, as_of="2026-02-15 00:00:00") -> DataFrame:

@@ -10,14 +10,14 @@ from tidepool.functions.decode import (
     decimal_text,
     is_json_object,
     is_valid_utf8,
-    iso_timestamp,
     json_field,
     json_variant,
     split_fields,
     utf8_text,
 )
-from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
+from tidepool.operators.envelopes import TOMBSTONE, envelope_debezium
 from tidepool.operators.joins import small_side
+from tidepool.operators.payloads import decode_csv
 from tidepool.session import materialize, table_path
 from tidepool.sources import log as logsrc
 
@@ -63,9 +63,8 @@ def customer_state(spark: SparkSession, base_dir: str, before=None) -> DataFrame
     d = decode_customers(message_log(spark, base_dir, CUSTOMERS_TOPIC)).where(~F.col("_bad"))
     if before is not None:
         d = d.where(F.col("timestamp") < F.lit(before).cast("timestamp"))
-    d = d.withColumn(TOMBSTONE, F.col(TOMBSTONE) | F.col("_after").isNull())
-    state = envelope_upsert(d.select("key_id", "offset", "partition", TOMBSTONE, "_after"), ["key_id"])
-    return state.select(*[F.col("_after")[c].alias(c) for c in CUSTOMER_FIELDS])
+    state = envelope_debezium(d.select("key_id", "offset", "partition", TOMBSTONE, "_after"), ["key_id"], CUSTOMER_FIELDS)
+    return state.select(*CUSTOMER_FIELDS)
 
 
 def customers_debezium_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,26 +86,23 @@ def decode_key_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- sensors: CSV readings ------------------------------------------------------------------
 
+# Position and type of each CSV field of a sensor message.
+SENSOR_COLUMNS = [("sensor", "string"), ("reading", "double"), ("unit", "string"), ("time", "timestamp")]
+
+
 def decode_sensor_csv(log: DataFrame) -> DataFrame:
-    """Split CSV readings into typed fields with a reject reason (null when the row is good)."""
-    text = utf8_text("value")
-    f = split_fields(text, ",")
-    reading = f[1].try_cast("double")
-    ts = iso_timestamp(f[3])
-    reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(text.isNull(), "bad_utf8")
-        .when(F.size(f) != 4, "field_count")
-        .when(reading.isNull(), "bad_reading")
-        .when(ts.isNull(), "bad_time")
-    )
-    return log.select(
+    """Split CSV readings into typed fields with a reject reason (null when the row is good).
+
+    Reasons: null_value, bad_utf8, field_count, bad_reading, bad_time.
+    """
+    d = decode_csv(log.select("partition", "offset", "value", F.col("value").isNull().alias("_null")), SENSOR_COLUMNS)
+    reason = F.when(F.col("_null"), "null_value").when(F.col("value_error") == "not valid UTF-8", "bad_utf8") \
+        .otherwise(F.col("value_error"))
+    return d.select(
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
-        F.when(F.size(f) == 4, f[0]).alias("sensor"),
-        reading.alias("reading"),
-        F.when(F.size(f) == 4, f[2]).alias("unit"),
-        ts.alias("reading_time"),
+        "sensor", "reading", "unit",
+        F.col("time").alias("reading_time"),
         reason.alias("reject_reason"),
     )
 

@@ -105,17 +105,22 @@ def _sender_checks(spark: SparkSession, base_dir: str, sender: str) -> DataFrame
     return v.where(F.col("event_type") == sender)
 
 
+def _sender_requests(spark: SparkSession, base_dir: str, sender: str) -> DataFrame:
+    return requests(spark, base_dir).where(wh.header("x-event-type") == sender)
+
+
 def verify_payment_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every payment request: whether it carries a signature and whether it is valid."""
-    v = _sender_checks(spark, base_dir, "payment")
-    return v.select("request_id", F.col("has_credential").alias("has_signature"),
-                    F.col("credential_ok").alias("valid")).distinct()
+    """Every payment request: whether it carries a signature and whether it is a valid base64 HMAC-SHA-256."""
+    v = wh.verify_signatures(_sender_requests(spark, base_dir, "payment"), secrets(spark, base_dir),
+                             "payments_signing", "x-signature", "sha256", "base64", alias="valid")
+    return v.select("request_id", wh.header("x-signature").isNotNull().alias("has_signature"), "valid").distinct()
 
 
 def verify_repo_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every repository hook: whether its hex HMAC-SHA-1 signature is valid."""
-    v = _sender_checks(spark, base_dir, "repository")
-    return v.select("request_id", F.col("credential_ok").alias("valid")).distinct()
+    """Every repository hook: whether its hex HMAC-SHA-1 signature is valid (the key is longer than a block)."""
+    v = wh.verify_signatures(_sender_requests(spark, base_dir, "repository"), secrets(spark, base_dir),
+                             "repo_signing", "x-signature", "sha1", "hex", alias="valid")
+    return v.select("request_id", "valid").distinct()
 
 
 def verify_shared_token(spark: SparkSession, base_dir: str) -> DataFrame:

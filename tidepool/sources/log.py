@@ -8,7 +8,7 @@ Landed Parquet copies and live Kafka topics are therefore interchangeable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +122,19 @@ def start_at_timestamp(log: DataFrame, ts) -> DataFrame:
     )
 
 
+def source_table(log: DataFrame, topic: str, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One table derived from a shared log: the topic's messages, then each step in order.
+
+    Steps are DataFrame transforms (a payload decoder, ``include_metadata``,
+    an envelope), so several tables can share one source, each with its own
+    format, metadata and envelope.  The topic filter reaches the scan.
+    """
+    df = log.where(F.col("topic") == topic)
+    for step in steps:
+        df = df.transform(step)
+    return df
+
+
 def include_metadata(
     log: DataFrame,
     value: Column | str = "value",

@@ -69,6 +69,11 @@ def header_columns(requests: DataFrame, mapping: dict[str, str], as_bytes: Seque
     return requests.withColumns(cols)
 
 
+def header_column(requests: DataFrame, header_name: str, alias: str, as_bytes: bool = False) -> DataFrame:
+    """One request header (matched case-insensitively) as its own text or bytes column."""
+    return header_columns(requests, {header_name: alias}, as_bytes=[alias] if as_bytes else ())
+
+
 def header_map(
     requests: DataFrame,
     only: Sequence[str] | None = None,
@@ -114,6 +119,23 @@ def verify_signature(body: Column, signature: Column, pads: Column, digest: str,
     return F.coalesce(decoded == hmac(body, pads, digest), F.lit(False))
 
 
+def verify_signatures(requests: DataFrame, secrets: DataFrame, secret_name: str, header_name: str = "x-signature",
+                      digest: str = "sha256", encoding: str = "base64", alias: str = "signature_ok") -> DataFrame:
+    """Every request with ``alias`` true exactly when its ``header_name`` signature is the HMAC of the body.
+
+    The signing key is the ``secret_name`` row of the secrets table; the
+    signature is decoded as ``base64`` or ``hex`` and the HMAC uses ``sha256``
+    or ``sha1``.  A missing or undecodable signature, or a missing secret,
+    gives false.  Two hash calls per request, in the JVM.
+    """
+    pads = "_verify_pads"
+    # Every request needs the same secret: only that row takes part in the (broadcast) join.
+    named = secrets.where(F.col("secret_name") == secret_name)
+    with_pads = with_secret_pads(requests, named, F.lit(secret_name), digest, pads)
+    ok = verify_signature(F.col("body"), header(header_name), F.col(pads), digest, encoding)
+    return with_pads.withColumn(alias, ok).drop(pads)
+
+
 def check_requests(requests: DataFrame, predicate: Column, alias: str = "_valid") -> tuple[DataFrame, DataFrame]:
     """Split requests on a validation predicate: (accepted, rejected); a null result rejects."""
     flagged = requests.withColumn(alias, F.coalesce(predicate, F.lit(False)))
