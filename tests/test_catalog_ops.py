@@ -28,3 +28,21 @@ def test_parent_without_children_gets_empty_array(spark):
     out = {r["policy_id"]: r["_json"] for r in
            cat.nest_children(parents, kids, "policy_id", [F.col("rule_name").alias("name"), "action"], "rule_name").collect()}
     assert out == {"p1": '[{"name":"a","action":"deny"},{"name":"b","action":"allow"}]', "p2": "[]"}
+
+
+def test_written_index_keeps_rows_and_spreads_a_hot_key(spark):
+    import tempfile
+
+    from tidepool.operators import tables
+
+    hot = [("hot", i, None) for i in range(300)]
+    rest = [(f"k{i % 7}", i, {"a": i}) for i in range(100)] + [(None, -1, None), ("k1", 5, {"a": 5})]
+    df = spark.createDataFrame(hot + rest, "k string, n int, m map<string,int>")
+    path = tempfile.mkdtemp(prefix="index-test-") + "/idx"
+    tables.write_index(df, ["k"], path, buckets=4, files=8)
+    back = tables.read_index(spark, path)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    hot_files = back.where("k = 'hot'").select(F.input_file_name()).distinct().count()
+    assert hot_files > 1
+    assert tables.lookup(back, k="k1").count() == len([r for r in rest if r[0] == "k1"])
+    assert tables.lookup(back, k=None).count() == 1

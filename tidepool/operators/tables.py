@@ -155,15 +155,33 @@ def index(df: DataFrame, keys: Sequence[str] | None = None, partitions: int | No
     return parted.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def write_index(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64) -> None:
-    """Durable keyed layout: files clustered by hash bucket of the key and sorted by it."""
-    b = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
-    (df.withColumn("_bucket", b).repartition(buckets, "_bucket").sortWithinPartitions(*keys)
+def write_index(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64, files: int | None = None) -> None:
+    """Durable keyed layout: one folder per hash bucket of the key, files sorted by the key.
+
+    Rows are range-partitioned on (bucket, key, row hash) into ``files``
+    tasks (default: the shuffle partition count).  The row hash lets a hot
+    key spread over several files, so no task holds more than its share, and
+    a bucket's rows need not fit one task.  Each file is sorted by key: a
+    lookup reads only its bucket's folder and, through Parquet min/max
+    statistics, only the row groups that can hold the key.
+    """
+    spark = df.sparkSession
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    b = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    tiebreak = F.xxhash64(*default_index_keys(df))
+    (df.withColumn("_bucket", b)
+     .repartitionByRange(n, "_bucket", *keys, tiebreak)
+     .sortWithinPartitions("_bucket", *keys)
      .write.mode("overwrite").partitionBy("_bucket").parquet(path))
 
 
+def read_index(spark, path: str) -> DataFrame:
+    """A relation written by ``write_index``, without its bucket column."""
+    return spark.read.parquet(path).drop("_bucket")
+
+
 def lookup(indexed: DataFrame, **values) -> DataFrame:
-    """Rows of an indexed relation with the given key values."""
+    """Rows of an indexed relation with the given key values (null matches null)."""
     cond = None
     for k, val in values.items():
         e = F.col(k).eqNullSafe(F.lit(val))
