@@ -47,3 +47,13 @@ def test_small_side_broadcasts_only_under_its_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_cluster_settings_scale_with_input():
+    from tidepool.session import cluster_settings
+
+    small = cluster_settings(10 << 20, total_cores=8)
+    big = cluster_settings(100 << 40, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

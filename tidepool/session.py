@@ -35,6 +35,35 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return spark
 
 
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    * Scan splits of ``target_partition_bytes`` (256 MB by default), so a task
+      reads one split and decoded rows fit in its share of executor memory.
+    * Initial shuffle partitions: the input divided into target-sized pieces,
+      at least three waves of tasks over all cores.  Adaptive execution then
+      coalesces small partitions to the advisory size and splits skewed ones
+      (a partition five times the median and over 1 GB), so a key holding a
+      third of the rows is spread over several join tasks.
+    * Automatic broadcasts stay at 64 MB; explicit ones go through
+      ``operators.joins.small_side``.
+    """
+    pieces = max(1, input_bytes // target_partition_bytes)
+    partitions = max(3 * total_cores, int(pieces))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
