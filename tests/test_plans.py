@@ -55,5 +55,6 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 << 20, total_cores=8)
     big = cluster_settings(100 << 40, total_cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.shuffle.partitions"] == str(10 * 8000)
+    assert cluster_settings(1 << 40, total_cores=100)["spark.sql.shuffle.partitions"] == "1000"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
