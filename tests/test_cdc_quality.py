@@ -72,3 +72,39 @@ def test_conform_rules_on_odd_images(spark):
     assert out[6]["reject_reason"] == "id"
     assert (out[7]["reject_reason"], out[7]["salary"]) == ("salary", None)
     assert (out[8]["reject_reason"], out[8]["updated_at"]) == ("updated_at", None)
+
+
+def test_table_set_change_keeps_unchanged_tables_and_retires_dropped_ones(spark, sf001):
+    import glob
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="table-set-") + "/replica"
+    feed = cdc_plans.feed(spark, sf001)
+    first = cdc.route_tables(spark, feed, [("public", "accounts"), ("shop", "order_status")])
+    assert cdc.apply_table_set(spark, first, ["accounts", "order_status"], path) == 0
+    accounts_files = sorted(glob.glob(f"{path}/data/target=accounts/*.parquet"))
+    added, _retired = cdc.backfill_plan(spark, [("public", "accounts"), ("shop", "order_status")],
+                                        [("public", "accounts"), ("dbo", "devices")])
+    devices = cdc.route_tables(spark, feed.join(added, ["schema_name", "table_name"], "left_semi"), [("dbo", "devices")])
+    assert cdc.apply_table_set(spark, devices, ["accounts", "devices"], path) == 1
+    assert sorted(glob.glob(f"{path}/data/target=accounts/*.parquet")) == accounts_files
+    current = cdc.read_table_set(spark, path)
+    assert {r["target"] for r in current.select("target").distinct().collect()} == {"accounts", "devices"}
+    want = feed.where(F.col("table_name").isin("accounts", "devices")).count()
+    assert current.count() == want
+
+
+def test_stored_state_versions(spark):
+    import tempfile
+
+    from tidepool.operators import views
+
+    target = tempfile.mkdtemp(prefix="state-") + "/s"
+    a = spark.createDataFrame([(1, "a")], "k int, v string")
+    b = spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string")
+    assert views.store_version(a, target) == 0
+    assert views.store_version(b, target) == 1
+    assert sorted(map(tuple, views.read_current(spark, target).collect())) == [(1, "b"), (2, "c")]
+    assert sorted(map(tuple, views.read_current(spark, target, 0).collect())) == [(1, "a")]

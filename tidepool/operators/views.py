@@ -24,6 +24,29 @@ def view(spark: SparkSession, name: str, statement: str | DataFrame) -> DataFram
     return spark.table(name)
 
 
+def store_version(df: DataFrame, target: str) -> int:
+    """Write ``df`` as the next version of a stored state under ``target``; return the version.
+
+    The replacement is atomic for readers: a version counts only once its
+    write has committed (``_SUCCESS``), and ``read_current`` takes the newest
+    committed version, so a reader sees the old state or the new one, never
+    a partial write.  Earlier versions stay readable by number.
+    """
+    spark = df.sparkSession
+    before = committed_attempts(spark, target)
+    version = max(before) + 1 if before else 0
+    write_batch_once(df, target, version)
+    return version
+
+
+def read_current(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
+    """The newest committed version of a stored state (or the given version)."""
+    versions = committed_attempts(spark, target)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {target}")
+    return spark.read.parquet(versions[max(versions) if version is None else version])
+
+
 def stored_view(query: DataFrame, target: str) -> DataFrame:
     """Store the query's current result as the next version under ``target``; return its changes.
 
@@ -34,8 +57,7 @@ def stored_view(query: DataFrame, target: str) -> DataFrame:
     """
     spark = query.sparkSession
     before = committed_attempts(spark, target)
-    version = max(before) + 1 if before else 0
-    write_batch_once(query, target, version)
-    new = spark.read.parquet(committed_attempts(spark, target)[version])
+    version = store_version(query, target)
+    new = read_current(spark, target, version)
     old = spark.read.parquet(before[version - 1]) if before else spark.createDataFrame([], new.schema)
     return changes_between(old.select(*new.columns), new, batch=version)
