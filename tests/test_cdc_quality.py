@@ -108,3 +108,19 @@ def test_stored_state_versions(spark):
     assert views.store_version(b, target) == 1
     assert sorted(map(tuple, views.read_current(spark, target).collect())) == [(1, "b"), (2, "c")]
     assert sorted(map(tuple, views.read_current(spark, target, 0).collect())) == [(1, "a")]
+
+
+def test_replication_restarts_from_the_applied_position(spark, sf001):
+    from pyspark.sql import functions as F
+
+    changes = cdc_plans.accounts_changes(spark, sf001)
+    lsns = sorted(r["lsn"] for r in changes.select("lsn").distinct().collect())
+    middle = lsns[len(lsns) // 2]
+    first = cdc.cdc_replicate(changes.where(F.col("lsn") <= middle), cdc_plans.ACCOUNT_KEY, cdc_plans.ACCOUNT_FIELDS)
+    state, applied = cdc.cdc_replicate_increment(first, changes, cdc_plans.ACCOUNT_KEY, cdc_plans.ACCOUNT_FIELDS, middle)
+    assert applied == lsns[-1]
+    full = cdc.cdc_replicate(changes, cdc_plans.ACCOUNT_KEY, cdc_plans.ACCOUNT_FIELDS)
+    cols = full.columns
+    assert sorted(map(repr, state.select(*cols).collect())) == sorted(map(repr, full.collect()))
+    again, same = cdc.cdc_replicate_increment(state, changes, cdc_plans.ACCOUNT_KEY, cdc_plans.ACCOUNT_FIELDS, applied)
+    assert same == applied and again.count() == full.count()

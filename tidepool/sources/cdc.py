@@ -59,6 +59,12 @@ def cdc_replicate(changes: DataFrame, key: Sequence[Field], fields: Sequence[Fie
     Redelivered changes are identical rows and do not alter the result.
     One grouped ``max_by`` with partial aggregation.
     """
+    state = envelope_upsert(replica_records(changes, key, fields, position), [k.name for k in key], order=["_pos"])
+    return state.withColumnRenamed("_pos", f"last_{position}")
+
+
+def replica_records(changes: DataFrame, key: Sequence[Field], fields: Sequence[Field], position: str = "lsn") -> DataFrame:
+    """Each change as a keyed record: key (from ``after``, else ``before``), ``_pos``, tombstone, after fields."""
     key_cols = [
         F.coalesce(
             F.try_variant_get(json_variant("after"), k.path, k.type),
@@ -66,14 +72,40 @@ def cdc_replicate(changes: DataFrame, key: Sequence[Field], fields: Sequence[Fie
         ).alias(k.name)
         for k in key
     ]
-    rows = changes.select(
+    return changes.select(
         *key_cols,
         F.col(position).alias("_pos"),
         (F.col("op") == "d").alias(TOMBSTONE),
         *image_columns(F.col("after"), fields),
     )
-    state = envelope_upsert(rows, [k.name for k in key], order=["_pos"])
-    return state.withColumnRenamed("_pos", f"last_{position}")
+
+
+def cdc_replicate_increment(
+    state: DataFrame,
+    changes: DataFrame,
+    key: Sequence[Field],
+    fields: Sequence[Field],
+    applied: int | None,
+    position: str = "lsn",
+) -> tuple[DataFrame, int | None]:
+    """Bring a stored keyed replica up to date with the changes after position ``applied``.
+
+    ``state`` is a replica as ``cdc_replicate`` writes it (key, fields and
+    ``last_<position>``); ``applied`` is the highest position already applied
+    (deletes included), stored beside it.  Only changes past ``applied`` are
+    read (the filter reaches the scan); stored rows join them as records at
+    their own position, so per key the highest position wins and a delete
+    removes the key.  Returns the new state and the new applied position.
+    """
+    names = [k.name for k in key]
+    newer = changes if applied is None else changes.where(F.col(position) > F.lit(applied))
+    stored = state.select(*names, F.col(f"last_{position}").alias("_pos"), F.lit(False).alias(TOMBSTONE),
+                          *[f.name for f in fields])
+    merged = envelope_upsert(stored.unionByName(replica_records(newer, key, fields, position)), names, order=["_pos"])
+    reached = newer.agg(F.max(position)).first()[0]
+    if reached is None or (applied is not None and applied > reached):
+        reached = applied
+    return merged.withColumnRenamed("_pos", f"last_{position}"), reached
 
 
 CHANGE_OPS = ("r", "c", "u", "d")
