@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.changes import DIFF, consolidate
-from tidepool.session import materialize
+from tidepool.session import written_copy
 
 AGG_STATE_SUFFIXES = ("_rows", "_nn", "_sum")
 
@@ -62,7 +62,7 @@ def maintain_aggregate(
     keys = list(keys)
     # One row per touched group, read twice (merge and extremes): written once
     # to the checkpoint folder so the changes are not computed twice.
-    deltas = materialize(aggregate_deltas(changes, keys, measure), "aggregate-deltas")
+    deltas = written_copy(aggregate_deltas(changes, keys, measure), "aggregate-deltas")
     s, d = stored.alias("s"), deltas.alias("d")
     merged = s.join(d, _null_safe_on(s, d, keys), "full_outer").select(
         *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],

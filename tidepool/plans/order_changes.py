@@ -18,7 +18,7 @@ from tidepool.operators.envelopes import TOMBSTONE
 from tidepool.operators.ordering import previous_in_key
 from tidepool.plans.orders import decode_orders, order_state, orders_log
 from tidepool.plans.topics import CUSTOMERS_TOPIC, decode_customers, message_log
-from tidepool.session import materialize
+from tidepool.session import written_copy
 
 CUTOFF = "2026-02-01 00:00:00"
 EPOCH_DAY = "2026-01-01"
@@ -149,7 +149,7 @@ def maintain_join(spark: SparkSession, base_dir: str) -> DataFrame:
     lcols = ["order_key", "customer_id", "status", "amount_cents"]
     d_left = daily_order_changes(spark, base_dir, lcols[1:])
     # The customer changes feed both the delta join and the new right side: written once.
-    d_right = materialize(daily_customer_changes(spark, base_dir, ["id", "tier", "name"]), "customer-changes")
+    d_right = written_copy(daily_customer_changes(spark, base_dir, ["id", "tier", "name"]), "customer-changes")
     right_new = ch.state_from_changes(d_right, ["key_id", "id", "tier", "name"]).withColumnRenamed("name", "customer_name")
     d_right = d_right.withColumnRenamed("name", "customer_name")
     left_old = spark.createDataFrame([], "order_key string, customer_id bigint, status string, amount_cents bigint")

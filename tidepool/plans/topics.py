@@ -18,7 +18,7 @@ from tidepool.functions.decode import (
 from tidepool.operators.envelopes import TOMBSTONE, envelope_debezium
 from tidepool.operators.joins import small_side
 from tidepool.operators.payloads import decode_csv
-from tidepool.session import materialize, table_path
+from tidepool.session import table_path, written_copy
 from tidepool.sources import log as logsrc
 
 CUSTOMERS_TOPIC = "shop.customers.cdc"
@@ -194,7 +194,7 @@ def start_at_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     computed from the log itself; the start table has one row per partition.
     """
     log = message_log(spark, base_dir, "shop.orders")
-    starts = small_side(materialize(lower_median_offsets(log, [0, 1, 2]), "start-offsets"))
+    starts = small_side(written_copy(lower_median_offsets(log, [0, 1, 2]), "start-offsets"))
     d = log.join(starts, ["partition"], "left").where(
         F.col("_start_offset").isNull() | (F.col("offset") >= F.col("_start_offset"))
     )

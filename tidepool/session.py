@@ -102,7 +102,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str):
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def materialize(df, job: str):
+def written_copy(df, job: str):
     """Write ``df`` to a fresh folder under the checkpoint root and read it back.
 
     Cuts the lineage of iterative jobs; the files live in the shared folder the

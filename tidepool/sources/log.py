@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.decode import utf8_text
 from tidepool.operators.joins import small_side
-from tidepool.session import materialize
+from tidepool.session import written_copy
 
 LOG_SCHEMA = T.StructType(
     [
@@ -114,7 +114,7 @@ def start_at_timestamp(log: DataFrame, ts) -> DataFrame:
     folder, and broadcast when its checked size allows (its size is bounded by
     the partition count, not by the data).
     """
-    starts = small_side(materialize(start_offsets_from_timestamp(log, ts), "start-offsets"))
+    starts = small_side(written_copy(start_offsets_from_timestamp(log, ts), "start-offsets"))
     return (
         log.join(starts, ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("_start_offset"))
