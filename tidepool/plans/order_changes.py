@@ -63,7 +63,9 @@ def apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Message by message, the retraction of a key's previous row and the insertion of its new one."""
-    d = good_orders(spark, base_dir).select("order_key", *ORDER, TOMBSTONE, "status", "amount_cents").distinct()
+    # Distinct decoded records are read twice by previous_in_key: written once, not decoded twice.
+    d = written_copy(good_orders(spark, base_dir).select("order_key", *ORDER, TOMBSTONE, "status", "amount_cents")
+                     .distinct(), "order-records")
     p = previous_in_key(d, ["order_key"], ORDER, [TOMBSTONE, "status", "amount_cents"])
     had_row = F.col("_prev").isNotNull() & ~F.col(f"_prev.{TOMBSTONE}")
     retract = [F.col("_prev.status").alias("status"), F.col("_prev.amount_cents").alias("amount_cents"),
@@ -75,7 +77,8 @@ def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserts, updates, deletes and no-ops applied to the order state per UTC day of arrival."""
-    d = good_orders(spark, base_dir).select("order_key", *ORDER, "timestamp", TOMBSTONE).distinct()
+    d = written_copy(good_orders(spark, base_dir).select("order_key", *ORDER, "timestamp", TOMBSTONE).distinct(),
+                     "order-records")
     p = previous_in_key(d, ["order_key"], ORDER, [TOMBSTONE])
     present = F.col("_prev").isNotNull() & ~F.col(f"_prev.{TOMBSTONE}")
     kind = (
