@@ -66,3 +66,24 @@ def test_compaction_between_runs_keeps_the_state(spark, sf001):
     assert jobs.compact(spark, target, ["order_key"]) > upto
     again = jobs.read_keyed_upsert(spark, target, ["order_key"]).select("order_key", "status", "amount_cents")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_request_dedup_with_a_horizon(spark):
+    import datetime as dt
+
+    from tidepool.sources import webhooks as wh
+
+    work = tempfile.mkdtemp(prefix="dedup-test-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+    t = dt.datetime(2026, 1, 1)
+    rows = [(1, t, b"{}", {}), (2, t + dt.timedelta(minutes=5), b"{}", {}), (1, t + dt.timedelta(hours=1), b"{}", {})]
+    _land(spark.createDataFrame(rows, wh.REQUESTS_SCHEMA), landing, "part-0")
+    reqs = wh.read_requests(spark, landing, stream=True)
+
+    def accept_all(batch):
+        return batch.withColumn("reason", F.lit(None).cast("string"))
+
+    jobs.dedup_verify_stream(reqs, accept_all, target, f"{target}/_checkpoint", horizon="1 day").awaitTermination()
+    got = sorted(r["request_id"] for r in read_batches(spark, f"{target}/accepted").collect())
+    assert got == [1, 2]

@@ -106,16 +106,29 @@ def dedup_verify_stream(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
+    horizon: str | None = None,
+    event_time: str = "received_at",
 ) -> StreamingQuery:
     """Verified ingestion: each request id once (streaming deduplication), accepted rows and
-    rejects written per batch to ``target/accepted`` and ``target/rejects``."""
+    rejects written per batch to ``target/accepted`` and ``target/rejects``.
+
+    Without ``horizon`` every request id seen stays in the state store, so a
+    retry is dropped however late it comes (exact, state grows with ids).
+    With ``horizon`` (for example ``"2 days"``) ids are kept only until the
+    watermark on ``event_time`` passes them by that delay: state stays
+    bounded, and a retry later than the horizon is ingested again.
+    """
     def handle(df: DataFrame, batch_id: int) -> None:
         v = verify(df).persist()
         write_batch_once(v.where(F.col("reason").isNull()).drop("reason"), f"{target}/accepted", batch_id)
         write_batch_once(v.where(F.col("reason").isNotNull()), f"{target}/rejects", batch_id)
         v.unpersist()
 
-    return _start(requests.dropDuplicates(["request_id"]), "append", checkpoint, handle, trigger)
+    if horizon is None:
+        unique = requests.dropDuplicates(["request_id"])
+    else:
+        unique = requests.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(["request_id"])
+    return _start(unique, "append", checkpoint, handle, trigger)
 
 
 def windowed_stats_stream(
