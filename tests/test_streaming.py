@@ -87,3 +87,32 @@ def test_request_dedup_with_a_horizon(spark):
     jobs.dedup_verify_stream(reqs, accept_all, target, f"{target}/_checkpoint", horizon="1 day").awaitTermination()
     got = sorted(r["request_id"] for r in read_batches(spark, f"{target}/accepted").collect())
     assert got == [1, 2]
+
+
+def test_change_stream_adds_up_to_the_state(spark, sf001):
+    from tidepool.operators.changes import DIFF
+    from tidepool.operators.envelopes import TOMBSTONE
+
+    log = spark.read.parquet(f"{sf001}/message_log.parquet").where(F.col("topic") == "shop.orders")
+    work = tempfile.mkdtemp(prefix="changes-stream-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+
+    def run():
+        src = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        d = decode_orders(src).where(F.col("order_key").isNotNull() & ~F.col("_bad"))
+        d = d.select("order_key", "offset", "partition", TOMBSTONE, "status", "amount_cents")
+        jobs.upsert_changes_stream(d, ["order_key"], ["offset", "partition"], ["status", "amount_cents"],
+                                   target, f"{target}/_checkpoint").awaitTermination()
+
+    _land(log.where(F.col("offset") >= 100), landing, "part-late")       # newer records first
+    run()
+    _land(log.where(F.col("offset") < 100), landing, "part-early")
+    _land(log.where(F.col("offset") < 10), landing, "part-redelivered")
+    run()
+    changes = read_batches(spark, f"{target}/changes")
+    net = changes.groupBy("order_key", "status", "amount_cents").agg(F.sum(DIFF).alias("n")).where("n != 0")
+    assert net.where("n != 1").count() == 0
+    want = order_state(decode_orders(log))
+    assert sorted(map(tuple, net.drop("n").collect())) == sorted(map(tuple, want.collect()))
+    assert changes.where("_batch != batch_id").count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.changes import BATCH, DIFF
+from tidepool.operators.changes import BATCH, DIFF, emit
 from tidepool.operators.envelopes import TOMBSTONE
 from tidepool.streaming.batches import committed_attempts, latest_snapshot, read_batches, write_batch_once, write_snapshot_once
 
@@ -49,6 +49,61 @@ def keyed_upsert_stream(
     return _start(latest, "update", checkpoint, lambda df, bid: write_batch_once(df, target, bid), trigger)
 
 
+def upsert_changes_stream(
+    decoded: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    tombstone: str = TOMBSTONE,
+) -> StreamingQuery:
+    """Changes of a keyed upsert state, per micro-batch: old row retracted, new row inserted.
+
+    Each batch is reduced to its latest record per key (a grouped ``max_by``,
+    so a hot key costs one row), then joined on the key with the stored state
+    as of the previous batch (``target/state``, keyed batch folders).  A key
+    whose batch record is newer than its stored one gets a state row, and,
+    when its visible row changes, a ``-1`` row for the old value and a ``+1``
+    row for the new one in ``target/changes`` (with ``_batch``).  An older
+    record arriving late changes nothing; a tombstone retracts the old row.
+    A replayed batch reads the same prior state and writes nothing twice.
+
+    Each batch reads the stored state (newest snapshot plus later batches), so
+    run ``compact(spark, target + "/state", key)`` regularly to keep that read
+    to one snapshot and a few batch folders.
+    """
+    key, order, payload = list(key), list(order), list(payload)
+    order_fields = [f"_o_{c}" for c in order]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        row = F.struct(F.col(tombstone), *[F.col(c) for c in payload], *[F.col(c).alias(f"_o_{c}") for c in order])
+        winners = batch.groupBy(*key).agg(F.max_by(row, F.struct(*order)).alias("_w")).select(*key, "_w.*")
+        prior = latest_rows(spark, f"{target}/state", key, upto=batch_id - 1) if batch_id > 0 else None
+        if prior is None:
+            prior = spark.createDataFrame([], winners.schema)
+        p = prior.select(*key, F.struct(*[F.col(c) for c in [tombstone, *payload, *order_fields]]).alias("_p"))
+        j = winners.join(p, key, "left")
+        newer = F.col("_p").isNull() | (F.struct(*[F.col(c) for c in order_fields])
+                                        > F.struct(*[F.col(f"_p.{c}") for c in order_fields]))
+        j = j.where(newer).persist()
+        write_batch_once(j.drop("_p"), f"{target}/state", batch_id)
+        old_live = F.col("_p").isNotNull() & ~F.col(f"_p.{tombstone}")
+        new_live = ~F.col(tombstone)
+        same = old_live & new_live & F.struct(*[F.col(f"_p.{c}") for c in payload]).eqNullSafe(
+            F.struct(*[F.col(c) for c in payload]))
+        old_side = [*[F.col(f"_p.{c}").alias(c) for c in payload], F.lit(-1).cast("long").alias(DIFF)]
+        new_side = [*[F.col(c) for c in payload], F.lit(1).cast("long").alias(DIFF)]
+        changes = emit(j, [*key, F.lit(batch_id).cast("long").alias(BATCH)],
+                       [(old_live & ~same, old_side), (new_live & ~same, new_side)])
+        write_batch_once(changes, f"{target}/changes", batch_id)
+        j.unpersist()
+
+    return _start(decoded, "append", checkpoint, handle, trigger)
+
+
 def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int | None = None) -> DataFrame | None:
     """Latest written row per key: the newest snapshot plus the committed batches after it.
 
