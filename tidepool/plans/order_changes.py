@@ -140,8 +140,9 @@ def maintain_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     recomputed only for touched statuses.
     """
     payload = ["customer_id", "status", "amount_cents"]
-    changes = daily_order_changes(spark, base_dir, payload)
-    base = order_state(decode_orders(orders_log(spark, base_dir)), columns=payload)
+    # The changes are read twice (deltas, and the base rows they add up to): decoded once, written once.
+    changes = written_copy(daily_order_changes(spark, base_dir, payload), "order-changes")
+    base = ch.state_from_changes(changes, ["order_key", *payload])
     stored = maintain.empty_aggregate_state(spark, "status string")
     state = maintain.maintain_aggregate(stored, changes, base, ["status"], "amount_cents")
     return maintain.aggregate_result(state, ["status"], "orders")
