@@ -111,3 +111,17 @@ def test_source_table_steps(spark):
     t = logsrc.source_table(log, "t", payloads.decode_json, lambda d: logsrc.include_metadata(d, "value", offset="off"))
     rows = t.orderBy("off").collect()
     assert [r["off"] for r in rows] == [0, 1] and t.columns == ["value", "off"]
+
+
+def test_write_log_every_compression(spark):
+    from tidepool.operators.sinks import COMPRESSIONS, write_log
+
+    df = spark.createDataFrame([(1, 2, "a"), (3, 4, None)], "a int, b int, v string")
+    for codec in COMPRESSIONS:
+        path = tempfile.mkdtemp(prefix="log-out-") + "/t"
+        write_log(df, path, "out", value="v", key=["a", "b"], compression=codec)
+        got = sorted((bytes(r["key"]).decode(), r["value"], r["topic"]) for r in spark.read.parquet(path).collect())
+        assert got == [("1,2", "a", "out"), ("3,4", None, "out")], codec
+    keyless = tempfile.mkdtemp(prefix="log-out-") + "/t"
+    write_log(df, keyless, "out", value="v")
+    assert spark.read.parquet(keyless).where("key IS NOT NULL").count() == 0
