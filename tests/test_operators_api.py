@@ -125,3 +125,20 @@ def test_write_log_every_compression(spark):
     keyless = tempfile.mkdtemp(prefix="log-out-") + "/t"
     write_log(df, keyless, "out", value="v")
     assert spark.read.parquet(keyless).where("key IS NOT NULL").count() == 0
+
+
+def test_upsert_sink_with_a_map_key(spark):
+    from tidepool.operators.sinks import sink_partition_by, sink_upsert
+
+    schema = "column_1 map<string,string>, column_2 int, _batch bigint, _diff bigint"
+    ab = F.map_from_arrays(F.array(F.lit("a"), F.lit("b")), F.array(F.lit("1"), F.lit("2")))
+    ba = F.map_from_arrays(F.array(F.lit("b"), F.lit("a")), F.array(F.lit("2"), F.lit("1")))
+    rows = spark.createDataFrame([(0, 1, -1), (1, 7, 1), (2, 3, 1)], "which int, column_2 int, _diff bigint")
+    changes = rows.select(
+        F.when(F.col("which") == 2, F.create_map(F.lit("c"), F.lit("3"))).when(F.col("which") == 0, ab).otherwise(ba)
+        .alias("column_1"), "column_2", F.lit(1).cast("long").alias("_batch"), "_diff")
+    out = {r["key"]: r["value"] for r in sink_upsert(changes.select(*[c.split()[0] for c in schema.split(", ")]),
+                                                       ["column_1"], ["column_2"]).collect()}
+    assert out == {'{"a":"1","b":"2"}': '{"column_2":7}', '{"c":"3"}': '{"column_2":3}'}
+    parts = sink_partition_by(changes, F.col("column_2"), 4).select("column_2", "partition").collect()
+    assert {(r["column_2"], r["partition"]) for r in parts} == {(1, 1), (7, 3), (3, 3)}

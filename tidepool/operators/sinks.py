@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions.encode import json_of_struct
 from tidepool.operators.changes import BATCH, DIFF, consolidate
@@ -22,11 +23,48 @@ from tidepool.operators.changes import BATCH, DIFF, consolidate
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
 
 
+def _has_map(t: T.DataType) -> bool:
+    if isinstance(t, T.MapType):
+        return True
+    if isinstance(t, T.ArrayType):
+        return _has_map(t.elementType)
+    if isinstance(t, T.StructType):
+        return any(_has_map(f.dataType) for f in t.fields)
+    return False
+
+
+def _group_key(df: DataFrame, k: str) -> Column:
+    """A groupable form of a key column: a map by its entries in key order, other nested keys by JSON."""
+    t = df.schema[k].dataType
+    if isinstance(t, T.MapType) and not _has_map(t.valueType):
+        return F.array_sort(F.map_entries(F.col(k)))
+    if _has_map(t):
+        return F.to_json(F.col(k))
+    return F.col(k)
+
+
+def _key_text(df: DataFrame, k: str) -> Column:
+    """Key text after grouping: scalars as text, a map (grouped by sorted entries) or other nested key as JSON."""
+    t = df.schema[k].dataType
+    if isinstance(t, T.MapType) and not _has_map(t.valueType):
+        return F.to_json(F.map_from_entries(F.col(k)))
+    if isinstance(t, (T.StructType, T.ArrayType)) and not _has_map(t):
+        return F.to_json(F.col(k))
+    return F.col(k).cast("string")
+
+
+def _pick(cond: Column, row: Column, orderable: bool) -> Column:
+    """The row of a (batch, key) group meeting ``cond``; deterministic even for map-valued rows."""
+    chosen = F.when(cond, row)
+    return F.max(chosen) if orderable else F.max_by(chosen, F.when(cond, F.to_json(row)))
+
+
 def _sides(changes: DataFrame, key: Sequence[str], value: Sequence[str]):
     row = F.struct(*[F.col(c) for c in value])
-    return changes.groupBy(BATCH, *key).agg(
-        F.max(F.when(F.col(DIFF) < 0, row)).alias("_before"),
-        F.max(F.when(F.col(DIFF) > 0, row)).alias("_after"),
+    orderable = not any(_has_map(changes.schema[c].dataType) for c in value)
+    return changes.groupBy(BATCH, *[_group_key(changes, k).alias(k) for k in key]).agg(
+        _pick(F.col(DIFF) < 0, row, orderable).alias("_before"),
+        _pick(F.col(DIFF) > 0, row, orderable).alias("_after"),
     )
 
 
@@ -42,7 +80,7 @@ def sink_upsert(changes: DataFrame, key: Sequence[str], value: Sequence[str] | N
     s = _sides(changes, key, value)
     return s.select(
         F.col(BATCH),
-        F.concat_ws(",", *[F.col(k).cast("string") for k in key]).alias("key"),
+        F.concat_ws(",", *[_key_text(changes, k) for k in key]).alias("key"),
         json_of_struct(F.col("_after")).alias("value"),
     )
 
@@ -54,7 +92,7 @@ def sink_debezium(changes: DataFrame, key: Sequence[str], value: Sequence[str] |
     s = _sides(changes, key, value)
     return s.select(
         F.col(BATCH),
-        F.concat_ws(",", *[F.col(k).cast("string") for k in key]).alias("key"),
+        F.concat_ws(",", *[_key_text(changes, k) for k in key]).alias("key"),
         json_of_struct(F.col("_before")).alias("before"),
         json_of_struct(F.col("_after")).alias("after"),
     )
