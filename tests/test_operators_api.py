@@ -142,3 +142,26 @@ def test_upsert_sink_with_a_map_key(spark):
     assert out == {'{"a":"1","b":"2"}': '{"column_2":7}', '{"c":"3"}': '{"column_2":3}'}
     parts = sink_partition_by(changes, F.col("column_2"), 4).select("column_2", "partition").collect()
     assert {(r["column_2"], r["partition"]) for r in parts} == {(1, 1), (7, 3), (3, 3)}
+
+
+def test_conform_nested_shapes(spark):
+    docs = [
+        ('{"a": {"a": 1, "b": "x"}, "b": 2.5}', "[[1, 2], [3]]", '{"m": {"k": 1}, "n": {}}'),
+        ('{"a": {"a": "not int", "b": null}, "b": "nan?"}', '[[1, "two"], null]', '{"m": {"k": "x"}}'),
+        ('{"b": 1}', "[]", "{}"),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame(docs, "r string, l string, m string").select(
+        *[F.try_parse_json(c).alias(c) for c in ("r", "l", "m")])
+    types = {"r": "struct<a struct<a int, b string>, b double>", "l": "array<array<int>>", "m": "map<string,map<string,int>>"}
+    out = tables.conform_nested(df, types).collect()
+    assert out[0]["r"]["a"]["a"] == 1 and out[0]["r"]["a"]["b"] == "x" and out[0]["r"]["b"] == 2.5
+    assert out[0]["l"] == [[1, 2], [3]] and out[0]["m"] == {"m": {"k": 1}, "n": {}}
+    assert out[2]["r"]["a"] is None and out[2]["r"]["b"] == 1.0 and out[2]["l"] == [] and out[2]["m"] == {}
+    assert all(out[3][c] is None for c in ("r", "l", "m"))
+    assert str(df.schema["r"].dataType) == "VariantType()"
+    want = [spark.createDataFrame([], f"x {t}").schema[0].dataType for t in types.values()]
+    assert [f.dataType for f in tables.conform_nested(df, types).schema.fields] == want
+    bad = out[1]
+    assert bad["r"]["a"]["a"] is None and bad["r"]["a"]["b"] is None and bad["r"]["b"] is None
+    assert bad["l"] == [[1, None], None] and bad["m"] == {"m": {"k": None}}
