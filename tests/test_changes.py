@@ -99,3 +99,32 @@ def test_maintained_join_both_sides_change_in_one_batch(spark):
     out = maintain.maintain_join(stored, left_old, right_new, d_left, d_right, [("c", "id")], lcols, rcols)
     assert rows(out) == [("o1", 1, "pro"), ("o2", 1, "pro")]
     del right_old
+
+
+def test_inline_errors_and_tombstones_on_a_landed_log(spark):
+    import datetime as dt
+    import tempfile
+
+    from tidepool.plans import orders
+    from tidepool.sources.log import LOG_SCHEMA
+
+    t = dt.datetime(2026, 1, 5)
+    good = b'{"customer_id": 1, "status": "paid", "amount_cents": 100}'
+    newer = b'{"customer_id": 1, "status": "shipped", "amount_cents": 100}'
+    msgs = [
+        ("k1", good, 1), ("k1", b'{"status": ', 2), ("k1", newer, 3),   # good, bad, good
+        ("k2", good, 4), ("k2", b"null", 5),                            # JSON null is bad, not a delete
+        ("k3", good, 6), ("k3", None, 7),                               # null value deletes
+        ("k4", good, 8), ("k4", b"", 9),                                # empty bytes are bad, not a delete
+        ("k1", good, 1),                                                # a redelivered copy
+    ]
+    rows = [(k.encode(), v, "shop.orders", 0, o, t, []) for k, v, o in msgs] + [(None, good, "shop.orders", 0, 10, t, [])]
+    base = tempfile.mkdtemp(prefix="landed-")
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{base}/message_log.parquet")
+    state = {r["order_key"]: r["status"] for r in orders.orders_upsert_state(spark, base).collect()}
+    assert state == {"k1": "shipped", "k2": "paid", "k4": "paid"}
+    inline = {r["order_key"]: (r["status"], r["error"] is not None)
+              for r in orders.orders_upsert_inline_errors(spark, base).collect()}
+    assert inline == {"k1": ("shipped", False), "k2": (None, True), "k4": (None, True)}
+    quarantined = {(r["order_key"], r["reason"]) for r in orders.orders_quarantine(spark, base).collect()}
+    assert quarantined == {("k1", "bad_value"), ("k2", "bad_value"), ("k4", "bad_value"), (None, "null_key")}
