@@ -84,12 +84,15 @@ def test_table_set_change_keeps_unchanged_tables_and_retires_dropped_ones(spark,
     feed = cdc_plans.feed(spark, sf001)
     first = cdc.route_tables(spark, feed, [("public", "accounts"), ("shop", "order_status")])
     assert cdc.apply_table_set(spark, first, ["accounts", "order_status"], path) == 0
-    accounts_files = sorted(glob.glob(f"{path}/data/target=accounts/*.parquet"))
+    accounts_files = sorted(glob.glob(f"{path}/data/load=0/target=accounts/*.parquet"))
+    assert accounts_files
     added, _retired = cdc.backfill_plan(spark, [("public", "accounts"), ("shop", "order_status")],
                                         [("public", "accounts"), ("dbo", "devices")])
     devices = cdc.route_tables(spark, feed.join(added, ["schema_name", "table_name"], "left_semi"), [("dbo", "devices")])
     assert cdc.apply_table_set(spark, devices, ["accounts", "devices"], path) == 1
-    assert sorted(glob.glob(f"{path}/data/target=accounts/*.parquet")) == accounts_files
+    assert sorted(glob.glob(f"{path}/data/load=0/target=accounts/*.parquet")) == accounts_files
+    assert glob.glob(f"{path}/data/load=1/target=devices/*.parquet")
+    assert not glob.glob(f"{path}/data/load=1/target=accounts")
     current = cdc.read_table_set(spark, path)
     assert {r["target"] for r in current.select("target").distinct().collect()} == {"accounts", "devices"}
     want = feed.where(F.col("table_name").isin("accounts", "devices")).count()

@@ -163,13 +163,17 @@ def write_log(
     key: Sequence[str] | None = None,
     compression: str = "zstd",
     fmt: str = "parquet",
+    mode: str = "errorifexists",
 ) -> None:
     """Publish messages in log shape (key, value, topic); with no key columns the key is null.
 
     ``fmt="kafka"`` writes to a broker (``path`` is the bootstrap servers) with
     ``kafka.compression.type``; otherwise a folder of files is written with the
-    same codec where the format supports it.
+    same codec where the format supports it: a new folder, or ``mode="append"``
+    to add files to an existing one (nothing already there is replaced).
     """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be errorifexists or append")
     if compression not in COMPRESSIONS:
         raise ValueError(f"compression must be one of {COMPRESSIONS}")
     v = F.col(value) if isinstance(value, str) else value
@@ -180,4 +184,4 @@ def write_log(
          .option("kafka.bootstrap.servers", path).option("kafka.compression.type", compression).save())
         return
     codec = {"none": "uncompressed"}.get(compression, compression)
-    out.write.mode("overwrite").option("compression", codec).format(fmt).save(path)
+    out.write.mode(mode).option("compression", codec).format(fmt).save(path)

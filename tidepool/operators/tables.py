@@ -163,7 +163,8 @@ def write_index(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64
     key spread over several files, so no task holds more than its share, and
     a bucket's rows need not fit one task.  Each file is sorted by key: a
     lookup reads only its bucket's folder and, through Parquet min/max
-    statistics, only the row groups that can hold the key.
+    statistics, only the row groups that can hold the key.  ``path`` must not
+    exist yet: an index is written once, never over another.
     """
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -172,7 +173,7 @@ def write_index(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64
     (df.withColumn("_bucket", b)
      .repartitionByRange(n, "_bucket", *keys, tiebreak)
      .sortWithinPartitions("_bucket", *keys)
-     .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+     .write.mode("errorifexists").partitionBy("_bucket").parquet(path))
 
 
 def read_index(spark, path: str) -> DataFrame:

@@ -186,32 +186,31 @@ def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple])
 
 
 def write_routed(routed: DataFrame, path: str) -> None:
-    """Write each target as its own folder (``target=<name>``), replacing only targets present.
-
-    Dynamic partition overwrite is set on the writer itself, so a session
-    left in static mode cannot replace the other targets' folders.
-    """
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("target").parquet(path)
+    """Write each target as its own folder (``path/target=<name>``); ``path`` must not exist yet."""
+    routed.write.mode("errorifexists").partitionBy("target").parquet(path)
 
 
 def apply_table_set(spark: SparkSession, routed_added: DataFrame, tables: Sequence[str], path: str) -> int:
     """Load newly added tables and commit the new table set; return the set's version.
 
-    ``routed_added`` holds the rows of the added targets (``target`` column);
-    they are written under ``path/data`` with dynamic overwrite, so tables in
-    both sets keep their folders untouched.  ``tables`` is the whole new set
-    of target names; it is committed as the next version of
-    ``path/_tables``.  A retired table's folder stays on disk but leaves the
-    set, so ``read_table_set`` no longer returns it (files written by earlier
-    runs are never deleted here).
+    ``tables`` is the whole new set of target names.  Targets not in the
+    previous set are new: their rows (``routed_added``, with a ``target``
+    column) are written once under ``path/data/load=<version>``.  The set is
+    committed as the next version of ``path/_tables`` with, per target, the
+    load that holds it, so tables in both sets keep pointing at their
+    existing files and a dropped table simply leaves the set.  Nothing
+    already written is replaced or deleted.
     """
     from tidepool.streaming.batches import committed_attempts, write_batch_once
 
-    write_routed(routed_added, f"{path}/data")
     versions = committed_attempts(spark, f"{path}/_tables")
     version = max(versions) + 1 if versions else 0
-    manifest = spark.createDataFrame([(t,) for t in tables], "target string")
-    write_batch_once(manifest, f"{path}/_tables", version)
+    previous = {r["target"]: r["load"] for r in spark.read.parquet(versions[max(versions)]).collect()} if versions else {}
+    new = [t for t in tables if t not in previous]
+    if new:
+        write_routed(routed_added.where(F.col("target").isin(new)), f"{path}/data/load={version}")
+    entries = [(t, previous.get(t, version)) for t in tables]
+    write_batch_once(spark.createDataFrame(entries, "target string, load bigint"), f"{path}/_tables", version)
     return version
 
 
@@ -219,15 +218,21 @@ def read_table_set(spark: SparkSession, path: str) -> DataFrame:
     """The rows of every table in the newest committed table set (``target`` plus the table's columns).
 
     The set has one row per configured table, so it is read on the driver and
-    becomes a partition filter: only the listed targets' folders are scanned.
+    names exactly the folders to scan.
     """
     from tidepool.streaming.batches import committed_attempts
 
     versions = committed_attempts(spark, f"{path}/_tables")
     if not versions:
         raise FileNotFoundError(f"no committed table set under {path}")
-    names = [r["target"] for r in spark.read.parquet(versions[max(versions)]).collect()]
-    return spark.read.parquet(f"{path}/data").where(F.col("target").isin(names))
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f"{path}/data/load={r['load']}/target={r['target']}"
+               for r in spark.read.parquet(versions[max(versions)]).collect()]
+    folders = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    if not folders:
+        raise FileNotFoundError(f"the table set under {path} holds no rows")
+    return spark.read.option("basePath", f"{path}/data").parquet(*folders).drop("load")
 
 
 def difference(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
