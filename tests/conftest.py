@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from tidepool.session import local_session
+from tidepool.session import checkpoint_root, local_session
 
 
 def data_root() -> str:
@@ -12,9 +11,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="tidepool-test-")
-    s = local_session("local[4]", shuffle_partitions=8, **{"spark.checkpoint.dir": ckpt})
-    s.sparkContext.setCheckpointDir(ckpt)
+    # The checkpoint folder comes from the session's settings; a local session
+    # without one gets a temporary folder from checkpoint_root.
+    s = local_session("local[4]", shuffle_partitions=8)
+    checkpoint_root(s)
     yield s
 
 
