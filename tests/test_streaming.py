@@ -116,3 +116,31 @@ def test_change_stream_adds_up_to_the_state(spark, sf001):
     want = order_state(decode_orders(log))
     assert sorted(map(tuple, net.drop("n").collect())) == sorted(map(tuple, want.collect()))
     assert changes.where("_batch != batch_id").count() == 0
+
+
+def test_windowed_stats_with_a_horizon_ignore_very_late_readings(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="stats-test-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+    schema = "sensor string, reading double, reading_time timestamp, p int, o bigint"
+    t = dt.datetime(2026, 1, 1, 10)
+
+    def land(rows, name):
+        _land(spark.createDataFrame(rows, schema), landing, name)
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        jobs.windowed_stats_stream(src, ["p", "o"], ["sensor"], "reading_time", "reading", target,
+                                   f"{target}/_checkpoint", horizon="1 hour").awaitTermination()
+
+    land([("s", 1.0, t, 0, 1), ("s", 3.0, t + dt.timedelta(minutes=5), 0, 2)], "a")
+    run()
+    land([("s", 5.0, t + dt.timedelta(hours=5), 0, 3)], "b")       # moves the watermark to 14:00
+    run()
+    land([("s", 100.0, t + dt.timedelta(minutes=10), 0, 4), ("s", 7.0, t + dt.timedelta(hours=5, minutes=1), 0, 5),
+          ("s", 7.0, t + dt.timedelta(hours=5, minutes=1), 0, 5)], "c")   # far too late, on time, repeated
+    run()
+    got = {r["hour"].hour: (r["readings"], r["max_reading"]) for r in jobs.read_latest_groups(spark, target, ["sensor", "hour"]).collect()}
+    assert got == {10: (2, 3.0), 15: (2, 7.0)}

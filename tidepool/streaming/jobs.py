@@ -196,14 +196,21 @@ def windowed_stats_stream(
     checkpoint: str,
     window: str = "hour",
     trigger: dict | None = None,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Count, average, minimum and maximum of ``value`` per group and event-time window.
 
-    Records are deduplicated on ``identity`` first.  No watermark is set, so
-    no record is dropped as late; each batch writes the new values of the
-    groups it changed.
+    Records are deduplicated on ``identity`` first; each batch writes the new
+    values of the groups it changed.  Without ``horizon`` no record is dropped
+    as late, and every window and identity stays in state.  With ``horizon``
+    (for example ``"6 hours"``) a watermark on ``time_col`` trails the latest
+    reading by that delay: windows and identities behind it leave the state,
+    and readings that arrive later than the horizon are ignored.
     """
-    d = readings.dropDuplicates(list(identity))
+    if horizon is None:
+        d = readings.dropDuplicates(list(identity))
+    else:
+        d = readings.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(list(identity))
     agg = d.groupBy(*group, F.date_trunc(window, time_col).alias(window)).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(value).alias(f"avg_{value}"),
