@@ -56,9 +56,11 @@ def changes_between(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order state at 2026-02-01 with its changes applied: equals the current state."""
-    old = order_state(decode_orders(orders_log(spark, base_dir)), before=CUTOFF)
-    c = two_version_changes(spark, base_dir).where(F.col(ch.BATCH) == 2)
-    return ch.apply_changes(old, c, key=["order_key"]).select(*ROW)
+    # Batch 1 of the two-version changes is the state at the cut-off (all inserts from empty):
+    # the changes are decoded and written once, and both the stored state and its diff come from them.
+    c = written_copy(two_version_changes(spark, base_dir), "order-changes")
+    old = c.where(F.col(ch.BATCH) == 1).select(*ROW)
+    return ch.apply_changes(old, c.where(F.col(ch.BATCH) == 2), key=["order_key"]).select(*ROW)
 
 
 def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def sink_debezium(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_snapshot_then_changes(spark: SparkSession, base_dir: str, snapshot: bool = True) -> DataFrame:
     """The state at 2026-02-01 as batch 0, then the later consolidated changes as batch 1."""
-    c = two_version_changes(spark, base_dir)
+    c = written_copy(two_version_changes(spark, base_dir), "order-changes")
     snap = c.where(F.col(ch.BATCH) == 1).select(*ROW)
     later = c.where(F.col(ch.BATCH) == 2).select(*ROW, ch.DIFF)
     return sinks.sink_snapshot(snap, later, snapshot=snapshot)
