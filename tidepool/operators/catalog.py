@@ -186,12 +186,17 @@ def nest_children(parents: DataFrame, children: DataFrame, on: str, fields: Sequ
 def dependencies(edges: DataFrame, objects: DataFrame) -> DataFrame:
     """One-hop lineage both ways: what each object uses and what uses it, with names and types."""
     e = edges.select("object_id", "referenced_object_id").distinct()
-    uses = e.select("object_id", F.col("referenced_object_id").alias("related_id"), F.lit("uses").alias("direction"))
-    used_by = e.select(F.col("referenced_object_id").alias("object_id"), F.col("object_id").alias("related_id"),
-                       F.lit("used_by").alias("direction"))
+    # Each distinct edge yields one row per direction, in one pass; the
+    # direction tells the two apart, so no second de-duplication is needed.
+    both = e.select(F.inline(F.array(
+        F.struct(F.col("object_id").alias("object_id"), F.col("referenced_object_id").alias("related_id"),
+                 F.lit("uses").alias("direction")),
+        F.struct(F.col("referenced_object_id").alias("object_id"), F.col("object_id").alias("related_id"),
+                 F.lit("used_by").alias("direction")),
+    )))
     o = objects.select(F.col("id").alias("related_id"), F.col("name").alias("related_name"),
                        F.col("object_type").alias("related_type"))
-    return uses.unionByName(used_by).distinct().join(o, "related_id", "left").select(
+    return both.join(o, "related_id", "left").select(
         "object_id", "related_id", "direction", "related_name", "related_type")
 
 
