@@ -139,3 +139,41 @@ def test_signature_jobs_match_python_hmac(spark, folder):
             for r in rows if _header(r["headers"], "x-event-type") == "repository"}
     got = {r["request_id"]: r["valid"] for r in W.verify_repo_signatures(spark, base).collect()}
     assert got == repo
+
+
+def _accepted_bodies(base):
+    rows = pq.read_table(f"{base}/http_requests.parquet").to_pylist()
+    secrets = {r["secret_name"]: r["secret_value"] for r in pq.read_table(f"{base}/webhook_secrets.parquet").to_pylist()}
+    out = {}
+    for r in rows:
+        if expected_reason(r, secrets) is None:
+            ts = r["received_at"]
+            ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+            out[r["request_id"]] = (_header(r["headers"], "x-event-type"), ts, json.loads(r["body"].decode()))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_webhook_aggregates_match_brute_force(spark, folder):
+    from collections import defaultdict
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    accepted = _accepted_bodies(base)
+    hours = defaultdict(lambda: [0, None])
+    totals = defaultdict(lambda: [0, None])
+    for event, ts, body in accepted.values():
+        h = hours[(event, ts.replace(minute=0, second=0, microsecond=0))]
+        h[0] += 1
+        amount = body.get("amount") if event == "payment" else None
+        if amount is not None:
+            h[1] = (h[1] or 0) + amount
+        if event == "payment":
+            t = totals[(body.get("customer"), body.get("type"))]
+            t[0] += 1
+            if body.get("amount") is not None:
+                t[1] = (t[1] or 0) + body["amount"]
+    got = {(r["event_type"], r["hour"]): [r["requests"], r["total_amount"]]
+           for r in W.webhook_events_per_hour(spark, base).collect()}
+    assert got == dict(hours)
+    got = {(r["customer"], r["type"]): [r["payments"], r["amount"]] for r in W.payment_totals_by_customer(spark, base).collect()}
+    assert got == dict(totals)
