@@ -139,6 +139,11 @@ def test_signature_jobs_match_python_hmac(spark, folder):
             for r in rows if _header(r["headers"], "x-event-type") == "repository"}
     got = {r["request_id"]: r["valid"] for r in W.verify_repo_signatures(spark, base).collect()}
     assert got == repo
+    token = {r["request_id"]: (_header(r["headers"], "authorization") or "").encode() == secrets["crm_token"]
+             and _header(r["headers"], "authorization") is not None
+             for r in rows if _header(r["headers"], "x-event-type") == "contact"}
+    got = {r["request_id"]: r["valid"] for r in W.verify_shared_token(spark, base).collect()}
+    assert got == token
 
 
 def _accepted_bodies(base):
