@@ -144,3 +144,23 @@ def test_windowed_stats_with_a_horizon_ignore_very_late_readings(spark):
     run()
     got = {r["hour"].hour: (r["readings"], r["max_reading"]) for r in jobs.read_latest_groups(spark, target, ["sensor", "hour"]).collect()}
     assert got == {10: (2, 3.0), 15: (2, 7.0)}
+
+
+def test_webhook_stream_restart_with_retries_equals_batch(spark, sf001):
+    from tidepool.plans import webhooks as W
+
+    reqs = spark.read.parquet(f"{sf001}/http_requests.parquet")
+    ids = sorted(r["request_id"] for r in reqs.select("request_id").distinct().collect())
+    middle = ids[len(ids) // 2]
+    work = tempfile.mkdtemp(prefix="webhook-stream-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+    secrets = W.secrets(spark, sf001)
+    _land(reqs.where(F.col("request_id") <= middle), landing, "part-0")
+    streams.webhook_stream_ingest_into(spark, landing, secrets, target).awaitTermination()
+    _land(reqs.where(F.col("request_id") > middle), landing, "part-1")
+    _land(reqs.where(F.col("request_id") <= ids[5]), landing, "part-retries")      # retried requests, ingested before
+    streams.webhook_stream_ingest_into(spark, landing, secrets, target).awaitTermination()
+    got = [r["request_id"] for r in read_batches(spark, f"{target}/accepted").collect()]
+    want = [r["request_id"] for r in W.webhook_ingest_json(spark, sf001).collect()]
+    assert len(got) == len(set(got)) and sorted(got) == sorted(want)

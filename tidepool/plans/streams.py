@@ -72,15 +72,19 @@ def cdc_stream_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def webhook_stream_ingest_into(spark: SparkSession, source: str, secrets: DataFrame, target: str,
-                               trigger: dict | None = None):
-    """Start continuous verified ingestion of landed requests into ``target``."""
+                               trigger: dict | None = None, horizon: str | None = None):
+    """Start continuous verified ingestion of landed requests into ``target``.
+
+    Request ids are deduplicated exactly by default; ``horizon`` (for example
+    ``"2 days"``) bounds that state with a watermark on ``received_at``.
+    """
     reqs = wh.read_requests(spark, stream_source(spark, source), stream=True, options=STREAM_OPTIONS)
 
     def verify(batch: DataFrame) -> DataFrame:
         v = wh_plans.verify_requests(batch, secrets)
         return v.select("request_id", "received_at", "event_type", F.col("body_text").alias("body_json"), "reason")
 
-    return jobs.dedup_verify_stream(reqs, verify, target, f"{target}/_checkpoint", trigger)
+    return jobs.dedup_verify_stream(reqs, verify, target, f"{target}/_checkpoint", trigger, horizon=horizon)
 
 
 def webhook_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
