@@ -164,3 +164,23 @@ def test_webhook_stream_restart_with_retries_equals_batch(spark, sf001):
     got = [r["request_id"] for r in read_batches(spark, f"{target}/accepted").collect()]
     want = [r["request_id"] for r in W.webhook_ingest_json(spark, sf001).collect()]
     assert len(got) == len(set(got)) and sorted(got) == sorted(want)
+
+
+def test_cdc_stream_resumes_and_equals_batch(spark, sf001):
+    from tidepool.plans import cdc as cdc_plans
+
+    feed = spark.read.parquet(f"{sf001}/cdc_feed.parquet")
+    lsns = sorted(r["lsn"] for r in feed.select("lsn").distinct().collect())
+    middle = lsns[len(lsns) // 2]
+    work = tempfile.mkdtemp(prefix="cdc-stream-")
+    landing, target = f"{work}/landing", f"{work}/target"
+    os.makedirs(landing)
+    _land(feed.where(F.col("lsn") > middle), landing, "part-late")        # later changes land first
+    streams.cdc_stream_replicate_into(spark, landing, target).awaitTermination()
+    _land(feed.where(F.col("lsn") <= middle), landing, "part-early")
+    _land(feed.where(F.col("lsn") <= lsns[20]), landing, "part-redelivered")
+    streams.cdc_stream_replicate_into(spark, landing, target).awaitTermination()
+    cols = ["id", "full_name", "email", "salary", "last_lsn"]
+    got = jobs.read_keyed_upsert(spark, target, ["id"]).select(*cols)
+    want = cdc_plans.accounts_replica(spark, sf001).select(*cols)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
