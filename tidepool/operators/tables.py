@@ -149,6 +149,9 @@ def index(df: DataFrame, keys: Sequence[str] | None = None, partitions: int | No
 
     Joins and aggregations on the same keys reuse the partitioning without a
     new shuffle; lookups by key scan sorted partitions.  The rows are unchanged.
+    All rows of one key share a partition, so a key holding a large share of
+    the rows makes one large partition (adaptive skew handling splits it again
+    at join time); ``write_index`` gives a durable layout that spreads it.
     """
     keys = list(keys or default_index_keys(df))
     parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
