@@ -23,6 +23,7 @@ CASES = [
     (orders.envelope_none_orders, log_sql.ENVELOPE_NONE_ORDERS),
     (orders.orders_state_as_of, log_sql.ORDERS_STATE_AS_OF),
     (orders.live_orders_by_tier, log_sql.LIVE_ORDERS_BY_TIER),
+    (orders.order_details, log_sql.ORDER_DETAILS),
     (topics.customers_debezium_state, log_sql.CUSTOMERS_DEBEZIUM_STATE),
     (topics.decode_key_value, log_sql.DECODE_KEY_VALUE),
     (topics.sensor_csv_append, log_sql.SENSOR_CSV_APPEND),

@@ -98,6 +98,12 @@ FROM s LEFT JOIN cstate c ON s.customer_id = c.id
 GROUP BY ALL
 """
 
+ORDER_DETAILS = f"""
+WITH {ORDER_MESSAGES}, {CUSTOMER_STATE}, {_state("s", "TRUE", "order_key, customer_id, status, amount_cents, currency")}
+SELECT s.order_key, s.customer_id, s.status, s.amount_cents, s.currency, c.name AS customer_name, c.tier AS customer_tier
+FROM s LEFT JOIN cstate c ON s.customer_id = c.id
+"""
+
 CUSTOMERS_DEBEZIUM_STATE = f"""
 WITH {CUSTOMER_STATE}
 SELECT * FROM cstate

@@ -13,8 +13,9 @@ from tidepool.functions.decode import (
     utf8_text,
 )
 from tidepool.operators.envelopes import TOMBSTONE, envelope_none, envelope_upsert, upsert_inline_errors
+from tidepool.operators.views import view
 from tidepool.session import table_path
-from tidepool.sources.log import read_log
+from tidepool.sources.log import read_log, source_table
 
 ORDERS_TOPIC = "shop.orders"
 
@@ -139,3 +140,36 @@ def live_orders_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("_n").cast("long").alias("live_orders"),
         F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("value_cents"),
     )
+
+
+# Spark SQL of the order detail view, over the two named source tables.
+ORDER_DETAILS_VIEW = """
+SELECT o.order_key, o.customer_id, o.status, o.amount_cents, o.currency,
+       c.name AS customer_name, c.tier AS customer_tier
+FROM live_orders o LEFT JOIN live_customers c ON o.customer_id = c.id
+"""
+
+
+def order_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live orders with their customer's name and tier, as named views over one shared log.
+
+    Orders and customers are two tables of the same landed log, each with its
+    own decoder and envelope (JSON values under the upsert envelope; diff
+    envelopes).  Both are named as session views (``live_orders``,
+    ``live_customers``, replacing views of those names) and ``order_details``
+    is a Spark SQL statement over them.  Catalyst plans the three as one
+    query: each topic filter reaches the scan and only the named fields are
+    decoded.  The join moves one row per live order and per live customer,
+    shuffled on the customer id; adaptive execution splits the partition of a
+    customer holding a large share of the orders.
+    """
+    from tidepool.plans.topics import CUSTOMERS_TOPIC, customers_from_envelopes, decode_customers
+
+    log = read_log(spark, table_path(base_dir, "message_log"))
+    orders = source_table(
+        log, ORDERS_TOPIC, decode_orders,
+        lambda d: order_state(d, columns=("customer_id", "status", "amount_cents", "currency")))
+    customers = source_table(log, CUSTOMERS_TOPIC, decode_customers, customers_from_envelopes)
+    view(spark, "live_orders", orders)
+    view(spark, "live_customers", customers)
+    return view(spark, "order_details", ORDER_DETAILS_VIEW)

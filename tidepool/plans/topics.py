@@ -58,15 +58,23 @@ def decode_customers(log: DataFrame) -> DataFrame:
     )
 
 
-def customer_state(spark: SparkSession, base_dir: str, before=None) -> DataFrame:
-    """Live customers: latest envelope per key id; a tombstone or a null/missing after deletes."""
-    d = decode_customers(message_log(spark, base_dir, CUSTOMERS_TOPIC)).where(~F.col("_bad"))
+def customers_from_envelopes(decoded: DataFrame, before=None) -> DataFrame:
+    """Live customers from decoded envelopes: latest per key id; a tombstone or a null/missing after deletes.
+
+    ``before``: only messages with a broker timestamp before this instant count.
+    """
+    d = decoded.where(~F.col("_bad"))
     if before is not None:
         d = d.where(F.col("timestamp") < F.lit(before).cast("timestamp"))
     state = envelope_debezium(d.select("key_id", "offset", "partition", TOMBSTONE, "_after"), ["key_id"], CUSTOMER_FIELDS)
     return state.select(*CUSTOMER_FIELDS)
 
 
+def customer_state(spark: SparkSession, base_dir: str, before=None) -> DataFrame:
+    """Live customers of the customer topic (see ``customers_from_envelopes``)."""
+    return customers_from_envelopes(decode_customers(message_log(spark, base_dir, CUSTOMERS_TOPIC)), before)
+
+
 def customers_debezium_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current customer rows after applying every diff envelope of the customer topic."""
     return customer_state(spark, base_dir)
