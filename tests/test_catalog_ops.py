@@ -46,3 +46,30 @@ def test_written_index_keeps_rows_and_spreads_a_hot_key(spark):
     assert hot_files > 1
     assert tables.lookup(back, k="k1").count() == len([r for r in rest if r[0] == "k1"])
     assert tables.lookup(back, k=None).count() == 1
+
+
+def test_index_inventory_lists_through_the_indexed_object(spark):
+    objs = spark.createDataFrame(
+        [
+            ("v1", "orders_v", "view", "s1", None, "on orders"),
+            ("v2", "lost_v", "view", "s404", None, None),
+            ("t1", "raw", "table", "s1", None, None),
+            ("i1", "orders_v_idx", "index", "s2", "v1", "by key"),
+            ("i2", "lost_v_idx", "index", "s1", "v2", None),
+            ("i3", "raw_idx", "index", "s1", "t1", None),
+            ("i4", "gone_idx", "index", "s1", "x9", None),
+        ],
+        "id string, name string, object_type string, schema_id string, on_id string, comment string",
+    )
+    dims = spark.createDataFrame(
+        [("schema", "s1", "public", "d1"), ("schema", "s1", "public", "d1"), ("schema", "s2", "other", "d404"),
+         ("database", "d1", "analytics", None)],
+        "kind string, id string, name string, parent_id string",
+    )
+    got = sorted(tuple(r) for r in cat.index_inventory(objs, dims).collect())
+    # The index's own schema (s2) plays no part; an unknown schema keeps the row with null names;
+    # indexes on tables or on missing objects are not listed.
+    assert got == [
+        ("i1", "orders_v_idx", "orders_v", "public", "analytics", "by key"),
+        ("i2", "lost_v_idx", "lost_v", None, None, None),
+    ]

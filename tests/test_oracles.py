@@ -68,6 +68,7 @@ CASES = [
     (orders.orders_quarantine, log_sql.ORDERS_QUARANTINE),
     (topics.sensor_quarantine, log_sql.SENSOR_QUARANTINE),
     (catalog.object_inventory, catalog_sql.OBJECT_INVENTORY),
+    (catalog.index_inventory, catalog_sql.INDEX_INVENTORY),
     (catalog.filter_objects, catalog_sql.FILTER_OBJECTS),
     (catalog.upstream_tables, catalog_sql.UPSTREAM_TABLES),
     (catalog.column_dictionary, catalog_sql.COLUMN_DICTIONARY),

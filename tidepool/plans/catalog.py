@@ -20,6 +20,11 @@ def object_inventory(spark: SparkSession, base_dir: str, kind: str = "source") -
     return inv.drop("owner_id")
 
 
+def index_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indexes on sources, views and materialized views, with the indexed object's name, schema and database."""
+    return cat.index_inventory(_t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "catalog_dims"))
+
+
 def filter_objects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sources in database 'analytics' named like '%_src%' and owned by roles u1..u30."""
     inv = cat.object_inventory(_t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "catalog_dims"), "source")

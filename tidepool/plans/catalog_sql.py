@@ -19,6 +19,15 @@ WITH {_INVENTORY}
 SELECT id, name, schema_name, database_name, owner_name, cluster_name, connection_name, size, comment FROM inv
 """
 
+INDEX_INVENTORY = """
+SELECT i.id, i.name AS index_name, o.name AS obj_name, s.name AS obj_schema_name, d.name AS obj_database_name, i.comment
+FROM catalog_objects i
+JOIN catalog_objects o ON i.on_id = o.id AND o.object_type IN ('source', 'view', 'materialized-view')
+LEFT JOIN (SELECT DISTINCT id, name, parent_id FROM catalog_dims WHERE kind = 'schema') s ON o.schema_id = s.id
+LEFT JOIN (SELECT DISTINCT id, name FROM catalog_dims WHERE kind = 'database') d ON s.parent_id = d.id
+WHERE i.object_type = 'index'
+"""
+
 FILTER_OBJECTS = f"""
 WITH {_INVENTORY}
 SELECT id, name, schema_name, database_name, owner_id FROM inv
