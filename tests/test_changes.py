@@ -128,3 +128,17 @@ def test_inline_errors_and_tombstones_on_a_landed_log(spark):
     assert inline == {"k1": ("shipped", False), "k2": (None, True), "k4": (None, True)}
     quarantined = {(r["order_key"], r["reason"]) for r in orders.orders_quarantine(spark, base).collect()}
     assert quarantined == {("k1", "bad_value"), ("k2", "bad_value"), ("k4", "bad_value"), (None, "null_key")}
+
+
+def test_expand_copies_cuts_large_counts_into_spread_pieces(spark):
+    df = spark.createDataFrame(
+        [("a", 1), ("b", 3), ("c", 4), ("d", 10), ("e", 0), ("f", None)], "k string, n bigint"
+    ).repartition(1)
+    for spread in (False, True):
+        out = ch.expand_copies(df, "n", chunk=3, spread=spread)
+        counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+        assert counts == {"a": 1, "b": 3, "c": 4, "d": 10}
+    # Spread, the copies of a large count come from more than one task.
+    out = ch.expand_copies(df, "n", chunk=3, spread=True)
+    tasks = out.where("k = 'd'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1

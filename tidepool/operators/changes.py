@@ -72,12 +72,35 @@ def apply_changes(state: DataFrame, changes: DataFrame, key: Sequence[str] | Non
         return kept.unionByName(inserted)
     signed = state.select(*cols, F.lit(1).cast("long").alias(DIFF)).unionByName(changes.select(*cols, DIFF))
     totals = signed.groupBy(*cols).agg(F.sum(DIFF).alias("_n")).where(F.col("_n") > 0)
-    return expand_copies(totals, "_n").select(*cols)
+    return expand_copies(totals, "_n", spread=True).select(*cols)
 
 
-def expand_copies(df: DataFrame, count: str) -> DataFrame:
-    """One row per copy: a row with ``count = n`` becomes n rows (multiset expansion)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))).drop("_copy")
+# Most copies of one row expanded from one array; larger counts are cut into pieces of this size.
+COPY_CHUNK = 1 << 20
+
+
+def expand_copies(df: DataFrame, count: str, chunk: int = COPY_CHUNK, spread: bool = False) -> DataFrame:
+    """One row per copy: a row with ``count = n`` becomes n rows (multiset expansion).
+
+    A count below 1 (or null) yields no rows.  Each row is cut into pieces of
+    at most ``chunk`` copies, then each piece into its copies, so no array
+    holds more than ``chunk`` elements and counts beyond the int range work.
+
+    ``spread=True`` is for multisets where one row may repeat a large share
+    of the data (identical rows of a keyless table): the piece rows are
+    shuffled on the piece number and the row, over a fixed partition count
+    (so adaptive execution does not merge the small piece rows back into one
+    task), and the copies of a hot row are built by many tasks.  It costs one
+    shuffle of the counted rows, which are already one per distinct row.
+    """
+    n = F.col(count).cast("long")
+    pieces = df.where(n >= 1).withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / F.lit(chunk)).cast("long") - 1)))
+    if spread:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = pieces.repartition(parts, "_piece", *[c for c in df.columns if c != count])
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_piece") * F.lit(chunk))
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop("_piece", "_copy")
 
 
 def batch_changes(

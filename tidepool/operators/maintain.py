@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.changes import DIFF, consolidate
+from tidepool.operators.changes import DIFF, consolidate, expand_copies
 from tidepool.session import written_copy
 
 AGG_STATE_SUFFIXES = ("_rows", "_nn", "_sum")
@@ -149,4 +149,4 @@ def maintain_join(
     cols = [*left_cols, *right_cols]
     signed = stored.select(*cols, F.lit(1).cast("long").alias(DIFF)).unionByName(delta.select(*cols, DIFF))
     totals = consolidate(signed, cols).where(F.col(DIFF) > 0)
-    return totals.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(DIFF).cast("int")))).select(*cols)
+    return expand_copies(totals, DIFF).select(*cols)

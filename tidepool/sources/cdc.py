@@ -170,7 +170,7 @@ def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position:
     """
     names = [f.name for f in fields]
     counts = signed_rows(changes, fields, position).groupBy(*names).agg(F.sum(DIFF).alias("_n")).where(F.col("_n") > 0)
-    return expand_copies(counts, "_n").select(*names)
+    return expand_copies(counts, "_n", spread=True).select(*names)
 
 
 def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple]) -> DataFrame:
