@@ -1,5 +1,7 @@
 """Plan checks: no cartesian products, no Python evaluation, filters reach the scan."""
 
+import os
+
 import pytest
 
 from tidepool.plans import catalog, cdc, order_changes, orders, topics, webhooks
@@ -58,3 +60,16 @@ def test_cluster_settings_scale_with_input():
     assert big["spark.sql.shuffle.partitions"] == str(10 * 8000)
     assert cluster_settings(1 << 40, total_cores=100)["spark.sql.shuffle.partitions"] == "1000"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_scratch_scope_removes_only_what_it_made(spark):
+    from tidepool.session import scratch_dir, scratch_scope, written_copy
+
+    before = scratch_dir(spark, "kept")
+    with scratch_scope(spark):
+        df = written_copy(spark.range(10), "scoped")
+        assert df.count() == 10
+        made = df.inputFiles()[0].rsplit("/", 1)[0].replace("file://", "").replace("file:", "")
+        assert os.path.isdir(made)
+    assert not os.path.exists(made)
+    assert os.path.isdir(before.replace("file:", ""))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -84,15 +86,51 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Scratch folders made by this thread, oldest first (see ``scratch_scope``).
+_made = threading.local()
+
+
+def _made_here() -> list[str]:
+    if not hasattr(_made, "paths"):
+        _made.paths = []
+    return _made.paths
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/tidepool/{job}/{uuid.uuid4().hex}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
+    _made_here().append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on leaving the block, the scratch folders made inside it.
+
+    Jobs that cut lineage (written copies, closure rounds) or run streams
+    keep files under the checkpoint root, and the DataFrames they return read
+    those files; consume the results (write or collect them) inside the block.
+    Only folders that ``scratch_dir`` made in this thread during the block
+    are removed, through the Hadoop file system of each path, so shared
+    storage is cleaned as well as local folders.
+    """
+    made = _made_here()
+    start = len(made)
+    try:
+        yield
+    finally:
+        mine = made[start:]
+        del made[start:]
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in reversed(mine):
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
