@@ -142,3 +142,18 @@ def test_expand_copies_cuts_large_counts_into_spread_pieces(spark):
     out = ch.expand_copies(df, "n", chunk=3, spread=True)
     tasks = out.where("k = 'd'").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
+
+
+def test_keyless_debezium_sends_one_message_per_unit(spark):
+    changes = spark.createDataFrame(
+        [("a", {"x": 1}, 1, 2), ("b", None, 1, -1), ("a", {"x": 1}, 2, -1)],
+        "k string, m map<string,int>, _batch bigint, _diff bigint",
+    )
+    def order(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    got = sorted(((r["_batch"], r["key"], r["before"], r["after"]) for r in
+                  sinks.sink_debezium(changes).collect()), key=order)
+    a, b = '{"k":"a","m":{"x":1}}', '{"k":"b","m":null}'
+    want = [(1, None, None, a), (1, None, None, a), (1, None, b, None), (2, None, a, None)]
+    assert got == sorted(want, key=order)

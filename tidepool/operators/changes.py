@@ -98,7 +98,9 @@ def expand_copies(df: DataFrame, count: str, chunk: int = COPY_CHUNK, spread: bo
         "_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / F.lit(chunk)).cast("long") - 1)))
     if spread:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = pieces.repartition(parts, "_piece", *[c for c in df.columns if c != count])
+        # Map values cannot be hashed; the other columns and the piece number spread the rows.
+        hashable = [c for c in df.columns if c != count and "map<" not in df.schema[c].dataType.simpleString()]
+        pieces = pieces.repartition(parts, "_piece", *hashable)
     size = F.least(F.lit(chunk).cast("long"), n - F.col("_piece") * F.lit(chunk))
     return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop("_piece", "_copy")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.encode import json_of_struct
-from tidepool.operators.changes import BATCH, DIFF, consolidate
+from tidepool.operators.changes import BATCH, DIFF, consolidate, expand_copies
 
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
 
@@ -85,10 +85,26 @@ def sink_upsert(changes: DataFrame, key: Sequence[str], value: Sequence[str] | N
     )
 
 
-def sink_debezium(changes: DataFrame, key: Sequence[str], value: Sequence[str] | None = None) -> DataFrame:
-    """Before/after envelopes: per (batch, key) the retracted row and the inserted row as JSON."""
-    key = list(key)
+def sink_debezium(changes: DataFrame, key: Sequence[str] | None = None, value: Sequence[str] | None = None) -> DataFrame:
+    """Before/after envelopes: per (batch, key) the retracted row and the inserted row as JSON.
+
+    Without a key, every unit of change is its own message with a null key:
+    a retracted copy carries only ``before``, an inserted copy only
+    ``after``.  ``changes`` must be consolidated per batch.  The copies of a
+    row changed many times over are built by many tasks (``expand_copies``
+    with ``spread``).
+    """
     value = list(value or [c for c in changes.columns if c not in (BATCH, DIFF)])
+    if not key:
+        row = json_of_struct(F.struct(*[F.col(c) for c in value]))
+        units = changes.where(F.col(DIFF) != 0).select(
+            BATCH, *value, F.abs(DIFF).alias("_units"), (F.col(DIFF) < 0).alias("_retract"))
+        copies = expand_copies(units, "_units", spread=True)
+        return copies.select(
+            F.col(BATCH), F.lit(None).cast("string").alias("key"),
+            F.when(F.col("_retract"), row).alias("before"), F.when(~F.col("_retract"), row).alias("after"),
+        )
+    key = list(key)
     s = _sides(changes, key, value)
     return s.select(
         F.col(BATCH),
