@@ -59,6 +59,7 @@ CASES = [
     (cdc.cdc_source_progress, cdc_sql.CDC_SOURCE_PROGRESS),
     (cdc.cdc_feed_outside_list, cdc_sql.CDC_FEED_OUTSIDE_LIST),
     (cdc.cdc_transaction_sizes, cdc_sql.CDC_TRANSACTION_SIZES),
+    (cdc.ledger_debezium, cdc_sql.LEDGER_DEBEZIUM),
     (cdc.accounts_change_stream, cdc_sql.ACCOUNTS_CHANGE_STREAM),
     (cdc.account_ledger_balance, cdc_sql.ACCOUNT_LEDGER_BALANCE),
     (cdc.encode_json_messages, cdc_sql.ENCODE_JSON_MESSAGES),
@@ -91,6 +92,7 @@ CASES = [
 JSON_COLUMNS = {
     "sink_upsert": ["value"],
     "sink_debezium": ["before", "after"],
+    "ledger_debezium": ["before", "after"],
     "network_policy_rules": ["rules"],
     "encode_json_messages": ["value"],
 }

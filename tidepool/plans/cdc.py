@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.encode import json_object
-from tidepool.operators.changes import DIFF
+from tidepool.operators.changes import BATCH, DIFF, consolidate
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.joins import small_side
+from tidepool.operators.sinks import sink_debezium
 from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
 from tidepool.session import scratch_dir, table_path
 from tidepool.sources import cdc
@@ -132,6 +133,22 @@ def cdc_transaction_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.transaction_sizes(feed(spark, base_dir))
 
 
+def ledger_debezium(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger changes published per UTC commit day as keyless before/after messages.
+
+    The ledger has no key, so each unit of change is its own message: a
+    removed copy carries only ``before``, an added copy only ``after``.
+    Changes are signed whole rows consolidated per row and day (days since
+    1970-01-01 as ``_batch``), so a row added and removed on one day sends
+    nothing.  Consolidation is a partially aggregated group-by; the copies of
+    a row changed many times over are built by many tasks.
+    """
+    names = [f.name for f in LEDGER_FIELDS]
+    rows = cdc.signed_rows(ledger_changes(spark, base_dir), LEDGER_FIELDS, keep=("commit_ts",))
+    daily = rows.select(*names, F.datediff(F.to_date("commit_ts"), F.lit("1970-01-01")).cast("long").alias(BATCH), DIFF)
+    return sink_debezium(consolidate(daily), key=None, value=names)
+
+
 def accounts_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts changes as signed rows (id, email, salary) with their position."""
     ch = accounts_changes(spark, base_dir).dropDuplicates(["lsn"])

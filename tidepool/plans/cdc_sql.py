@@ -45,6 +45,26 @@ WITH {LEDGER_COUNTS}
 SELECT account_id, amount, memo FROM lcount, range(CAST(n AS BIGINT))
 """
 
+LEDGER_DEBEZIUM = """
+WITH lc AS (
+  SELECT DISTINCT lsn, op, before, after, datediff('day', DATE '1970-01-01', CAST(commit_ts AS DATE)) AS b FROM cdc_feed
+  WHERE source_db = 'pg_main' AND schema_name = 'public' AND table_name = 'ledger_entries'
+),
+ls AS (
+  SELECT b, TRY_CAST(before::JSON->>'account_id' AS BIGINT) AS account_id,
+         TRY_CAST(before::JSON->>'amount' AS DECIMAL(12,2)) AS amount, before::JSON->>'memo' AS memo, -1 AS d
+  FROM lc WHERE op IN ('d', 'u')
+  UNION ALL
+  SELECT b, TRY_CAST(after::JSON->>'account_id' AS BIGINT), TRY_CAST(after::JSON->>'amount' AS DECIMAL(12,2)),
+         after::JSON->>'memo', 1 FROM lc WHERE op IN ('r', 'c', 'u')
+),
+net AS (SELECT b, account_id, amount, memo, sum(d) AS n FROM ls GROUP BY ALL HAVING sum(d) <> 0),
+msg AS (SELECT b, n, json_object('account_id', account_id, 'amount', amount, 'memo', memo)::VARCHAR AS j FROM net)
+SELECT b AS _batch, NULL::VARCHAR AS key, CASE WHEN n < 0 THEN j END AS before, CASE WHEN n > 0 THEN j END AS after
+FROM msg, range(CAST(abs(n) AS BIGINT))
+"""
+
+
 def _keyed(db: str, schema: str, table: str, key: str, cols: str) -> str:
     return f"""
 WITH c AS (

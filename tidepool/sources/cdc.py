@@ -153,13 +153,16 @@ def change_rejects(feed: DataFrame, keys: dict[tuple[str, str, str], Sequence[Fi
     )
 
 
-def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
-    """Each change as signed whole rows: ``r``/``c`` +after, ``d`` -before, ``u`` -before and +after."""
+def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "lsn", keep: Sequence[str] = ()) -> DataFrame:
+    """Each change as signed whole rows: ``r``/``c`` +after, ``d`` -before, ``u`` -before and +after.
+
+    ``keep`` names change columns (such as ``commit_ts``) carried to every row.
+    """
     minus = [*image_columns(F.col("before"), fields), F.lit(-1).cast("long").alias(DIFF)]
     plus = [*image_columns(F.col("after"), fields), F.lit(1).cast("long").alias(DIFF)]
-    out = emit(changes, [F.col(position).alias("_lsn")],
+    out = emit(changes, [F.col(position).alias("_lsn"), *keep],
                [(F.col("op").isin("d", "u"), minus), (F.col("op").isin("r", "c", "u"), plus)])
-    return out.select(*[f.name for f in fields], "_lsn", DIFF)
+    return out.select(*[f.name for f in fields], "_lsn", *keep, DIFF)
 
 
 def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
