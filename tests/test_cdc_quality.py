@@ -127,3 +127,14 @@ def test_replication_restarts_from_the_applied_position(spark, sf001):
     assert sorted(map(repr, state.select(*cols).collect())) == sorted(map(repr, full.collect()))
     again, same = cdc.cdc_replicate_increment(state, changes, cdc_plans.ACCOUNT_KEY, cdc_plans.ACCOUNT_FIELDS, applied)
     assert same == applied and again.count() == full.count()
+
+
+def test_routing_all_tables_keeps_every_change_under_its_table_name(spark, sf001):
+    from pyspark.sql import functions as F
+
+    feed = cdc_plans.feed(spark, sf001)
+    routed = cdc.route_tables(spark, feed)
+    assert routed.count() == feed.count()
+    assert routed.where(F.col("target") != F.col("table_name")).count() == 0
+    listed = cdc.route_tables(spark, feed, [("public", "accounts", "acct")])
+    assert {r["target"] for r in listed.select("target").distinct().collect()} == {"acct"}

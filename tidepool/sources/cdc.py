@@ -176,13 +176,17 @@ def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position:
     return expand_copies(counts, "_n", spread=True).select(*names)
 
 
-def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple]) -> DataFrame:
+def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple] | None = None) -> DataFrame:
     """Tag each change with its target table; changes of unlisted tables are dropped.
 
     ``tables`` lists ``(schema, table)`` or ``(schema, table, local_name)``;
     the local name defaults to the upstream table name.  The mapping has one
-    row per configured table, so it is broadcast after a size check.
+    row per configured table, so it is broadcast after a size check.  With
+    ``tables=None`` every table of the feed is replicated (all tables), each
+    under its upstream table name, with no join at all.
     """
+    if tables is None:
+        return feed.withColumn("target", F.col("table_name"))
     rows = [(t[0], t[1], t[2] if len(t) > 2 and t[2] else t[1]) for t in tables]
     mapping = spark.createDataFrame(rows, "schema_name string, table_name string, target string")
     return feed.join(small_side(mapping, rows=len(rows)), ["schema_name", "table_name"], "inner")
