@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, packing, quality_rules, secret_scan, token_files
+from tidepool.llm import decontamination, near_duplicates, packing, quality_rules, repeated_text, secret_scan, token_files
 from tidepool.llm.tokens import tokenizer_file
 from tidepool.session import read_table, scratch_dir
 
@@ -18,11 +18,21 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     return packing.pack_pieces(pieces, SEQUENCE)
 
 
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that start twice in the corpus."""
+    return repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     return quality_rules.judge_quality(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of each document among texts that share 85 % of their runs of three words."""
+    return near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     found = decontamination.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
