@@ -23,7 +23,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,12 +31,30 @@ from tidepool.llm.texts import SLICE, ddl, record_batch
 from tidepool.session import written_copy
 
 HASHES, MINIMA = 8, 2  # of a collection, of a hash
-BLOCK = 32  # nodes of a table entry that are compared with the rest of it at a time
-LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_random = np.random.default_rng(20)
-FACTORS = _random.integers(1, 2**63, 2 * HASHES * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
-TERMS = _random.integers(0, 2**63, 2 * HASHES * MINIMA, np.uint64)
-ODD = np.uint64(0x9E3779B97F4A7C15)
+BLOCK = 512  # nodes of a table entry that are compared with the rest of it at a time
+#: Byte to byte: A-Z to a-z, ASCII white space to a space.
+NORMAL = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
+PIECE = 1 << 16  # bytes hashed at a time, or one longer word
+BASE = 0x9E3779B97F4A7C15
+ODD = np.uint64(BASE)
+FACTORS = np.random.default_rng(20).integers(1, 2**63, (2 * HASHES * MINIMA, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+@lru_cache(2)
+def _powers(n: int, base: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+def _word_hashes(raw: bytes) -> np.ndarray:
+    """A 64-bit polynomial hash of each word between spaces, wherever it stands."""
+    data = np.frombuffer(raw + b" ", np.uint8)
+    size = max(PIECE + 1, len(data))
+    ends = np.flatnonzero(data == 32)
+    starts = np.append(0, ends[:-1] + 1)
+    starts, ends = starts[ends > starts], ends[ends > starts]
+    sums = np.cumsum((data + np.uint64(1)) * _powers(size, BASE)[: len(data)])
+    hashes = (sums[ends - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))) * _powers(size, pow(BASE, -1, 2**64))[starts]
+    return (hashes ^ hashes >> np.uint64(32)) * ODD
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
@@ -45,23 +62,30 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
     Words are runs without ASCII white space, A-Z lower-cased.
     """
-    words = (text or "").encode().translate(LOWER).split()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    if not words:
+    raw, parts, at = (text or "").encode().translate(NORMAL), [], 0
+    while at < len(raw):
+        end = len(raw)
+        if end - at > PIECE:
+            end = raw.rfind(b" ", at, at + PIECE) + 1 or raw.find(b" ", at) + 1 or end
+        parts.append(_word_hashes(raw[at:end]))
+        at = end
+    hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+    if not len(hashes):
         return hashes
-    width = min(width, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
+    width = min(width, len(hashes))
+    total = np.zeros(len(hashes) - width + 1, np.uint64)
     for k in range(width):
         total = (total ^ hashes[k : k + len(total)]) * ODD
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def collections(shingles: np.ndarray) -> np.ndarray:
     """The hashes of both collections, one after the other."""
     minima = np.full(len(FACTORS), np.uint64(2**64 - 1))
     for at in range(0, len(shingles), 1 << 14):
-        minima = np.minimum(minima, (shingles[at : at + (1 << 14), None] * FACTORS + TERMS >> np.uint64(1)).min(0))
+        minima = np.minimum(minima, (FACTORS * shingles[at : at + (1 << 14)]).min(1))
     parts = minima.reshape(-1, MINIMA)
     out = np.zeros(len(parts), np.uint64)
     for k in range(MINIMA):
@@ -70,6 +94,13 @@ def collections(shingles: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def overlap(x: np.ndarray, y: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets."""
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def signed(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size and digest of its set, the hash collections, and the text, compressed."""
     columns = {"doc_id": "long", "n_shingles": "long", "set": "binary", "hashes": "array<long>", "packed": "binary"}
@@ -93,16 +124,16 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
 
-        @lru_cache(4)  # rows come by b
-        def held(_node: int, packed: bytes) -> np.ndarray:
+        @lru_cache(512)
+        def held(packed: bytes) -> np.ndarray:
             return shingle_set(unpack(packed).decode(), width)
 
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part, mask = batch.slice(at, SLICE), []
-                for b, one, other in zip(*(part.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
-                    x, y = shingle_set(unpack(one).decode(), width), held(b, other)
-                    both = len(np.intersect1d(x, y, assume_unique=True))
+                for one, other in zip(*(part.column(k).to_pylist() for k in (2, 3)), strict=True):
+                    x, y = held(one), held(other)
+                    both = overlap(x, y)
                     mask.append(100 * both >= percent * (len(x) + len(y) - both))
                 yield part.select(["a", "b"]).filter(pa.array(mask, pa.bool_()))
 
@@ -157,9 +188,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     pairs = entries.groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")).where("a != b")
     links = written_copy(similar(pairs, texts, width, percent), "links")
-    block = 0
+    labels, block = components(links), 0
     while True:
-        labels = components(links)
         held = entries.select("key", "node", "n_shingles").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = held.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
         place = F.row_number().over(Window.partitionBy("key").orderBy("node")) - 1
@@ -171,7 +201,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         sizes = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
         pairs = held.join(hubs, "key").where((F.col("place") > F.col("at")) & (F.col("component") != F.col("other")) & sizes)
         found = written_copy(similar(pairs.select(F.col("node").alias("a"), "b").distinct(), texts, width, percent), "links")
-        links = links.union(found)
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = components(links)
         block += 1
 
     whole = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
