@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, near_duplicates, packing, quality_rules, repeated_text, secret_scan, token_files
+from tidepool.llm import decontamination, language_id, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, token_files
 from tidepool.llm.tokens import tokenizer_file
 from tidepool.session import read_table, scratch_dir
 
@@ -23,6 +23,14 @@ def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
 
 
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by models of two thirds of the documents; the rest is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = language_id.fold(3) == 1
+    models = language_id.learn_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     return quality_rules.judge_quality(read_table(spark, sf_dir, "documents"))
@@ -33,6 +41,14 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is good text, by a model of four fifths of the labels; the rest is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = language_id.fold(5) == 0
+    model = quality_model.learn_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
     found = decontamination.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -49,6 +65,12 @@ def token_corpus(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     return token_files.read_token_files(spark, folder)
 
 
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    docs = read_table(spark, sf_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train_tagger(personal_data.sample_labelled(docs)))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"))
