@@ -216,8 +216,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH, wi
     empty.  ``with_text`` adds what is left as ``kept``, in bytes.
     """
     anchors = written_copy(anchored(docs, length, reach), "anchors")
-    heads = anchors.groupBy("head").agg(F.count("*").alias("times"), F.min("whole").alias("x"), F.max("whole").alias("y")).where("times > 1")
-    shared = written_copy(anchors.join(heads.select("head", (F.col("x") != F.col("y")).alias("mixed")), "head"), "shared_anchors")
+    heads = anchors.groupBy("head").count().where("count > 1").select("head")
+    shared = written_copy(anchors.join(heads, "head"), "shared_anchors")
+    heads = shared.groupBy("head").agg((F.min("whole") != F.max("whole")).alias("mixed"))
+    shared = shared.join(heads, "head")
     wholes = shared.where("mixed").groupBy("head", "whole").agg(F.count("*").alias("times"), F.min("text_key").alias("sample"))
     mixed = shared.where("mixed").join(wholes, ["head", "whole"])
     end = F.col("first") + F.col("n") - 1 + length
