@@ -7,10 +7,10 @@ from tidepool.operators import catalog as cat
 
 
 def test_access_items_known_answers(spark):
-    df = spark.createDataFrame([("u18=arwd/s1",), ("u3=wd/s1",), ("=r/u1",), ("u9=rx/u2",), ("u7arw/u1",)], "item string")
+    df = spark.createDataFrame([("u18=arwd/s1",), ("u44=Ur/u5",), ("=r/u1",), ("u9=rx/u2",), ("u7arw/u1",)], "item string")
     got = [tuple(r[0]) for r in df.select(parse_acl_item(F.col("item"))).collect()]
     assert got[0] == ("u18", "s1", ["INSERT", "SELECT", "UPDATE", "DELETE"], None)
-    assert got[1] == ("u3", "s1", ["UPDATE", "DELETE"], None)
+    assert got[1] == ("u44", "u5", ["USAGE", "SELECT"], None)
     assert got[2][:3] == ("PUBLIC", "u1", ["SELECT"])
     assert got[3][2] == ["SELECT"] and got[3][3] is not None
     assert got[4][0] is None and got[4][3] is not None
@@ -48,28 +48,13 @@ def test_written_index_keeps_rows_and_spreads_a_hot_key(spark):
     assert tables.lookup(back, k=None).count() == 1
 
 
-def test_index_inventory_lists_through_the_indexed_object(spark):
+def test_index_inventory_lists_every_index(spark):
     objs = spark.createDataFrame(
-        [
-            ("v1", "orders_v", "view", "s1", None, "on orders"),
-            ("v2", "lost_v", "view", "s404", None, None),
-            ("t1", "raw", "table", "s1", None, None),
-            ("i1", "orders_v_idx", "index", "s2", "v1", "by key"),
-            ("i2", "lost_v_idx", "index", "s1", "v2", None),
-            ("i3", "raw_idx", "index", "s1", "t1", None),
-            ("i4", "gone_idx", "index", "s1", "x9", None),
-        ],
-        "id string, name string, object_type string, schema_id string, on_id string, comment string",
-    )
-    dims = spark.createDataFrame(
-        [("schema", "s1", "public", "d1"), ("schema", "s1", "public", "d1"), ("schema", "s2", "other", "d404"),
-         ("database", "d1", "analytics", None)],
-        "kind string, id string, name string, parent_id string",
-    )
-    got = sorted(tuple(r) for r in cat.index_inventory(objs, dims).collect())
-    # The index's own schema (s2) plays no part; an unknown schema keeps the row with null names;
-    # indexes on tables or on missing objects are not listed.
-    assert got == [
-        ("i1", "orders_v_idx", "orders_v", "public", "analytics", "by key"),
-        ("i2", "lost_v_idx", "lost_v", None, None, None),
-    ]
+        [("v1", "orders_v", "view", None, None, None), ("t1", "raw", "table", None, None, None),
+         ("i1", "by_key", "index", "v1", "c1", [3, 1]), ("i2", "raw_idx", "index", "t1", "c9", [1]), ("i3", "lost", "index", "x9", None, None)],
+        "id string, name string, object_type string, on_id string, cluster_id string, index_positions array<int>",
+    ).withColumn("created_at", F.lit(None).cast("timestamp"))
+    columns = spark.createDataFrame([("v1", 1, "a"), ("v1", 3, "c"), ("t1", 1, "id")], "object_id string, position int, name string")
+    dims = spark.createDataFrame([("cluster", "c1", "quick"), ("role", "c9", "x")], "kind string, id string, name string")
+    got = sorted(tuple(r)[:-1] for r in cat.index_inventory(objs, columns, dims).collect())
+    assert got == [("i1", "by_key", "orders_v", "view", ["c", "a"], "quick"), ("i2", "raw_idx", "raw", "table", ["id"], None), ("i3", "lost", None, None, None, None)]

@@ -35,30 +35,14 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
     assert "headers" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_small_side_broadcasts_only_under_its_bound(spark):
-    from tidepool.operators.joins import small_side
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "BroadcastHashJoin" in plan_text(big.join(small_side(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan_text(big.join(small_side(small, max_rows=9), "k"))
-        assert "BroadcastHashJoin" not in plan_text(big.join(small_side(small, rows=50, max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_cluster_settings_scale_with_input():
     from tidepool.session import cluster_settings
 
     small = cluster_settings(10 << 20, total_cores=8)
     big = cluster_settings(100 << 40, total_cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert big["spark.sql.shuffle.partitions"] == str(10 * 8000)
-    assert cluster_settings(1 << 40, total_cores=100)["spark.sql.shuffle.partitions"] == "1000"
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
+    assert cluster_settings(1 << 40, total_cores=100)["spark.sql.shuffle.partitions"] == "4096"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import streams
 from tidepool.plans.orders import decode_orders, order_state
+from tidepool.session import scratch_dir
 from tidepool.streaming import jobs
 from tidepool.streaming.batches import read_batches, write_batch_once
 
@@ -68,27 +69,6 @@ def test_compaction_between_runs_keeps_the_state(spark, sf001):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_request_dedup_with_a_horizon(spark):
-    import datetime as dt
-
-    from tidepool.sources import webhooks as wh
-
-    work = tempfile.mkdtemp(prefix="dedup-test-")
-    landing, target = f"{work}/landing", f"{work}/target"
-    os.makedirs(landing)
-    t = dt.datetime(2026, 1, 1)
-    rows = [(1, t, b"{}", {}), (2, t + dt.timedelta(minutes=5), b"{}", {}), (1, t + dt.timedelta(hours=1), b"{}", {})]
-    _land(spark.createDataFrame(rows, wh.REQUESTS_SCHEMA), landing, "part-0")
-    reqs = wh.read_requests(spark, landing, stream=True)
-
-    def accept_all(batch):
-        return batch.withColumn("reason", F.lit(None).cast("string"))
-
-    jobs.dedup_verify_stream(reqs, accept_all, target, f"{target}/_checkpoint", horizon="1 day").awaitTermination()
-    got = sorted(r["request_id"] for r in read_batches(spark, f"{target}/accepted").collect())
-    assert got == [1, 2]
-
-
 def test_change_stream_adds_up_to_the_state(spark, sf001):
     from tidepool.operators.changes import DIFF
     from tidepool.operators.envelopes import TOMBSTONE
@@ -118,34 +98,6 @@ def test_change_stream_adds_up_to_the_state(spark, sf001):
     assert changes.where("_batch != batch_id").count() == 0
 
 
-def test_windowed_stats_with_a_horizon_ignore_very_late_readings(spark):
-    import datetime as dt
-
-    work = tempfile.mkdtemp(prefix="stats-test-")
-    landing, target = f"{work}/landing", f"{work}/target"
-    os.makedirs(landing)
-    schema = "sensor string, reading double, reading_time timestamp, p int, o bigint"
-    t = dt.datetime(2026, 1, 1, 10)
-
-    def land(rows, name):
-        _land(spark.createDataFrame(rows, schema), landing, name)
-
-    def run():
-        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
-        jobs.windowed_stats_stream(src, ["p", "o"], ["sensor"], "reading_time", "reading", target,
-                                   f"{target}/_checkpoint", horizon="1 hour").awaitTermination()
-
-    land([("s", 1.0, t, 0, 1), ("s", 3.0, t + dt.timedelta(minutes=5), 0, 2)], "a")
-    run()
-    land([("s", 5.0, t + dt.timedelta(hours=5), 0, 3)], "b")       # moves the watermark to 14:00
-    run()
-    land([("s", 100.0, t + dt.timedelta(minutes=10), 0, 4), ("s", 7.0, t + dt.timedelta(hours=5, minutes=1), 0, 5),
-          ("s", 7.0, t + dt.timedelta(hours=5, minutes=1), 0, 5)], "c")   # far too late, on time, repeated
-    run()
-    got = {r["hour"].hour: (r["readings"], r["max_reading"]) for r in jobs.read_latest_groups(spark, target, ["sensor", "hour"]).collect()}
-    assert got == {10: (2, 3.0), 15: (2, 7.0)}
-
-
 def test_webhook_stream_restart_with_retries_equals_batch(spark, sf001):
     from tidepool.plans import webhooks as W
 
@@ -184,3 +136,13 @@ def test_cdc_stream_resumes_and_equals_batch(spark, sf001):
     got = jobs.read_keyed_upsert(spark, target, ["id"]).select(*cols)
     want = cdc_plans.accounts_replica(spark, sf001).select(*cols)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_sink_table_takes_the_highest_batch_in_any_order(spark):
+    work = scratch_dir(spark, "sink_order")
+    for folder, status, batch in (("1", "paid", 2), ("2", "new", 1)):  # the later change lands first
+        changes = spark.createDataFrame([("k", status, batch, 1)], "order_key string, status string, _batch long, _diff long")
+        changes.write.mode("append").parquet(f"{work}/landing")
+        stream = spark.readStream.schema(changes.schema).parquet(f"{work}/landing")
+        jobs.sink_table_stream(stream, ["order_key"], ["status"], f"{work}/table", f"{work}/_checkpoint", once=True).awaitTermination()
+    assert jobs.read_keyed_upsert(spark, f"{work}/table", ["order_key"], version="_batch").first().status == "paid"

@@ -35,10 +35,14 @@ def json_variant(text: ColumnOrName) -> Column:
 def is_json_object(text: ColumnOrName) -> Column:
     """True when the text is a JSON object (not an array, scalar, ``null`` or broken JSON).
 
-    Null input gives false, so callers test for tombstones separately.
+    Null input gives false, so callers test for tombstones separately.  The
+    parser ignores what follows a value, so the text is parsed as the first of
+    two array elements, and the second, a hash of it, must be where it belongs.
     """
     t = _col(text)
-    return F.coalesce(t.rlike(r"^\s*\{") & json_variant(t).isNotNull(), F.lit(False))
+    mark = F.md5(t.cast("binary"))
+    both = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(t.rlike(r"^\s*\{") & (F.try_variant_get(both, "$[1]", "string") == mark), F.lit(False))
 
 
 def json_field(v: ColumnOrName, path: str, type_: str) -> Column:
@@ -59,6 +63,19 @@ def iso_timestamp(text: ColumnOrName) -> Column:
     return _col(text).try_cast("timestamp")
 
 
+#: Text that a cast to a type may take; casts alone also accept NaN, 1d or a time without its date.
+STRICT = {
+    "double": r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$",
+    "timestamp": r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})?)?\s*$",
+}
+
+
+def typed_field(text: ColumnOrName, type_: str) -> Column:
+    """Text as a number or time in full, null if it is anything else."""
+    t = _col(text)
+    return F.when(t.rlike(STRICT[type_]), t.try_cast(type_)) if type_ in STRICT else t.try_cast(type_)
+
+
 def split_fields(text: ColumnOrName, sep: str = ",") -> Column:
     """Delimited text split into an array of fields (no quoting rules)."""
     import re

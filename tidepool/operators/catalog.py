@@ -47,32 +47,23 @@ def object_inventory(objects: DataFrame, dims: DataFrame, kind: str) -> DataFram
     )
 
 
-def index_inventory(objects: DataFrame, dims: DataFrame) -> DataFrame:
-    """Indexes with the name, schema and database of the object each one indexes.
-
-    Indexes are listed through the object they index: only indexes on a
-    source, view or materialized view, joined on ``on_id`` (inner).  That
-    object's schema and database are left joins, so an index whose object
-    lies in an unknown schema is still listed, with null names.  The comment
-    is the index's own.  Both inputs of the ``on_id`` join grow with the
-    catalog, so Catalyst shuffles them on the object id; an object carrying
-    many indexes is a skewed partition adaptive execution splits.
+def index_inventory(objects: DataFrame, columns: DataFrame, dims: DataFrame) -> DataFrame:
+    """Every index with what an audit of it asks for: the relation it serves, the columns it covers and where it runs.
+
+    ``key_columns`` are the names at the index's positions, in index order.
+    An index whose relation or cluster is gone is still listed, with nulls.
     """
-    idx = objects.where(F.col("object_type") == "index").select(
-        "id", F.col("name").alias("index_name"), "on_id", "comment")
-    indexed = objects.where(F.col("object_type").isin("source", "view", "materialized-view")).select(
-        F.col("id").alias("on_id"), F.col("name").alias("obj_name"), F.col("schema_id").alias("_obj_schema_id"))
-    schemas = dims_of(dims, "schema", "schema", with_parent=True)
-    dbs = dims_of(dims, "database", "database")
-    j = (
-        idx.join(indexed, "on_id", "inner")
-        .join(schemas, F.col("_obj_schema_id") == F.col("schema_id"), "left")
-        .join(dbs, F.col("schema_parent_id") == F.col("database_id"), "left")
-    )
-    return j.select(
-        "id", "index_name", "obj_name", F.col("schema_name").alias("obj_schema_name"),
-        F.col("database_name").alias("obj_database_name"), "comment",
+    indexes = objects.where(F.col("object_type") == "index")
+    keys = (
+        indexes.select("id", "on_id", F.posexplode("index_positions").alias("place", "position"))
+        .join(columns.select(F.col("object_id").alias("on_id"), "position", F.col("name").alias("column")), ["on_id", "position"])
+        .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "column")))["column"].alias("key_columns"))
     )
+    relations = objects.select(F.col("id").alias("on_id"), F.col("name").alias("relation"), F.col("object_type").alias("relation_type"))
+    clusters = dims.where(F.col("kind") == "cluster").select(F.col("id").alias("cluster_id"), F.col("name").alias("cluster"))
+    listed = indexes.select("id", "name", "on_id", "cluster_id", "created_at")
+    listed = listed.join(relations, "on_id", "left").join(keys, "id", "left").join(clusters, "cluster_id", "left")
+    return listed.select("id", "name", "relation", "relation_type", "key_columns", "cluster", "created_at")
 
 
 def filter_by(df: DataFrame, equals: dict | None = None, like: dict | None = None, isin: dict | None = None) -> DataFrame:

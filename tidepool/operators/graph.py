@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
     return e.distinct()
 
 
-def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
     """Every (object_id, ancestor_id) reachable by one or more edges, with the fewest edges as depth.
 
     Semi-naive path doubling with min-plus depths.  ``known`` holds the best
@@ -44,14 +46,15 @@ def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: i
         .write.mode("overwrite").parquet(first)
     rounds = [first]
     known = delta = spark.read.parquet(first)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         def extend(left: DataFrame, right: DataFrame) -> DataFrame:
             x, y = left.alias("x"), right.alias("y")
             return x.join(y, F.col("x.ancestor_id") == F.col("y.object_id")).select(
                 F.col("x.object_id").alias("object_id"), F.col("y.ancestor_id").alias("ancestor_id"),
                 (F.col("x.depth") + F.col("y.depth")).alias("depth"))
 
-        candidates = extend(delta, known).unionByName(extend(known, delta)).groupBy(*pair).agg(
+        longer = extend(delta, known) if r == 1 else extend(delta, known).unionByName(extend(known, delta))
+        candidates = longer.groupBy(*pair).agg(
             F.min("depth").cast("int").alias("depth"))
         c, k = candidates.alias("c"), known.alias("k")
         as_short = [F.col(f"c.{p}") == F.col(f"k.{p}") for p in pair] + [F.col("c.depth") >= F.col("k.depth")]
@@ -64,4 +67,3 @@ def transitive_closure(edges: DataFrame, ignore_self: bool = True, max_rounds: i
         rounds.append(path)
         delta = spark.read.parquet(path)
         known = spark.read.parquet(*rounds)
-    raise RuntimeError(f"transitive closure did not settle in {max_rounds} rounds")
\ No newline at end of file

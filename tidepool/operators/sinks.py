@@ -149,10 +149,11 @@ def assert_unique_key(df: DataFrame, key: Sequence[str], enforced: bool = True)
 
 
 def sink_headers(df: DataFrame, column: str, alias: str = "headers") -> DataFrame:
-    """Turn a text-to-text map into an array of (key, UTF-8 bytes value), sorted by key."""
+    """Turn a map into an array of (key, bytes value), sorted by key; text values as UTF-8, bytes as they are."""
+    raw = isinstance(df.schema[column].dataType.valueType, T.BinaryType)
     entries = F.transform(
         F.map_entries(F.col(column)),
-        lambda e: F.struct(e["key"].alias("key"), F.encode(e["value"], "UTF-8").alias("value")),
+        lambda e: F.struct(e["key"].alias("key"), (e["value"] if raw else F.encode(e["value"], "UTF-8")).alias("value")),
     )
     return df.withColumn(alias, F.array_sort(entries))
 

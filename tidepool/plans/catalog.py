@@ -22,7 +22,7 @@ def object_inventory(spark: SparkSession, base_dir: str, kind: str = "source") -
 
 def index_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indexes on sources, views and materialized views, with the indexed object's name, schema and database."""
-    return cat.index_inventory(_t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "catalog_dims"))
+    return cat.index_inventory(_t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "object_columns"), _t(spark, base_dir, "catalog_dims"))
 
 
 def filter_objects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,12 +20,13 @@ SELECT id, name, schema_name, database_name, owner_name, cluster_name, connectio
 """
 
 INDEX_INVENTORY = """
-SELECT i.id, i.name AS index_name, o.name AS obj_name, s.name AS obj_schema_name, d.name AS obj_database_name, i.comment
-FROM catalog_objects i
-JOIN catalog_objects o ON i.on_id = o.id AND o.object_type IN ('source', 'view', 'materialized-view')
-LEFT JOIN (SELECT DISTINCT id, name, parent_id FROM catalog_dims WHERE kind = 'schema') s ON o.schema_id = s.id
-LEFT JOIN (SELECT DISTINCT id, name FROM catalog_dims WHERE kind = 'database') d ON s.parent_id = d.id
-WHERE i.object_type = 'index'
+SELECT id, name,
+  (SELECT min(r.name) FROM catalog_objects r WHERE r.id = i.on_id) AS relation,
+  (SELECT min(r.object_type) FROM catalog_objects r WHERE r.id = i.on_id) AS relation_type,
+  (SELECT list(c.name ORDER BY list_position(i.index_positions, c.position)) FROM object_columns c
+   WHERE c.object_id = i.on_id AND list_contains(i.index_positions, c.position)) AS key_columns,
+  (SELECT min(d.name) FROM catalog_dims d WHERE d.kind = 'cluster' AND d.id = i.cluster_id) AS cluster, created_at
+FROM catalog_objects i WHERE object_type = 'index'
 """
 
 FILTER_OBJECTS = f"""

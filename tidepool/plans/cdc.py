@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import utc_day
 from tidepool.functions.encode import json_object
 from tidepool.operators.changes import BATCH, DIFF, consolidate
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
-from tidepool.operators.joins import small_side
 from tidepool.operators.sinks import sink_debezium
 from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
 from tidepool.session import scratch_dir, table_path
@@ -101,7 +101,7 @@ def cdc_backfill_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     old, new = [("public", "accounts"), ("shop", "order_status")], [("public", "accounts"), ("dbo", "devices")]
     added, _retired = cdc.backfill_plan(spark, old, new)
-    ch = feed(spark, base_dir).join(small_side(added), ["schema_name", "table_name"], "left_semi")
+    ch = feed(spark, base_dir).join(added, ["schema_name", "table_name"], "left_semi")
     rows = ch.select(
         "table_name",
         F.coalesce(
@@ -123,7 +123,7 @@ def cdc_feed_outside_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows of tables not in the list, duplicates included."""
     listed = cdc.table_list(spark, [("public", "accounts"), ("shop", "order_status")])
     f = feed(spark, base_dir)
-    return cdc.difference(f, small_side(listed, rows=2), ["schema_name", "table_name"]).select(
+    return cdc.difference(f, listed, ["schema_name", "table_name"]).select(
         "lsn", "schema_name", "table_name", "op"
     )
 
@@ -145,7 +145,7 @@ def ledger_debezium(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     names = [f.name for f in LEDGER_FIELDS]
     rows = cdc.signed_rows(ledger_changes(spark, base_dir), LEDGER_FIELDS, keep=("commit_ts",))
-    daily = rows.select(*names, F.datediff(F.to_date("commit_ts"), F.lit("1970-01-01")).cast("long").alias(BATCH), DIFF)
+    daily = rows.select(*names, utc_day("commit_ts").alias(BATCH), DIFF)
     return sink_debezium(consolidate(daily), key=None, value=names)
 
 

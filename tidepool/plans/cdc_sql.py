@@ -23,10 +23,10 @@ lc AS (
 ),
 ls AS (
   SELECT TRY_CAST(before::JSON->>'account_id' AS BIGINT) AS account_id, TRY_CAST(before::JSON->>'amount' AS DECIMAL(12,2)) AS amount,
-         before::JSON->>'memo' AS memo, -1 AS d FROM lc WHERE op IN ('d', 'u')
+         before::JSON->>'memo' AS memo, -1 AS d FROM lc WHERE op IN ('d', 'u') AND before IS NOT NULL
   UNION ALL
   SELECT TRY_CAST(after::JSON->>'account_id' AS BIGINT), TRY_CAST(after::JSON->>'amount' AS DECIMAL(12,2)),
-         after::JSON->>'memo', 1 FROM lc WHERE op IN ('r', 'c', 'u')
+         after::JSON->>'memo', 1 FROM lc WHERE op IN ('r', 'c', 'u') AND after IS NOT NULL
 ),
 lcount AS (SELECT account_id, amount, memo, sum(d) AS n FROM ls GROUP BY ALL HAVING sum(d) > 0)
 """
@@ -53,10 +53,10 @@ WITH lc AS (
 ls AS (
   SELECT b, TRY_CAST(before::JSON->>'account_id' AS BIGINT) AS account_id,
          TRY_CAST(before::JSON->>'amount' AS DECIMAL(12,2)) AS amount, before::JSON->>'memo' AS memo, -1 AS d
-  FROM lc WHERE op IN ('d', 'u')
+  FROM lc WHERE op IN ('d', 'u') AND before IS NOT NULL
   UNION ALL
   SELECT b, TRY_CAST(after::JSON->>'account_id' AS BIGINT), TRY_CAST(after::JSON->>'amount' AS DECIMAL(12,2)),
-         after::JSON->>'memo', 1 FROM lc WHERE op IN ('r', 'c', 'u')
+         after::JSON->>'memo', 1 FROM lc WHERE op IN ('r', 'c', 'u') AND after IS NOT NULL
 ),
 net AS (SELECT b, account_id, amount, memo, sum(d) AS n FROM ls GROUP BY ALL HAVING sum(d) <> 0),
 msg AS (SELECT b, n, json_object('account_id', account_id, 'amount', amount, 'memo', memo)::VARCHAR AS j FROM net)
@@ -111,10 +111,10 @@ FROM cdc_feed GROUP BY ALL
 ACCOUNTS_CHANGE_STREAM = f"""
 WITH {ACCOUNT_CHANGES}
 SELECT TRY_CAST(before::JSON->>'id' AS BIGINT), before::JSON->>'email', TRY_CAST(before::JSON->>'salary' AS DECIMAL(10,2)), lsn, -1
-FROM ac WHERE op IN ('d', 'u')
+FROM ac WHERE op IN ('d', 'u') AND before IS NOT NULL
 UNION ALL
 SELECT TRY_CAST(after::JSON->>'id' AS BIGINT), after::JSON->>'email', TRY_CAST(after::JSON->>'salary' AS DECIMAL(10,2)), lsn, 1
-FROM ac WHERE op IN ('r', 'c', 'u')
+FROM ac WHERE op IN ('r', 'c', 'u') AND after IS NOT NULL
 """
 
 ACCOUNT_LEDGER_BALANCE = f"""

@@ -92,7 +92,7 @@ SELECT * FROM s
 
 LIVE_ORDERS_BY_TIER = f"""
 WITH {ORDER_MESSAGES}, {CUSTOMER_STATE}, {_state("s", "TRUE", "order_key, customer_id, status, amount_cents")}
-SELECT coalesce(c.tier, 'unknown') AS tier, lower(trim(s.status)) AS status, count(*) AS live_orders,
+SELECT CASE WHEN c.id IS NULL THEN 'unknown' ELSE c.tier END AS tier, lower(trim(s.status)) AS status, count(*) AS live_orders,
        coalesce(sum(s.amount_cents), 0) AS value_cents
 FROM s LEFT JOIN cstate c ON s.customer_id = c.id
 GROUP BY ALL

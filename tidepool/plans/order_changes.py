@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import utc_day, utc_time
 from tidepool.operators import changes as ch
 from tidepool.operators import maintain, sinks
 from tidepool.operators.envelopes import TOMBSTONE
@@ -21,7 +22,7 @@ from tidepool.plans.topics import CUSTOMERS_TOPIC, decode_customers, message_log
 from tidepool.session import written_copy
 
 CUTOFF = "2026-02-01 00:00:00"
-EPOCH_DAY = "2026-01-01"
+FIRST_DAY = 20454  # 2026-01-01, in days since 1970-01-01
 ORDER = ["offset", "partition"]
 ROW = ["order_key", "status", "amount_cents"]
 
@@ -34,12 +35,12 @@ def good_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cutoff_batch(ts: str = CUTOFF) -> Column:
     """Batch 1 for messages before the cut-off, batch 2 after it."""
-    return F.when(F.col("timestamp") < F.lit(ts).cast("timestamp"), 1).otherwise(2).cast("long")
+    return F.when(F.col("timestamp") < utc_time(ts), 1).otherwise(2).cast("long")
 
 
 def day_batch() -> Column:
     """Batch = UTC days since 2026-01-01 of the broker timestamp."""
-    return F.datediff(F.to_date("timestamp"), F.lit(EPOCH_DAY)).cast("long")
+    return utc_day("timestamp") - FIRST_DAY
 
 
 def two_version_changes(spark: SparkSession, base_dir: str, payload=("status", "amount_cents")) -> DataFrame:
@@ -90,7 +91,7 @@ def orders_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise("noop")
     )
     return (
-        p.select(F.to_date("timestamp").alias("day"), kind.alias("kind"))
+        p.select(F.date_from_unix_date(utc_day("timestamp").cast("int")).alias("day"), kind.alias("kind"))
         .groupBy("day", "kind")
         .agg(F.count(F.lit(1)).alias("changes"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import utc_time
 from tidepool.functions.decode import (
     is_json_object,
     iso_timestamp,
@@ -118,7 +119,7 @@ def orders_upsert_inline_errors(spark: SparkSession, base_dir: str) -> DataFrame
 def orders_state_as_of(spark: SparkSession, base_dir: str, as_of="2026-02-15 00:00:00") -> DataFrame:
     """The order state as it stood at a broker time (messages at or before ``as_of``)."""
     d = decode_orders(orders_log(spark, base_dir))
-    d = d.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp"))
+    d = d.where(F.col("timestamp") <= utc_time(as_of))
     return order_state(d)
 
 
@@ -136,7 +137,7 @@ def live_orders_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     customers = customer_state(spark, base_dir).select("id", "tier")
     joined = per_customer.join(customers, per_customer["customer_id"] == customers["id"], "left")
-    return joined.groupBy(F.coalesce(F.col("tier"), F.lit("unknown")).alias("tier"), "status").agg(
+    return joined.groupBy(F.when(F.col("id").isNull(), "unknown").otherwise(F.col("tier")).alias("tier"), "status").agg(
         F.sum("_n").cast("long").alias("live_orders"),
         F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("value_cents"),
     )

@@ -23,8 +23,6 @@ from tidepool.sources.cdc import image_columns
 from tidepool.sources.log import LOG_SCHEMA, read_log
 from tidepool.streaming import jobs
 
-STREAM_OPTIONS = {"maxFilesPerTrigger": "1"}
-
 
 def _run(q) -> None:
     q.awaitTermination()
@@ -34,7 +32,7 @@ def _run(q) -> None:
 
 def orders_upsert_stream_into(spark: SparkSession, source: str, target: str, trigger: dict | None = None):
     """Start the continuous orders upsert from a landing folder of log files into ``target``."""
-    log = read_log(spark, stream_source(spark, source), topic="shop.orders", stream=True, options=STREAM_OPTIONS)
+    log = read_log(spark, stream_source(spark, source), topic="shop.orders", stream=True)
     d = decode_orders(log).where(F.col("order_key").isNotNull() & ~F.col("_bad"))
     d = d.select("order_key", "offset", "partition", TOMBSTONE, "status", "amount_cents",
                  F.col("offset").alias("src_offset"))
@@ -52,7 +50,7 @@ def orders_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_stream_replicate_into(spark: SparkSession, source: str, target: str, trigger: dict | None = None):
     """Start continuous replication of the accounts table from a landing folder of feed files."""
     schema = spark.read.parquet(source).schema
-    feed = spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(stream_source(spark, source))
+    feed = spark.readStream.schema(schema).parquet(stream_source(spark, source))
     ch = feed.where((F.col("source_db") == "pg_main") & (F.col("schema_name") == "public")
                     & (F.col("table_name") == "accounts"))
     key = F.coalesce(F.try_variant_get(F.try_parse_json("after"), "$.id", "bigint"),
@@ -72,19 +70,15 @@ def cdc_stream_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def webhook_stream_ingest_into(spark: SparkSession, source: str, secrets: DataFrame, target: str,
-                               trigger: dict | None = None, horizon: str | None = None):
-    """Start continuous verified ingestion of landed requests into ``target``.
-
-    Request ids are deduplicated exactly by default; ``horizon`` (for example
-    ``"2 days"``) bounds that state with a watermark on ``received_at``.
-    """
-    reqs = wh.read_requests(spark, stream_source(spark, source), stream=True, options=STREAM_OPTIONS)
+                               trigger: dict | None = None):
+    """Start continuous verified ingestion of landed requests into ``target``, each request id once."""
+    reqs = wh.read_requests(spark, stream_source(spark, source), stream=True)
 
     def verify(batch: DataFrame) -> DataFrame:
         v = wh_plans.verify_requests(batch, secrets)
         return v.select("request_id", "received_at", "event_type", F.col("body_text").alias("body_json"), "reason")
 
-    return jobs.dedup_verify_stream(reqs, verify, target, f"{target}/_checkpoint", trigger, horizon=horizon)
+    return jobs.dedup_verify_stream(reqs, verify, target, f"{target}/_checkpoint", trigger)
 
 
 def webhook_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,11 +87,14 @@ def webhook_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(webhook_stream_ingest_into(spark, table_path(base_dir, "http_requests"), wh_plans.secrets(spark, base_dir), target))
     from tidepool.streaming.batches import read_batches
 
-    return read_batches(spark, f"{target}/accepted").select("request_id", "received_at", "event_type", "body_json")
+    accepted = read_batches(spark, f"{target}/accepted")
+    if accepted is None:  # nothing has landed yet
+        return spark.createDataFrame([], "request_id bigint, received_at timestamp, event_type string, body_json string")
+    return accepted.select("request_id", "received_at", "event_type", "body_json")
 
 
 def sensor_hourly_stats_into(spark: SparkSession, source: str, target: str, trigger: dict | None = None):
-    log = spark.readStream.schema(LOG_SCHEMA).options(**STREAM_OPTIONS).parquet(stream_source(spark, source)).where(
+    log = spark.readStream.schema(LOG_SCHEMA).parquet(stream_source(spark, source)).where(
         F.col("topic") == "plant.sensors.csv")
     r = decode_sensor_csv(log).where(F.col("reject_reason").isNull())
     return jobs.windowed_stats_stream(r, ["src_partition", "src_offset"], ["sensor"], "reading_time", "reading",
@@ -124,7 +121,7 @@ def sink_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     work = scratch_dir(spark, "sink_table_upsert")
     landing = f"{work}/changes"
     changes = two_version_changes(spark, base_dir)
-    changes.repartition(1, "_batch").write.partitionBy("_batch").parquet(landing)
-    stream = spark.readStream.schema(spark.read.parquet(landing).schema).options(**STREAM_OPTIONS).parquet(landing)
+    changes.write.partitionBy("_batch").parquet(landing)
+    stream = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
     _run(jobs.sink_table_stream(stream, ["order_key"], ROW[1:], f"{work}/table", f"{work}/_checkpoint", once=True))
-    return jobs.read_keyed_upsert(spark, f"{work}/table", ["order_key"]).select(*ROW)
+    return jobs.read_keyed_upsert(spark, f"{work}/table", ["order_key"], version="_batch").select(*ROW)

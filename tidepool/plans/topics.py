@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import utc_time
 from tidepool.functions.decode import (
     decimal_text,
     is_json_object,
@@ -16,7 +17,6 @@ from tidepool.functions.decode import (
     utf8_text,
 )
 from tidepool.operators.envelopes import TOMBSTONE, envelope_debezium
-from tidepool.operators.joins import small_side
 from tidepool.operators.payloads import decode_csv
 from tidepool.session import table_path, written_copy
 from tidepool.sources import log as logsrc
@@ -65,7 +65,7 @@ def customers_from_envelopes(decoded: DataFrame, before=None) -> DataFrame:
     """
     d = decoded.where(~F.col("_bad"))
     if before is not None:
-        d = d.where(F.col("timestamp") < F.lit(before).cast("timestamp"))
+        d = d.where(F.col("timestamp") < utc_time(before))
     state = envelope_debezium(d.select("key_id", "offset", "partition", TOMBSTONE, "_after"), ["key_id"], CUSTOMER_FIELDS)
     return state.select(*CUSTOMER_FIELDS)
 
@@ -202,7 +202,7 @@ def start_at_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     computed from the log itself; the start table has one row per partition.
     """
     log = message_log(spark, base_dir, "shop.orders")
-    starts = small_side(written_copy(lower_median_offsets(log, [0, 1, 2]), "start-offsets"))
+    starts = written_copy(lower_median_offsets(log, [0, 1, 2]), "start-offsets")
     d = log.join(starts, ["partition"], "left").where(
         F.col("_start_offset").isNull() | (F.col("offset") >= F.col("_start_offset"))
     )

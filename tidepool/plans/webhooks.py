@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import utc_hour
 from tidepool.functions.crypto import hmac, hmac_pads
 from tidepool.functions.decode import is_json_object, json_field, json_variant, utf8_text
 from tidepool.operators import sinks
-from tidepool.operators.joins import small_side
 from tidepool.session import table_path
 from tidepool.sources import webhooks as wh
 
@@ -58,7 +58,7 @@ def verify_requests(reqs: DataFrame, secret_rows: DataFrame) -> DataFrame:
     cred = F.when(event == "contact", wh.header("authorization")).when(secret_name.isNotNull(), wh.header("x-signature"))
     r = reqs.select("request_id", "received_at", "body", event.alias("event_type"),
                     secret_name.alias("_secret_name"), cred.alias("_cred"))
-    r = r.join(small_side(secret_material(secret_rows)), "_secret_name", "left")
+    r = r.join(secret_material(secret_rows), "_secret_name", "left")
     sig_ok = (
         F.when(F.col("event_type") == "payment",
                F.try_to_binary(F.col("_cred"), F.lit("base64")) == hmac(F.col("body"), F.col("_pads256"), "sha256"))
@@ -160,7 +160,7 @@ def webhook_events_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted requests per sender and UTC hour, with the summed payment amount."""
     a = webhook_ingest_json(spark, base_dir)
     amount = F.when(F.col("event_type") == "payment", json_field(json_variant("body_json"), "$.amount", "bigint"))
-    return a.groupBy("event_type", F.date_trunc("hour", "received_at").alias("hour")).agg(
+    return a.groupBy("event_type", utc_hour("received_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum(amount).alias("total_amount")
     )
 

@@ -43,17 +43,14 @@ def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes:
     * Scan splits of ``target_partition_bytes`` (256 MB by default), so a task
       reads one split and decoded rows fit in its share of executor memory.
     * Initial shuffle partitions: the input divided into target-sized pieces,
-      at least three and at most ten waves of tasks over all cores (most
-      shuffles here follow a map-side reduction, and map x reduce shuffle
-      blocks grow with the square of the count).  Adaptive execution then
+      at least three waves of tasks over all cores.  Adaptive execution then
       coalesces small partitions to the advisory size and splits skewed ones
       (a partition five times the median and over 1 GB), so a key holding a
       third of the rows is spread over several join tasks.
-    * Automatic broadcasts stay at 64 MB; explicit ones go through
-      ``operators.joins.small_side``.
+    * Spark broadcasts join sides of up to 64 MB by itself.
     """
     pieces = max(1, input_bytes // target_partition_bytes)
-    partitions = max(3 * total_cores, min(int(pieces), 10 * total_cores))
+    partitions = max(3 * total_cores, int(pieces))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.decode import json_variant
 from tidepool.operators.changes import DIFF, emit, expand_copies
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
-from tidepool.operators.joins import small_side
 
 
 @dataclass(frozen=True)
@@ -156,12 +155,13 @@ def change_rejects(feed: DataFrame, keys: dict[tuple[str, str, str], Sequence[Fi
 def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "lsn", keep: Sequence[str] = ()) -> DataFrame:
     """Each change as signed whole rows: ``r``/``c`` +after, ``d`` -before, ``u`` -before and +after.
 
-    ``keep`` names change columns (such as ``commit_ts``) carried to every row.
+    A change without that image adds or removes nothing.  ``keep`` names change
+    columns (such as ``commit_ts``) carried to every row.
     """
     minus = [*image_columns(F.col("before"), fields), F.lit(-1).cast("long").alias(DIFF)]
     plus = [*image_columns(F.col("after"), fields), F.lit(1).cast("long").alias(DIFF)]
     out = emit(changes, [F.col(position).alias("_lsn"), *keep],
-               [(F.col("op").isin("d", "u"), minus), (F.col("op").isin("r", "c", "u"), plus)])
+               [(F.col("op").isin("d", "u") & F.col("before").isNotNull(), minus), (F.col("op").isin("r", "c", "u") & F.col("after").isNotNull(), plus)])
     return out.select(*[f.name for f in fields], "_lsn", *keep, DIFF)
 
 
@@ -189,7 +189,7 @@ def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple] |
         return feed.withColumn("target", F.col("table_name"))
     rows = [(t[0], t[1], t[2] if len(t) > 2 and t[2] else t[1]) for t in tables]
     mapping = spark.createDataFrame(rows, "schema_name string, table_name string, target string")
-    return feed.join(small_side(mapping, rows=len(rows)), ["schema_name", "table_name"], "inner")
+    return feed.join(mapping, ["schema_name", "table_name"], "inner")
 
 
 def write_routed(routed: DataFrame, path: str) -> None:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.functions.times import utc_time
 from tidepool.functions.decode import utf8_text
-from tidepool.operators.joins import small_side
 from tidepool.session import written_copy
 
 LOG_SCHEMA = T.StructType(
@@ -99,7 +99,7 @@ def start_offsets_from_timestamp(log: DataFrame, ts) -> DataFrame:
     One small row per (topic, partition); partitions with no such message are absent.
     """
     return (
-        log.where(F.col("timestamp") >= F.lit(ts).cast("timestamp"))
+        log.where(F.col("timestamp") >= utc_time(ts))
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start_offset"))
     )
@@ -114,7 +114,7 @@ def start_at_timestamp(log: DataFrame, ts) -> DataFrame:
     folder, and broadcast when its checked size allows (its size is bounded by
     the partition count, not by the data).
     """
-    starts = small_side(written_copy(start_offsets_from_timestamp(log, ts), "start-offsets"))
+    starts = written_copy(start_offsets_from_timestamp(log, ts), "start-offsets")
     return (
         log.join(starts, ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("_start_offset"))

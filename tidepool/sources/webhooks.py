@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tidepool.functions.crypto import hmac, hmac_pads
 from tidepool.functions.decode import is_json_object, utf8_text
-from tidepool.operators.joins import small_side
 
 REQUESTS_SCHEMA = T.StructType(
     [
@@ -110,7 +109,7 @@ def with_secret_pads(requests: DataFrame, secrets: DataFrame, secret_name: Colum
     and joined by name.
     """
     pads = secrets.select(F.col("secret_name").alias(f"{alias}_name"), hmac_pads(F.col("secret_value"), digest).alias(alias))
-    return requests.withColumn(f"{alias}_name", secret_name).join(small_side(pads), f"{alias}_name", "left").drop(f"{alias}_name")
+    return requests.withColumn(f"{alias}_name", secret_name).join(pads, f"{alias}_name", "left").drop(f"{alias}_name")
 
 
 def verify_signature(body: Column, signature: Column, pads: Column, digest: str, encoding: str) -> Column:

@@ -104,12 +104,14 @@ def upsert_changes_stream(
     return _start(decoded, "append", checkpoint, handle, trigger)
 
 
-def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int | None = None) -> DataFrame | None:
+def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int | None = None,
+                version: str | None = None) -> DataFrame | None:
     """Latest written row per key: the newest snapshot plus the committed batches after it.
 
     Rows are kept as written (tombstone rows included); ``upto`` stops at a
-    batch id.  One scan of the snapshot and the later batches, one grouped
-    ``max_by`` on the batch id.
+    batch id.  Where the rows carry a ``version``, the highest one of a key
+    wins, in whatever order the batches came.  One scan of the snapshot and the
+    later batches, one grouped ``max_by``.
     """
     snap = latest_snapshot(spark, target)
     if snap is not None and upto is not None and snap[0] > upto:
@@ -122,7 +124,7 @@ def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int
     if later is not None:
         rows = later if rows is None else rows.unionByName(later)
     cols = [c for c in rows.columns if c not in (*key, "batch_id")]
-    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_w")).select(*key, "_w.*")
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*([version] if version else []), "batch_id")).alias("_w")).select(*key, "_w.*")
 
 
 def compact(spark: SparkSession, target: str, key: Sequence[str], tombstone: str | None = TOMBSTONE) -> int | None:
@@ -147,9 +149,10 @@ def compact(spark: SparkSession, target: str, key: Sequence[str], tombstone: str
     return upto
 
 
-def read_keyed_upsert(spark: SparkSession, target: str, key: Sequence[str], tombstone: str = TOMBSTONE) -> DataFrame:
+def read_keyed_upsert(spark: SparkSession, target: str, key: Sequence[str], tombstone: str = TOMBSTONE,
+                      version: str | None = None) -> DataFrame:
     """The current state written by ``keyed_upsert_stream``: latest row per key, tombstones removed."""
-    latest = latest_rows(spark, target, key)
+    latest = latest_rows(spark, target, key, version=version)
     if latest is None:
         raise FileNotFoundError(f"no committed batches under {target}")
     return latest.where(~F.col(tombstone)).drop(tombstone)
@@ -161,17 +164,12 @@ def dedup_verify_stream(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
-    horizon: str | None = None,
-    event_time: str = "received_at",
 ) -> StreamingQuery:
     """Verified ingestion: each request id once (streaming deduplication), accepted rows and
     rejects written per batch to ``target/accepted`` and ``target/rejects``.
 
-    Without ``horizon`` every request id seen stays in the state store, so a
-    retry is dropped however late it comes (exact, state grows with ids).
-    With ``horizon`` (for example ``"2 days"``) ids are kept only until the
-    watermark on ``event_time`` passes them by that delay: state stays
-    bounded, and a retry later than the horizon is ingested again.
+    Every request id seen stays in the state store, so a retry is dropped
+    however late it comes.
     """
     def handle(df: DataFrame, batch_id: int) -> None:
         v = verify(df).persist()
@@ -179,11 +177,7 @@ def dedup_verify_stream(
         write_batch_once(v.where(F.col("reason").isNotNull()), f"{target}/rejects", batch_id)
         v.unpersist()
 
-    if horizon is None:
-        unique = requests.dropDuplicates(["request_id"])
-    else:
-        unique = requests.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(["request_id"])
-    return _start(unique, "append", checkpoint, handle, trigger)
+    return _start(requests.dropDuplicates(["request_id"]), "append", checkpoint, handle, trigger)
 
 
 def windowed_stats_stream(
@@ -196,22 +190,14 @@ def windowed_stats_stream(
     checkpoint: str,
     window: str = "hour",
     trigger: dict | None = None,
-    horizon: str | None = None,
 ) -> StreamingQuery:
     """Count, average, minimum and maximum of ``value`` per group and event-time window.
 
     Records are deduplicated on ``identity`` first; each batch writes the new
-    values of the groups it changed.  Without ``horizon`` no record is dropped
-    as late, and every window and identity stays in state.  With ``horizon``
-    (for example ``"6 hours"``) a watermark on ``time_col`` trails the latest
-    reading by that delay: windows and identities behind it leave the state,
-    and readings that arrive later than the horizon are ignored.
+    values of the groups it changed.  No record is dropped as late; every
+    window and identity stays in state.
     """
-    if horizon is None:
-        d = readings.dropDuplicates(list(identity))
-    else:
-        d = readings.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(list(identity))
-    agg = d.groupBy(*group, F.date_trunc(window, time_col).alias(window)).agg(
+    agg = readings.dropDuplicates(list(identity)).groupBy(*group, F.date_trunc(window, time_col).alias(window)).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(value).alias(f"avg_{value}"),
         F.min(value).alias(f"min_{value}"),
@@ -229,11 +215,11 @@ def read_latest_groups(spark: SparkSession, target: str, group: Sequence[str]) -
 
 
 def upserts_from_changes(changes: DataFrame, key: Sequence[str], value: Sequence[str]) -> DataFrame:
-    """Per key, its row after the last batch of ``changes`` in this frame (null row when deleted)."""
+    """Per key, its row after the last batch of ``changes`` in this frame (null row when deleted), and that batch."""
     row = F.struct(*[F.col(c) for c in value])
     per_batch = changes.groupBy(*key, BATCH).agg(F.max(F.when(F.col(DIFF) > 0, row)).alias("_after"))
-    latest = per_batch.groupBy(*key).agg(F.max_by("_after", BATCH).alias("_after"))
-    return latest.select(*key, *[F.col("_after")[c].alias(c) for c in value], F.col("_after").isNull().alias(TOMBSTONE))
+    latest = per_batch.groupBy(*key).agg(F.max_by(F.struct("_after"), BATCH)["_after"].alias("_after"), F.max(BATCH).alias(BATCH))
+    return latest.select(*key, BATCH, *[F.col("_after")[c].alias(c) for c in value], F.col("_after").isNull().alias(TOMBSTONE))
 
 
 def sink_table_stream(
@@ -249,7 +235,8 @@ def sink_table_stream(
 
     The table is created on the first commit.  Each commit holds the upserted
     rows of the keys it touched (deletes as tombstones); readers take the
-    latest commit per key (``read_keyed_upsert``).  Replaying a committed batch
+    row of the highest ``_batch`` per key (``read_keyed_upsert`` with that
+    version), so change batches may arrive in any order.  Replaying a committed batch
     writes nothing.
     """
     def handle(df: DataFrame, batch_id: int) -> None:
