@@ -70,6 +70,9 @@ def test_token_files_round_trip(spark, docs, none):
         at += r.n_tokens
         if r.doc_id is not None:
             assert ids == encode(TEXTS[r.doc_id]) + (50256).to_bytes(4, "little")
+    first = min(f for f in os.listdir(folder.removeprefix("file:")) if f.startswith("part-"))
+    file = token_files.TokenFile(f"{folder}/{first}")
+    assert [file.tokens(end - 1, end).tolist() for end in file.ends] == [[50256]] * file.n
     token_files.write_token_files(none, folder + "2", path, 1)
     assert token_files.read_token_files(spark, folder + "2").count() == 0
 
