@@ -119,9 +119,10 @@ def test_repeats_equal_brute_force(docs, none):
     assert repeated_text.remove_repeats(none).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(docs, none):
+def near_groups(texts: list) -> tuple[dict, dict]:
+    """The set of each text's runs of three words, and the smallest place linked with it, by comparing all pairs."""
     sets = {}
-    for k, text in enumerate(TEXTS):
+    for k, text in enumerate(texts):
         words = WORD.findall((text or "").lower())
         sets[k] = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
     group = {k: k for k in sets}
@@ -130,12 +131,33 @@ def test_near_duplicates_equal_brute_force(docs, none):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_equal_brute_force(docs, none):
+    sets, group = near_groups(TEXTS)
     got = near_duplicates.group_near_duplicates(docs, 3, 85).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got if r.doc_id is not None} == {(k, len(sets[k]), group[k], group[k] == k) for k in sets}
     assert {(r.component_id, r.kept) for r in got if r.doc_id is None} == {(8, False), (None, True)}
     assert near_duplicates.group_near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("edits", [(0, 8), (3, 8)])
+def test_edited_copies_of_one_text_equal_brute_force(spark, edits):
+    """Many copies, most of them linked with few or none of the others; with the text they come from, and without."""
+    rng, texts = random.Random(7), []
+    for _ in range(400):
+        words = prose(6, 150).split()
+        for _ in range(rng.randint(*edits)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = [rng.choice(["some", "other", "word"])]
+        texts.append(" ".join(words))
+    _, group = near_groups(texts)
+    assert 20 < len(set(group.values())) < 380
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_chains_are_one_component(spark):
     links = spark.createDataFrame([((k * 7919) % 1000, ((k + 1) * 7919) % 1000) for k in range(300)], "a long, b long")
     assert near_duplicates.components(links).select("component").distinct().count() == 1

@@ -8,11 +8,15 @@ table with a chance of 0.9999.  Whoever meets is compared on full sets:
 1. Documents with equal sets are one node.
 2. Every node is compared with the first node that it meets.
 3. Linked nodes form components.  Where a table entry still holds nodes of
-   several components, these are compared with each other, in blocks of the
-   entry, until no pair across components is left unseen.
-
-Nothing is compared within a component, so a large group of copies costs one
-comparison for each, and no partner is ever dropped.
+   several components, each is compared with the node of the entry whose
+   shingles are the most common, which in a group of edited copies is the text
+   they come from.
+4. What is left across components is compared if a link is possible at all: two
+   sets that are alike enough share one of their rarest shingles, early enough
+   in either set.
+
+Nothing is compared within a component, so a large group of copies costs two
+comparisons for each, and no partner is ever dropped.
 """
 
 from __future__ import annotations
@@ -31,7 +35,6 @@ from tidepool.llm.texts import SLICE, ddl, record_batch
 from tidepool.session import written_copy
 
 HASHES, MINIMA = 8, 2  # of a collection, of a hash
-BLOCK = 512  # nodes of a table entry that are compared with the rest of it at a time
 #: Byte to byte: A-Z to a-z, ASCII white space to a space.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 PIECE = 1 << 16  # bytes hashed at a time, or one longer word
@@ -142,6 +145,42 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
 
 
+def rarest_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The shingles of each node, rarest first, as far as one of them must be in any set that is alike enough.
+
+    ``place`` counts from 0 over all shingles of the node, ``spread`` is the
+    number of nodes with the shingle, and ``common`` its mean over the node.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for node, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = shingle_set(unpack(packed).decode(), width).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), x)) for x in (node, len(own))] + [pa.array(own)], names=["node", "n", "shingle"])
+
+    rows = texts.select("node", "packed").mapInArrow(run, "node long, n long, shingle long")
+    rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("spread")), "shingle")
+    own = Window.partitionBy("node")
+    rows = rows.withColumns({"place": F.row_number().over(own.orderBy("spread", "shingle")) - 1, "common": F.avg("spread").over(own)})
+    return rows.where((F.col("n") - F.col("place")) * 100 >= F.col("n") * percent)
+
+
+def possible_links(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different components whose sets can be alike enough, given their first shingle in common.
+
+    What comes before it in either set is not in the other.  The smaller set
+    must hold more than half of what both have together, so fewer of its
+    shingles need to be looked up.
+    """
+    rare = rare.where("spread > 1").select("shingle", "component", F.struct("n", "node").alias("own"), (F.col("n") - F.col("place")).alias("rest"))
+    small = rare.where(F.col("rest") * (100 + percent) >= F.col("own.n") * 2 * percent)
+    large = rare.withColumnsRenamed({"component": "other", "own": "larger", "rest": "most"})
+    enough = F.least("rest", "most") * (100 + percent) >= (F.col("own.n") + F.col("larger.n")) * percent
+    pairs = small.join(large, "shingle").where((F.col("own") < F.col("larger")) & (F.col("component") != F.col("other")) & enough)
+    return pairs.select(F.col("own.node").alias("a"), F.col("larger.node").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with one node that stands for its ``component``.
 
@@ -177,10 +216,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     rows = written_copy(signed(docs, width).withColumn("row", F.xxhash64(F.monotonically_increasing_id())), "signed")
     sets = rows.where("set is not null")
     nodes = written_copy(sets.groupBy("set").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "set_nodes")
-    own = sets.select(F.col("row").alias("node"), "n_shingles", "hashes").join(nodes.select("node"), "node", "left_semi")
+    own = sets.select(F.col("row").alias("node"), "hashes").join(nodes.select("node"), "node", "left_semi")
     half = F.slice("hashes", 1, HASHES), F.slice("hashes", HASHES + 1, HASHES)
     keys = F.flatten(F.transform(half[0], lambda x, i: F.transform(half[1], lambda y, j: F.xxhash64(i, j, x, y))))
-    entries = own.select("node", "n_shingles", F.explode(keys).alias("key"))
+    entries = own.select("node", F.explode(keys).alias("key"))
     met = entries.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     entries = written_copy(entries.join(met.select("key", "hub"), "key"), "shared_entries")
     texts = sets.select(F.col("row").alias("node"), "packed").join(entries.select("node").distinct(), "node", "left_semi")
@@ -188,23 +227,22 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     pairs = entries.groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")).where("a != b")
     links = written_copy(similar(pairs, texts, width, percent), "links")
-    labels, block = components(links), 0
-    while True:
-        held = entries.select("key", "node", "n_shingles").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = held.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        place = F.row_number().over(Window.partitionBy("key").orderBy("node")) - 1
-        held = written_copy(held.join(mixed.select("key"), "key").withColumn("place", place), "mixed_entries")
-        hubs = held.where(F.floor(F.col("place") / BLOCK) == block)
-        if hubs.isEmpty():
-            break
-        hubs = hubs.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"), F.col("place").alias("at"))
-        sizes = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * percent
-        pairs = held.join(hubs, "key").where((F.col("place") > F.col("at")) & (F.col("component") != F.col("other")) & sizes)
-        found = written_copy(similar(pairs.select(F.col("node").alias("a"), "b").distinct(), texts, width, percent), "links")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
-        block += 1
+    labels = components(links)
+    component = F.coalesce("component", "node").alias("component")
+    held = entries.join(labels, "node", "left").select("key", "node", component)
+    mixed = held.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    held = written_copy(held.join(mixed.select("key"), "key").select("key", "node"), "mixed_entries")
+    if not held.isEmpty():
+        open_texts = texts.join(held.select("node").distinct(), "node", "left_semi")
+        rare = written_copy(rarest_shingles(open_texts, width, percent), "rarest_shingles")
+        middle = held.join(rare.where("place = 0").select("node", "common"), "node")
+        middle = middle.groupBy("key").agg(F.max(F.struct("common", "node")).alias("middle"))
+        pairs = held.join(middle, "key").groupBy(F.col("node").alias("a")).agg(F.max("middle").alias("middle"))
+        found = similar(pairs.select("a", F.col("middle.node").alias("b")).where("a != b"), texts, width, percent)
+        links = links.union(written_copy(found, "links"))
+        rare = rare.join(components(links), "node", "left").withColumn("component", component)
+        links = links.union(written_copy(similar(possible_links(rare, percent), texts, width, percent), "links"))
+        labels = components(links)
 
     whole = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = whole.groupBy("component").agg(F.min("first_id").alias("component_id"))
