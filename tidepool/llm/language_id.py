@@ -24,7 +24,7 @@ from tidepool.session import written_copy
 ORDER, BITS = 3, 21  # 21 bits hold any code point
 DISCOUNT = 0.75
 MOST_GRAMS = 1_000_000  # (language, trigram) entries in a model; beyond that the rarest are left out
-CALIBRATION_TEXTS = 500
+CALIBRATION_GRAMS = 20  # shorter texts say little about what is usual in a language
 UNKNOWN = "und"
 
 
@@ -146,15 +146,30 @@ def learn_languages(docs: DataFrame) -> LanguageModels | None:
     matrix = np.zeros((len(keys), len(langs)))
     matrix[row, column] = table.column("n").to_numpy()
     models = LanguageModels(langs, keys, matrix)
-    sample = docs.where("lang is not null").select("lang", F.left(F.col("text").cast("string"), F.lit(5000))).limit(CALIBRATION_TEXTS).collect()
-    known = [(lang, grams) for lang, text in sample if lang in langs and len(grams := trigrams(text)) > 20]
-    if known:
-        column = np.searchsorted(langs, [lang for lang, _ in known])
-        own = models.entropies([grams for _, grams in known])[np.arange(len(known)), column]
-        models.limits = np.array([1.2 * own[column == k].max() if (column == k).any() else np.inf for k in range(len(langs))])
+    models.limits = rejection_limits(docs, models)
     return models
 
 
+def rejection_limits(docs: DataFrame, models: LanguageModels) -> np.ndarray:
+    """By language the cross-entropy beyond which a text is unlike it: a fifth above that of nearly all its labelled texts."""
+    columns = {"lang": "string", "entropy": "double"}
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                rows = zip(*(c.to_pylist() for c in batch.slice(at, SLICE).columns), strict=True)
+                known = [(lang, grams) for lang, text in rows if lang in models.langs and len(grams := trigrams(text)) >= CALIBRATION_GRAMS]
+                if known:
+                    own = np.searchsorted(models.langs, [lang for lang, _ in known])
+                    yield record_batch(columns, [[lang for lang, _ in known], models.entropies([grams for _, grams in known])[np.arange(len(known)), own]])
+
+    own = docs.where("lang is not null").select("lang", F.col("text").cast("string")).mapInArrow(run, ddl(columns))
+    found = dict(own.groupBy("lang").agg(F.percentile_approx("entropy", 0.99)).collect())
+    return np.array([1.2 * found.get(lang, np.inf) for lang in models.langs])
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """Per document ``lang_pred``, ``score`` from 0 to 1, and ``rejected``: unlike any learned language.
 
