@@ -68,3 +68,18 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colu
         .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order_cols)).alias("_w"))
         .select(*key, *[F.col("_w")[c].alias(c) for c in payload])
     )
+
+
+def running_max(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Replace ``value`` by its maximum over the rows of the same key up to and including each row.
+
+    Nulls are skipped.  Buckets of ``span`` in the first order column keep a
+    frequent key spread over tasks, as in ``previous_in_key``.
+    """
+    key, order = list(key), list(order)
+    d = df.withColumn("_bkt", _bucket(order, span))
+    earlier = Window.partitionBy(*key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = d.groupBy(*key, "_bkt").agg(F.max(value).alias("_top")).select(*key, "_bkt", F.max("_top").over(earlier).alias("_before"))
+    within = Window.partitionBy(*key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = d.withColumn(value, F.max(value).over(within)).join(before, [*key, "_bkt"], "left")
+    return out.withColumn(value, F.greatest(value, "_before")).drop("_bkt", "_before")

@@ -16,7 +16,7 @@ from tidepool.operators.changes import BATCH, DIFF, consolidate
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.sinks import sink_debezium
 from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
-from tidepool.session import scratch_dir, table_path
+from tidepool.session import scratch_dir, table_path, written_copy
 from tidepool.sources import cdc
 from tidepool.sources.cdc import Field
 
@@ -231,3 +231,40 @@ def publish_log_folder(spark: SparkSession, base_dir: str, compression: str = "z
     path = scratch_dir(spark, "publish_log_folder") + "/accounts.out"
     write_log(msgs, path, "accounts.out", value="value", key=None, compression=compression)
     return spark.read.parquet(path).select("key", "value", "topic")
+
+
+#: Output column, upstream table, key and fields of each replicated table; excluded columns are not listed, and text columns are strings.
+SOURCE_TABLES = [
+    ("account", ("pg_main", "public", "accounts"), ACCOUNT_KEY,
+     [Field("full_name"), Field("age", type="int"), Field("salary"), Field("is_active", type="boolean"), Field("created_at"), Field("updated_at", type="timestamp")]),
+    ("order_status", ("shop", "shop", "order_status"), ORDER_STATUS_KEY, ORDER_STATUS_FIELDS),
+    ("device", ("mssql_ops", "dbo", "devices"), DEVICE_KEY, [Field("name"), Field("tiny_int", type="smallint"), Field("firmware_built")]),
+    ("ledger_entry", ("pg_main", "public", "ledger_entries"), [], LEDGER_FIELDS),
+]
+
+
+def replicate_source(changes: DataFrame) -> dict[str, DataFrame]:
+    """The live rows of every table in ``SOURCE_TABLES``, each as a table of its own; a null after image deletes its key."""
+    out = {}
+    for column, table, key, fields in SOURCE_TABLES:
+        own = cdc.table_changes(changes, *table)
+        if key:
+            own = own.withColumn("op", F.when(F.col("after").isNull(), "d").otherwise(F.col("op")))
+            out[column] = cdc.cdc_replicate(own, key, fields).where(F.col(key[0].name).isNotNull()).select(key[0].name, *[f.name for f in fields])
+        else:
+            out[column] = cdc.cdc_replicate_keyless(own.dropDuplicates(["lsn"]), fields)
+    return out
+
+
+def cdc_replicate_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replicate all tables of the feed at once, each with its own excluded and text columns.
+
+    Every table is written to a folder of its own; the result lists all their
+    rows, with the upstream table's name and its columns as one struct.
+    """
+    tables = {name: written_copy(rows, f"replica_{name}") for name, rows in replicate_source(feed(spark, base_dir)).items()}
+    rows = [tables[name].select(F.lit(table[2]).alias("target"), F.struct("*").alias(name)) for name, table, *_ in SOURCE_TABLES]
+    union = rows[0]
+    for other in rows[1:]:
+        union = union.unionByName(other, allowMissingColumns=True)
+    return union

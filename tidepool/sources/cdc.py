@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.decode import json_variant
 from tidepool.operators.changes import DIFF, emit, expand_copies
 from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
+from tidepool.operators.ordering import DEFAULT_SPAN
 
 
 @dataclass(frozen=True)
@@ -168,11 +169,19 @@ def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "ls
 def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
     """Keyless replica as a multiset: identical rows repeat as often as they remain.
 
-    Signed whole-row counts are summed per row (a partially aggregated group-by),
+    Changes apply in the order of their positions, and removing a copy that is
+    not there does nothing.  So the copies left are the sum of a row's signs,
+    less the lowest that the sum ever was below zero.  Signs are summed per row
+    and range of positions first, which keeps a frequent row spread over tasks;
     then each remaining copy is emitted.  Changes must be distinct by position.
     """
     names = [f.name for f in fields]
-    counts = signed_rows(changes, fields, position).groupBy(*names).agg(F.sum(DIFF).alias("_n")).where(F.col("_n") > 0)
+    signed = signed_rows(changes, fields, position).withColumn("_range", F.floor(F.col("_lsn") / F.lit(DEFAULT_SPAN)))
+    within = Window.partitionBy(*names, "_range").orderBy("_lsn", DIFF).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = signed.withColumn("_sum", F.sum(DIFF).over(within)).groupBy(*names, "_range").agg(F.sum(DIFF).alias("_total"), F.min("_sum").alias("_low"))
+    earlier = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lows = ranges.withColumn("_low", F.col("_low") + F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    counts = lows.groupBy(*names).agg((F.sum("_total") - F.least(F.min("_low"), F.lit(0))).alias("_n")).where(F.col("_n") > 0)
     return expand_copies(counts, "_n", spread=True).select(*names)
 
 
