@@ -217,7 +217,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH, wi
     """
     anchors = written_copy(anchored(docs, length, reach), "anchors")
     heads = anchors.groupBy("head").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).where("times > 1")
-    shared = written_copy(anchors.join(heads.drop("times"), "head"), "shared_anchors")  # written at once, so that a frequent head can be split
+    heads = written_copy(heads.drop("times"), "shared_heads")  # a join of two plain scans lets Spark split a frequent head
+    shared = written_copy(anchors.join(heads, "head"), "shared_anchors")
     wholes = shared.where("mixed").groupBy("head", "whole").agg(F.count("*").alias("times"), F.min("text_key").alias("sample"))
     mixed = shared.where("mixed").join(wholes, ["head", "whole"])
     end = F.col("first") + F.col("n") - 1 + length
