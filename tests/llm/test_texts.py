@@ -157,6 +157,16 @@ def test_edited_copies_of_one_text_equal_brute_force(spark, edits):
     got = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
     assert {r.doc_id: r.component_id for r in got.collect()} == group
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (prose(k, 80) for k in range(20, 24))
+    rows = [(None, a), (None, a), (None, a + " end"), (1, b), (1, b), (2, c), (3, c + " end"), (3, d), (None, d), (4, None), (None, "")]
+    docs = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id long, text string, row int").repartition(3)
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in kept.collect()))
+    assert got == sorted([(0, a), (1, b), (2, c), (3, d), (4, ""), (0, "")])
+
+
 
 def test_chains_are_one_component(spark):
     links = spark.createDataFrame([((k * 7919) % 1000, ((k + 1) * 7919) % 1000) for k in range(300)], "a long, b long")

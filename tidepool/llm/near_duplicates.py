@@ -28,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.texts import SLICE, ddl, record_batch
@@ -104,21 +104,26 @@ def overlap(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
+def row_key() -> Column:
+    """A number for each row, in random order; it must be written before it is used twice."""
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def signed(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: size and digest of its set, the hash collections, and the text, compressed."""
-    columns = {"doc_id": "long", "n_shingles": "long", "set": "binary", "hashes": "array<long>", "packed": "binary"}
+    """Per ``row`` of documents: size and digest of its set, the hash collections, and the text, compressed."""
+    columns = {"row": "long", "doc_id": "long", "n_shingles": "long", "set": "binary", "hashes": "array<long>", "packed": "binary"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part, rows = batch.slice(at, SLICE), []
-                for text in part.column(1).to_pylist():
+                for text in part.column(2).to_pylist():
                     own = shingle_set(text, width)
                     rows.append((len(own), hashlib.md5(own.tobytes()).digest(), collections(own), pack(text.encode())) if len(own) else (0, None, None, None))
-                yield record_batch(columns, [part.column(0), *zip(*rows, strict=True)])
+                yield record_batch(columns, [part.column(0), part.column(1), *zip(*rows, strict=True)])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ddl(columns))
+    return docs.select("row", F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ddl(columns))
 
 
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -204,16 +209,8 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: the size of its shingle set, its component and whether it is the one to keep.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    between sets with at least ``percent`` of their union in common.  Documents
-    without words are linked with nothing.  Rows that share a ``doc_id`` count
-    as the same document if they share a text; rows without an id can be
-    grouped, and are kept only where their component has no id at all.
-    """
-    rows = written_copy(signed(docs, width).withColumn("row", F.xxhash64(F.monotonically_increasing_id())), "signed")
+def set_components(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each distinct ``set`` of the signed ``rows`` with its ``component``, and the smallest ``doc_id`` that has it as ``first_id``."""
     sets = rows.where("set is not null")
     nodes = written_copy(sets.groupBy("set").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "set_nodes")
     own = sets.select(F.col("row").alias("node"), "hashes").join(nodes.select("node"), "node", "left_semi")
@@ -244,7 +241,20 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         links = links.union(written_copy(similar(possible_links(rare, percent), texts, width, percent), "links"))
         labels = components(links)
 
-    whole = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(labels, "node", "left").withColumn("component", component)
+
+
+def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: the size of its shingle set, its component and whether it is the one to keep.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over links
+    between sets with at least ``percent`` of their union in common.  Documents
+    without words are linked with nothing.  Rows that share a ``doc_id`` count
+    as the same document if they share a text; rows without an id can be
+    grouped, and are kept only where their component has no id at all.
+    """
+    rows = written_copy(signed(docs.select(row_key().alias("row"), "doc_id", "text"), width), "signed")
+    whole = set_components(rows, width, percent)
     firsts = whole.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = whole.join(firsts, "component").select("set", "component_id")
     result = rows.select("doc_id", "n_shingles", "set").join(named, "set", "left")
@@ -253,6 +263,16 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns as they are."""
-    gone = group_near_duplicates(docs, width, percent).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, all columns as they are.
+
+    The row with the smallest ``doc_id`` stays, or any if none has an id.  Rows
+    are told apart by keys of their own, so ids may be missing or shared.  Rows
+    without words are linked with nothing and stay.
+    """
+    keyed = written_copy(docs.select(row_key().alias("row"), F.struct("*").alias("document")), "keyed_documents")
+    rows = written_copy(signed(keyed.select("row", "document.doc_id", "document.text"), width), "signed")
+    choice = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    firsts = rows.where("set is not null").groupBy("set").agg(choice)
+    firsts = firsts.join(set_components(rows, width, percent), "set").groupBy("component").agg(F.min("first").alias("first"))
+    stay = firsts.select("first.row").union(rows.where("set is null").select("row"))
+    return keyed.join(stay, "row", "left_semi").select("document.*")
