@@ -183,6 +183,13 @@ def test_quality_counts_and_verdicts(docs, none):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} - {None} == {k for k, r in got.items() if r.kept and k is not None}
     assert quality_rules.judge_quality(none).count() == 0
 
+def test_capitals_are_compared_with_letters_of_all_scripts():
+    shouts = lambda text: quality_rules.RULES["shouting"](quality_rules.TextFacts(text))
+    russian = "Подключите накопитель к разъёму USB и подождите"
+    assert not any(map(shouts, [russian, "وصل الجهاز بمنفذ USB ثم انتظر", "请把设备接到 USB 接口然后等待", "Plug it in", "", None]))
+    assert all(map(shouts, [russian.upper(), "PLUG it IN", "ΣΥΝΔΕΣΤΕ το USB"]))
+
+
 
 def test_benchmark_items_are_found(spark, docs, none):
     words = PASSAGE.split()

@@ -20,6 +20,7 @@ from tidepool.llm.texts import keep_texts, scan_texts
 
 SAMPLE = 1000  # texts on which costs and rejections are estimated
 SPACES, SYMBOLS, CAPITALS, SMALL = b" \t\n\r\x0b\x0c", b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
+ASCII = bytes(range(128))
 WINDOW = 5
 
 
@@ -71,6 +72,10 @@ class TextFacts:
                 end = at + WINDOW
         return total
 
+    @cached_property
+    def beyond_ascii(self) -> str:
+        return self.raw.translate(None, ASCII).decode()
+
     @cached_property
     def capitals(self) -> int:
         return self._among(CAPITALS)
@@ -79,6 +84,16 @@ class TextFacts:
     def small(self) -> int:
         return self._among(SMALL)
 
+    @cached_property
+    def n_upper(self) -> int:
+        """Upper-case letters of all scripts."""
+        return self.capitals + sum(map(str.isupper, self.beyond_ascii))
+
+    @cached_property
+    def n_letters(self) -> int:
+        """Letters of all scripts, also of those without upper and lower case."""
+        return self.capitals + self.small + sum(map(str.isalpha, self.beyond_ascii))
+
 
 #: Rule name to what it rejects.  Whole-number comparisons keep the limits exact.
 RULES: dict[str, Callable[[TextFacts], bool]] = {
@@ -87,7 +102,7 @@ RULES: dict[str, Callable[[TextFacts], bool]] = {
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "repeated_lines": lambda t: 100 * t.n_dup_lines > 30 * len(t.lines),
     "word_length": lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words,
-    "shouting": lambda t: t.capitals > t.small,
+    "shouting": lambda t: 2 * t.n_upper > t.n_letters,
 }
 BASE_RULES = ("few_words", "repeated_passages")
 
