@@ -52,9 +52,8 @@ def by_id(frame):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     encode = TextEncoder(tokenizer_file(name), cached_words=50)
-    for text in [*TEXTS, "a  b", " a ", "a \n b", "a's\nb.\n\nC", "É́ İ ΑΣ. 'll"]:
+    for text in [*TEXTS, "a  b", " a ", "a \n b", "a's\nb.\n\nC", "É́ İ ΑΣ. 'll", "a <|endoftext|> b", "A<|startoftext|><|endoftext|>", "a <|ENDOFTEXT|> b"]:
         assert encode(text) == array("I", tokenizer.encode(text or "", add_special_tokens=False).ids).tobytes()
 
 
@@ -157,6 +156,7 @@ def test_edited_copies_of_one_text_equal_brute_force(spark, edits):
     got = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
     assert {r.doc_id: r.component_id for r in got.collect()} == group
 
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(k, 80) for k in range(20, 24))
     rows = [(None, a), (None, a), (None, a + " end"), (1, b), (1, b), (2, c), (3, c + " end"), (3, d), (None, d), (4, None), (None, "")]
@@ -167,7 +167,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert got == sorted([(0, a), (1, b), (2, c), (3, d), (4, ""), (0, "")])
 
 
-
 def test_chains_are_one_component(spark):
     links = spark.createDataFrame([((k * 7919) % 1000, ((k + 1) * 7919) % 1000) for k in range(300)], "a long, b long")
     assert near_duplicates.components(links).select("component").distinct().count() == 1
@@ -183,6 +182,7 @@ def test_quality_counts_and_verdicts(docs, none):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} - {None} == {k for k, r in got.items() if r.kept and k is not None}
     assert quality_rules.judge_quality(none).count() == 0
 
+
 def test_capitals_are_compared_with_letters_of_all_scripts():
     shouts = lambda text: quality_rules.RULES["shouting"](quality_rules.TextFacts(text))
     russian = "Подключите накопитель к разъёму USB и подождите"
@@ -190,7 +190,6 @@ def test_capitals_are_compared_with_letters_of_all_scripts():
     assert all(map(shouts, [russian.upper(), "PLUG it IN", "ΣΥΝΔΕΣΤΕ το USB"]))
 
 
-
 def test_benchmark_items_are_found(spark, docs, none):
     words = PASSAGE.split()
     items = spark.createDataFrame([(1, " ".join(words[3:20]).upper()), (1, None), (2, "two"), (3, "..."), (None, "other"), (4, prose(99, 12))], "item_id long, text string")

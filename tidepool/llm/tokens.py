@@ -24,13 +24,17 @@ class TextEncoder:
 
     Tokens of such files never cross the place before a space that follows a
     visible character, so the text is cut there and the ids of each piece are
-    remembered.  Strings of special tokens in a text are ordinary text, and no
-    special tokens are added.  The memory of known words is emptied when full.
+    remembered.  A text that contains an added token of the file, such as an end
+    marker, goes through the tokenizer as a whole, which gives the marker its own
+    id; none are put around a text.  The memory of known words is emptied when full.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.splitter, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        self.whole, added = tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content for t in added if not t.normalized or self.normalizer is None]
+        self.added_normal = [self.normalizer.normalize_str(t.content) for t in added if t.normalized and self.normalizer is not None]
         self.keeps_spaces = self._encode(" ") != b""
         plain = [chr(c) for c in range(256) if re.match(f"[{LETTERS}]", chr(c))]
         self.letters = str.maketrans({c: "".join(part for part, _ in self._parts(c)) for c in plain})
@@ -44,6 +48,12 @@ class TextEncoder:
     def _encode(self, piece: str) -> bytes:
         return array("I", [t.id for part, _ in self._parts(piece) for t in self.model.tokenize(part)]).tobytes()
 
+    def has_added(self, text: str) -> bool:
+        """Whether an added token may be in the text, or in its normal form for tokens that are looked up there."""
+        if any(token in text for token in self.added):
+            return True
+        return bool(self.added_normal) and any(token in self.normalizer.normalize_str(text) for token in self.added_normal)
+
     def word(self, word: str, space: str | None = None) -> bytes:
         """Ids of a word after a space, or at the start of a line for an empty ``space``.
 
@@ -63,6 +73,8 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self.has_added(text):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         words = text.split(" ")
         if not self.keeps_spaces:
             return b"".join(map(self.known.__getitem__, words))
