@@ -102,7 +102,11 @@ def test_plan_places_every_piece_once():
     assert set(placed.values()) == {1} and len(placed) == 3000 and max(held.values()) <= 500
 
 
-def test_repeats_equal_brute_force(docs, none):
+@pytest.mark.parametrize("records", [repeated_text.RECORDS, 5])
+def test_repeats_equal_brute_force(spark, docs, none, records):
+    """Also where a passage has many different surroundings, more than one task may compare."""
+    around = [(None, f"{prose(k, 30)[:-k]}{prose(50 + k % 3, 20)} {PASSAGE} {prose(60 + k % 4, 20)}{prose(k, 40)}") for k in range(30, 60)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(around + around[:1] * 20, "doc_id long, text string"))
     rows = docs.select("doc_id", "text").collect()
     times = collections.Counter(raw[p : p + 200] for r in rows if (raw := (r.text or "").encode()) for p in range(len(raw) - 199))
     want = collections.Counter()
@@ -114,7 +118,7 @@ def test_repeats_equal_brute_force(docs, none):
                 gone[p : p + 200] = b"\1" * 200
         left = bytes(c for c, g in zip(raw, gone, strict=True) if not g)
         want[r.doc_id, len(raw), sum(gone), len(bytes(gone).replace(b"\0", b" ").split()), hashlib.sha256(left).hexdigest()] += 1
-    assert collections.Counter(map(tuple, repeated_text.remove_repeats(docs).collect())) == want
+    assert collections.Counter(map(tuple, repeated_text.remove_repeats(docs, records=records).collect())) == want
     assert repeated_text.remove_repeats(none).count() == 0
 
 

@@ -13,6 +13,9 @@ strings have the same anchor, wherever they are.
    no comparison crosses a boundary.  A bucket sorts the suffixes by multikey
    quicksort, and what stands before the anchors likewise; the common prefixes
    of neighbours then say exactly which strings are equal.
+3. Leading bytes too frequent for one comparison, as around a passage that much
+   of the corpus has, are left out of 2.  Their strings are counted by hash, each
+   for itself, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from tidepool.session import written_copy
 LENGTH = 200
 REACH = 150  # an anchor lies among the first bytes of its string
 BLOCK = 1 << 18  # bytes whose hashes a task holds at a time
-RECORDS = 50_000  # suffixes sorted at a time, if leading bytes allow
+RECORDS = 50_000  # suffixes after which a comparison ends with its leading bytes; more frequent ones are not sorted
 ANCHORS = {"doc_id": "long", "text_key": "long", "first": "long", "n": "int", "at": "int", "head": "long", "whole": "long"}
 
 
@@ -161,8 +164,36 @@ def _joined(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
     return a.join(b, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key")), how).drop("_doc_id", "_text_key")
 
 
+def repeated_strings(texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """Spans of repeated strings among the ``pending`` runs of ``texts`` with frequent leading bytes."""
+    common = length - reach + 1
+    rows = {"doc_id": "long", "text_key": "long", "start": "long", "alone": "boolean", "head": "long", "string": "long"}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, digest = zstandard.ZstdDecompressor().decompress, xxhash.xxh3_64_intdigest
+        out: list[tuple] = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE):
+                for doc_id, key, packed, pending in zip(*(c.to_pylist() for c in batch.slice(at, SLICE).columns), strict=True):
+                    raw = unpack(packed) if any(pending[4::5]) else b""
+                    for first, n, offset, alone, frequent in zip(*[iter(pending)] * 5, strict=True):
+                        if frequent:
+                            head = digest(raw[first + offset : first + offset + common]) - 2**63
+                            out += [(doc_id, key, start, bool(alone), head, digest(raw[start : start + length]) - 2**63) for start in range(first, first + n)]
+                        if len(out) >= RECORDS:
+                            yield record_batch(rows, list(zip(*out, strict=True)))
+                            out = []
+        if out:
+            yield record_batch(rows, list(zip(*out, strict=True)))
+
+    strings = texts.select("doc_id", "text_key", "packed", "pending").mapInArrow(cut, ddl(rows))
+    repeated = strings.groupBy("head", "string").agg(F.count("*").alias("times")).where("times > 1").select("head", "string")
+    repeated = written_copy(repeated, "repeated_strings")  # so that a frequent string can be split in the join
+    return strings.where("alone").join(repeated, ["head", "string"]).select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_edges(texts: DataFrame, length: int, reach: int) -> DataFrame:
-    """Spans of repeated strings among the ``pending`` runs of ``texts``."""
+    """Spans of repeated strings among the other ``pending`` runs of ``texts``."""
     common = length - reach + 1
     rows = {"doc_id": "long", "text_key": "long", "first": "long", "n": "long", "alone": "boolean", "head": "binary", "before": "binary", "after": "binary"}
     spans = {"doc_id": "long", "text_key": "long", "start": "long", "end": "long"}
@@ -174,9 +205,10 @@ def repeated_edges(texts: DataFrame, length: int, reach: int) -> DataFrame:
                 out = []
                 for doc_id, key, packed, pending in zip(*(c.to_pylist() for c in batch.slice(at, SLICE).columns), strict=True):
                     raw = unpack(packed)
-                    for first, n, offset, alone in zip(*[iter(pending)] * 4, strict=True):
+                    for first, n, offset, alone, frequent in zip(*[iter(pending)] * 5, strict=True):
                         anchor = first + offset
-                        out.append((doc_id, key, first, n, bool(alone), raw[anchor : anchor + common], raw[first:anchor], raw[anchor : first + n - 1 + length]))
+                        if not frequent:
+                            out.append((doc_id, key, first, n, bool(alone), raw[anchor : anchor + common], raw[first:anchor], raw[anchor : first + n - 1 + length]))
                 if out:
                     yield record_batch(rows, list(zip(*out, strict=True)))
 
@@ -206,28 +238,32 @@ def repeated_edges(texts: DataFrame, length: int, reach: int) -> DataFrame:
     return suffixes.repartitionByRange("head").sortWithinPartitions("head").mapInArrow(compare, ddl(spans))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH, with_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH, with_text: bool = False, records: int = RECORDS) -> DataFrame:
     """Per document: its bytes, how many were removed in how many runs, and the digest of what is left.
 
     Removed is each byte of a string of ``length`` bytes that also starts
     somewhere else in the corpus, in the same document or another; overlaps
     count, and strings never cross documents.  Every row of ``docs`` is a
     document, so a long text in two equal rows goes from both.  Null texts are
-    empty.  ``with_text`` adds what is left as ``kept``, in bytes.
+    empty.  ``with_text`` adds what is left as ``kept``, in bytes.  Leading bytes
+    with more than ``records`` anchors are too frequent to be sorted in one task.
     """
     anchors = written_copy(anchored(docs, length, reach), "anchors")
     heads = anchors.groupBy("head").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).where("times > 1")
-    heads = written_copy(heads.drop("times"), "shared_heads")  # a join of two plain scans lets Spark split a frequent head
+    heads = written_copy(heads.select("head", "mixed", (F.col("mixed") & (F.col("times") > records)).alias("frequent")), "shared_heads")  # a join of two plain scans lets Spark split a frequent head
     shared = written_copy(anchors.join(heads, "head"), "shared_anchors")
-    wholes = shared.where("mixed").groupBy("head", "whole").agg(F.count("*").alias("times"), F.min("text_key").alias("sample"))
+    place = F.xxhash64("doc_id", "text_key", "first")  # one of the equal runs stands for all in comparisons
+    wholes = shared.where("mixed").groupBy("head", "whole").agg(F.count("*").alias("times"), F.min(place).alias("sample"))
+    wholes = written_copy(wholes, "shared_runs")  # likewise for a frequent run
     mixed = shared.where("mixed").join(wholes, ["head", "whole"])
     end = F.col("first") + F.col("n") - 1 + length
-    sure = shared.where("not mixed").select("doc_id", "text_key", "first", "n", "at", F.lit(True).alias("sure"), F.lit(False).alias("open"))
-    sure = sure.union(mixed.select("doc_id", "text_key", "first", "n", "at", F.col("times") > 1, (F.col("times") == 1) | (F.col("text_key") == F.col("sample"))))
-    flat = lambda condition, *columns: F.flatten(F.collect_list(F.when(condition, F.array(*[c.cast("long") for c in columns]))))
+    sure = shared.where("not mixed").select("doc_id", "text_key", "first", "n", "at", "frequent", F.lit(True).alias("sure"), F.lit(False).alias("open"))
+    sure = sure.union(mixed.select("doc_id", "text_key", "first", "n", "at", "frequent", F.col("times") > 1, (F.col("times") == 1) | (place == F.col("sample"))))
+    # Sets, because rows with an id and a text in common have the same runs.
+    flat = lambda condition, *columns: F.flatten(F.collect_set(F.when(condition, F.array(*[c.cast("long") for c in columns]))))
     by_document = sure.groupBy("doc_id", "text_key").agg(
         flat(F.col("sure"), F.col("first"), end).alias("spans"),
-        flat(F.col("open"), F.col("first"), F.col("n"), F.col("at"), ~F.col("sure")).alias("pending"),
+        flat(F.col("open"), F.col("first"), F.col("n"), F.col("at"), ~F.col("sure"), F.col("frequent")).alias("pending"),
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +275,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, reach: int = REACH, wi
     packed = own.where(F.octet_length("text") >= length).mapInArrow(pack, "doc_id long, text_key long, packed binary")
     texts = written_copy(_joined(packed, by_document), "repeating_texts")
     edges = repeated_edges(texts.where(F.size("pending") > 0), length, reach)
+    if not heads.where("frequent").isEmpty():
+        edges = edges.union(repeated_strings(texts.where(F.size("pending") > 0), length, reach))
     edges = edges.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
     removed = {"doc_id": "long", "text_key": "long", "n_removed": "long", "n_spans": "long", "digest": "string", "left": "binary"}
 
