@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, language_id, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, token_files
+from tidepool.llm import (
+    alignment, decontamination, exact_copies, language_id, near_duplicates, packing, personal_data,
+    quality_model, quality_rules, repeated_text, secret_scan, token_files, vector_codes,
+)
 from tidepool.llm.tokens import tokenizer_file
 from tidepool.session import read_table, scratch_dir
 
@@ -74,3 +77,28 @@ def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how common the pairs of their ids are."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_documents(read_table(spark, sf_dir, "documents"), *files)
+
+
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stays for every text, the one with the largest id.
+
+    A new index takes the documents in two loads, the later half of the ids
+    first, so that an older document finds the newer one that replaces it.
+    """
+    rows = exact_copies.digest_rows(read_table(spark, sf_dir, "documents"))
+    index = exact_copies.DigestIndex(spark, scratch_dir(spark, "digest_index"))
+    is_late = F.coalesce(F.col("doc_id") >= (rows.approxQuantile("doc_id", [0.5], 0.1) or [0])[0], F.lit(False))
+    index.add(rows.where(is_late))
+    index.add(rows.where(~is_late))
+    return index.verdicts(rows).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, with their errors."""
+    return vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARROW = {
@@ -73,3 +73,23 @@ def change_texts(docs: DataFrame, start: Callable[[], Callable[[str | None], str
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
+
+
+def text_digest(text: str) -> Column:
+    """SHA-256 of a text column's UTF-8 bytes, as binary; null for null."""
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row per key and its number of ``rows``.
+
+    Groups with more than a thousandth of all rows, of which there are fewer than
+    a thousand, are broadcast.  The rows of all others are shuffled by key, where
+    none of them can fill a task.  Both frames are read twice, so they should be
+    written tables.  Rows whose key has no group are left out.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * 1000 > total
+    large = F.broadcast(groups.where(is_large))
+    rest = rows.join(large.select(key), key, "left_anti")
+    return rows.join(large, key).unionByName(rest.join(groups.where(~is_large), key))
