@@ -71,7 +71,8 @@ class DigestIndex:
 
         Adding the same rows again changes nothing, so a load that failed can be repeated.
         """
-        texts = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Written first, as Spark would put the anti-join before the grouping and shuffle every copy of a text.
+        texts = written_copy(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id")), "new_texts")
         new = texts.join(self.read().hint("merge"), "digest", "left_anti")
         new.repartition(self.buckets, "digest").select("digest", "keep_id").write.insertInto(self.table)
 
