@@ -11,9 +11,9 @@ it is aligned word by word, and words that a task has met before are looked up.
 from __future__ import annotations
 
 import hashlib
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidepool.llm.texts import SLICE, ddl, join_groups, record_batch, text_digest
+from tidepool.llm.tokens import TextEncoder
 from tidepool.session import written_copy
 
-KNOWN_WORDS = 300_000
+CUT = re.compile(r"(?<=\S) ")  # a space after a visible character
+KNOWN_WORDS = 150_000
 LONGEST_KNOWN = 64  # characters of a word that is worth remembering
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 TEXT_COLUMNS = {"digest": "binary", "copies": "long", **dict.fromkeys(COUNTS, "long"), "groups_sha256": "string", "links": "array<long>"}
@@ -46,57 +48,50 @@ class Aligner:
     """
 
     def __init__(self, bytes_file: str, pieces_file: str):
-        self.a, self.b = Tokenizer.from_file(bytes_file), SentencePieceProcessor(model_file=pieces_file)
-        self.a.encode_special_tokens = True
+        self.a, self.b = TextEncoder(bytes_file), SentencePieceProcessor(model_file=pieces_file)
         letters = byte_characters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in Tokenizer.from_file(bytes_file).get_vocab(with_added_tokens=False).items()}
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}  # words known before the last ones filled the memory
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def word(self, word: str) -> tuple | None:
+    def word(self, word: str, b: list[int]) -> tuple | None:
         """Groups as text, numbers of ids and groups, and linked pairs of a word after a space; None if its bytes are not kept."""
-        a, b = self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word) or [self.b.piece_to_id("▁")]
+        a, b = array("I", self.a.word(word)).tolist(), b or [self.b.piece_to_id("▁")]
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_parts) == b"".join(b_parts) == (" " + word).encode():
             return None
-        a_ends, b_ends = (dict(zip(accumulate(map(len, parts)), range(1, len(parts) + 1), strict=True)) for parts in (a_parts, b_parts))
-        groups, links, at_a, at_b = [], array("q"), 0, 0
-        for end, to_a in a_ends.items():
-            if to_b := b_ends.get(end):
-                groups.append(f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
-                links.append(a[to_a - 1] * len(self.b_bytes) + b[to_b - 1])
+        groups, links, at_a, at_b, to_b, end_a, end_b = [], [], 0, 0, 0, 0, 0
+        for to_a, part in enumerate(a_parts, 1):
+            end_a += len(part)
+            while end_b < end_a:
+                end_b += len(b_parts[to_b])
+                to_b += 1
+            if end_a == end_b:
+                last_a, last_b = a[to_a - 1], b[to_b - 1]
+                one_each = to_a - at_a == to_b - at_b == 1
+                groups.append(f"{last_a}|{last_b}" if one_each else f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
+                links.append(last_a * len(self.b_bytes) + last_b)
                 at_a, at_b = to_a, to_b
-        return ";".join(groups), len(a), len(b), len(groups), links.tobytes()
-
-    def words(self, text: str) -> Iterator[str]:
-        """The text cut before each space that follows a visible character, without that space."""
-        held = None
-        for part in text.split(" "):
-            if held is None:
-                held = part
-            elif held and not held[-1].isspace():
-                yield held
-                held = part
-            else:
-                held += " " + part
-        yield held
+        return ";".join(groups), len(a), len(b), len(groups), array("q", links).tobytes()
 
     def __call__(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
         """Numbers of ids of A and B, of groups and links, the groups' digest, and the links; a text without tokens has none."""
-        found, known = [], self.known
-        for word in self.words(text) if text else ():
-            if word not in known:
-                if len(known) >= KNOWN_WORDS:
-                    known.clear()
-                if len(word) > LONGEST_KNOWN:
-                    found.append(self.word(word))
-                    continue
-                known[word] = self.word(word)
-            found.append(known[word])
+        words = CUT.split(text) if text else []
+        if len(self.known) > KNOWN_WORDS:
+            self.before, self.known = self.known, {}
+        new = set(words).difference(self.known)
+        self.known |= {word: self.before[word] for word in new if word in self.before}
+        new = list(new.difference(self.before))
+        self.known.update(zip(new, map(self.word, new, self.b.encode(new, num_threads=1)), strict=True))
+        found = list(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_KNOWN:
+                del self.known[word]
         if not found or None in found:
             return 0, 0, 0, 0, "", np.empty(0, "i8")
         groups, n_a, n_b, n_groups, links = zip(*found, strict=True)
