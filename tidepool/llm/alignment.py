@@ -27,7 +27,7 @@ from tidepool.llm.tokens import TextEncoder
 from tidepool.session import written_copy
 
 CUT = re.compile(r"(?<=\S) ")  # a space after a visible character
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 64  # characters of a word that is worth remembering
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 TEXT_COLUMNS = {"digest": "binary", "copies": "long", **dict.fromkeys(COUNTS, "long"), "groups_sha256": "string", "links": "array<long>"}
@@ -158,10 +158,11 @@ def align_documents(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, is_best = tables.value
         for batch in batches:
-            links = batch.column(batch.num_columns - 1)
-            at, ends = np.searchsorted(pairs, links.flatten().to_numpy()), np.cumsum([0, *links.value_lengths().to_pylist()])
-            sums = [np.concatenate([[0], np.cumsum(table[at])])[ends] for table in (is_best, n)]
-            yield record_batch(columns, [*batch.columns[:-1], *map(np.diff, sums)])
+            for at in range(0, batch.num_rows, SLICE):
+                *same, links = batch.slice(at, SLICE).columns
+                found, ends = np.searchsorted(pairs, links.flatten().to_numpy()), np.cumsum([0, *links.value_lengths().to_pylist()])
+                sums = [np.concatenate([[0], np.cumsum(table[found])])[ends] for table in (is_best, n)]
+                yield record_batch(columns, [*same, *map(np.diff, sums)])
 
     measures = written_copy(texts.mapInArrow(run, ddl(columns)), "text_measures")
     ids = written_copy(docs.select(F.col("doc_id").cast("long"), text_digest("text").alias("digest"), (F.col("text") != "").alias("has_text")), "document_digests")
