@@ -146,3 +146,44 @@ def test_sink_table_takes_the_highest_batch_in_any_order(spark):
         stream = spark.readStream.schema(changes.schema).parquet(f"{work}/landing")
         jobs.sink_table_stream(stream, ["order_key"], ["status"], f"{work}/table", f"{work}/_checkpoint", once=True).awaitTermination()
     assert jobs.read_keyed_upsert(spark, f"{work}/table", ["order_key"], version="_batch").first().status == "paid"
+
+
+def test_compaction_keeps_newer_rows_and_deletes_of_a_sink_table(spark):
+    """Batches land out of order, and an older one after the compaction."""
+    work = scratch_dir(spark, "sink_compaction")
+    schema = "order_key string, status string, _batch long, _diff long"
+
+    def land(*rows):
+        changes = spark.createDataFrame(rows, schema)
+        changes.write.mode("append").parquet(f"{work}/landing")
+        stream = spark.readStream.schema(changes.schema).parquet(f"{work}/landing")
+        jobs.sink_table_stream(stream, ["order_key"], ["status"], f"{work}/table", f"{work}/_checkpoint", once=True).awaitTermination()
+
+    def table():
+        return sorted((r.order_key, r.status) for r in jobs.read_keyed_upsert(spark, f"{work}/table", ["order_key"], version="_batch").collect())
+
+    land(("a", "two", 2, 1), ("b", "new", 5, -1))
+    land(("a", "one", 1, 1))
+    assert table() == [("a", "two")]
+    jobs.compact(spark, f"{work}/table", ["order_key"])
+    assert table() == [("a", "two")]
+    land(("b", "old", 4, 1))
+    assert table() == [("a", "two")]
+
+
+def test_late_records_after_compaction_do_not_revive_deleted_keys(spark):
+    work = scratch_dir(spark, "changes_compaction")
+    schema = "k string, offset long, _tombstone boolean, v string"
+
+    def land(*rows):
+        records = spark.createDataFrame(rows, schema)
+        records.write.mode("append").parquet(f"{work}/landing")
+        stream = spark.readStream.schema(records.schema).parquet(f"{work}/landing")
+        jobs.upsert_changes_stream(stream, ["k"], ["offset"], ["v"], f"{work}/out", f"{work}/_checkpoint").awaitTermination()
+
+    land(("a", 5, False, "x"))
+    land(("a", 9, True, None))
+    jobs.compact(spark, f"{work}/out/state", ["k"])
+    land(("a", 2, False, "old"), ("b", 3, False, "y"))
+    changes = read_batches(spark, f"{work}/out/changes").select("k", "v", "_diff").collect()
+    assert sorted(map(tuple, changes)) == [("a", "x", -1), ("a", "x", 1), ("b", "y", 1)]

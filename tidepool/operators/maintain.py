@@ -1,152 +1,102 @@
-"""Keeping stored query results up to date from ``changes`` instead of recomputing them.
-
-* ``maintain_aggregate``: grouped count, sum, average, minimum and maximum under
-  inserts, updates and deletes.  Counts and sums are updated from the signed
-  changes alone; minimum and maximum are recomputed only for groups the
-  changes touch (a semi-join of the base rows to the touched groups), since a
-  retracted extreme cannot be undone from the aggregate.
-* ``maintain_join``: an inner equi-join under changes on both sides,
-  ``Δ(L ⋈ R) = ΔL ⋈ R_old + L_new ⋈ ΔR``, so a pair changed on both sides in
-  one batch is counted once.
+"""Keeping stored query results up to date from changes instead of recomputing them.
+
+* ``MaintainedAggregate``: count, sum, minimum and maximum per group.  It stores
+  how often each value occurs, cut into ranges of values, and a summary of each
+  range.  Deleting a maximum finds the next one in the same range, or in the
+  summaries of the others.
+* ``MaintainedJoin``: an inner equi-join.  Both sides and the result are stored
+  in equal buckets of the join key, so a batch reads the buckets of its own
+  keys only: ``Δ(L ⋈ R) = ΔL ⋈ R_new + L_old ⋈ ΔR``.
+
+A batch of changes has the relation's columns and ``_diff``.  Batches have
+rising numbers; one that was interrupted can be applied again, and one that was
+applied changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.changes import DIFF, consolidate, expand_copies
+from tidepool.operators.stored import BucketedTable
 from tidepool.session import written_copy
 
-AGG_STATE_SUFFIXES = ("_rows", "_nn", "_sum")
+RANGE = "_range"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def apply_to(table: BucketedTable, changes: DataFrame, only: set[int], batch: int) -> None:
+    """Add signed rows to a table that holds its rows with their number in ``_diff``."""
+    if not table.holds(batch):
+        rows = consolidate(table.read(only).unionByName(changes))
+        table.replace(rows.where(F.col(DIFF) > 0), only, batch)
 
 
-def aggregate_deltas(changes: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Signed per-group deltas of the row count, non-null count and sum of ``measure``."""
-    m = F.col(measure)
-    return changes.groupBy(*keys).agg(
-        F.sum(DIFF).cast("long").alias("d_rows"),
-        F.sum(F.when(m.isNotNull(), F.col(DIFF)).otherwise(0)).cast("long").alias("d_nn"),
-        F.sum(F.coalesce(m, F.lit(0)) * F.col(DIFF)).cast("long").alias("d_sum"),
-    )
+class MaintainedAggregate:
+    """Aggregates of the whole-number column ``measure`` per group, kept under ``path``.
 
+    ``keys`` is the groups' DDL.  ``width`` is the size of a range of values: a
+    batch reads the buckets of the ranges that it changes.
+    """
 
-def empty_aggregate_state(spark, keys_schema: str) -> DataFrame:
-    """An empty stored aggregate for ``maintain_aggregate`` (``keys_schema`` is a DDL string)."""
-    return spark.createDataFrame(
-        [], f"{keys_schema}, _rows bigint, _nn bigint, _sum bigint, _min bigint, _max bigint"
-    )
+    def __init__(self, spark: SparkSession, path: str, keys: str, measure: str, width: int, buckets: int = 64):
+        self.keys, self.measure, self.width = spark.createDataFrame([], keys).columns, measure, width
+        at = [*self.keys, RANGE]
+        self.values = BucketedTable(spark, f"{path}/values", f"{keys}, {RANGE} long, {measure} long, {DIFF} long", at, buckets)
+        self.ranges = BucketedTable(spark, f"{path}/ranges", f"{keys}, {RANGE} long, n long, n_values long, total long, low long, high long", at, buckets)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        measure = F.col(self.measure)
+        per_value = consolidate(changes.select(*self.keys, F.floor(measure / self.width).alias(RANGE), measure.cast("long").alias(self.measure), DIFF))
+        per_value = written_copy(per_value, "value_changes")
+        only = self.values.touched(per_value)
+        apply_to(self.values, per_value, only, batch)
+        if not self.ranges.holds(batch):
+            n = F.col(DIFF)
+            summary = self.values.read(only).groupBy(*self.keys, RANGE).agg(
+                F.sum(n).alias("n"), F.sum(F.when(measure.isNotNull(), n).otherwise(0)).alias("n_values"),
+                F.sum(measure * n).alias("total"), F.min(measure).alias("low"), F.max(measure).alias("high"),
+            )
+            self.ranges.replace(summary, only, batch)
+
+    def read(self) -> DataFrame:
+        """Per group its rows ``n``, ``total``, ``low``, ``high`` and ``average``; null measures count in ``n`` only."""
+        out = self.ranges.read().groupBy(*self.keys).agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n_values").alias("_values"),
+        )
+        return out.withColumn("average", F.when(F.col("_values") > 0, F.col("total") / F.col("_values")).cast("double")).drop("_values")
 
 
-def maintain_aggregate(
-    stored: DataFrame,
-    changes: DataFrame,
-    base: DataFrame,
-    keys: Sequence[str],
-    measure: str,
-) -> DataFrame:
-    """Apply ``changes`` to a stored grouped aggregate of ``measure``.
+class MaintainedJoin:
+    """The inner join of two relations on one column each, kept under ``path``.
 
-    ``stored`` has the group keys and ``_rows, _nn, _sum, _min, _max``;
-    ``base`` is the base relation after the changes, read only for groups the
-    changes touch (to recompute their minimum and maximum).  Groups whose row
-    count drops to zero disappear.  Group keys may be null (null is a group).
+    ``left`` and ``right`` are their DDL; apart from the join columns, names
+    must differ.  Rows may repeat on both sides.  A null never matches.
     """
-    keys = list(keys)
-    # One row per touched group, read twice (merge and extremes): written once
-    # to the checkpoint folder so the changes are not computed twice.
-    deltas = written_copy(aggregate_deltas(changes, keys, measure), "aggregate-deltas")
-    s, d = stored.alias("s"), deltas.alias("d")
-    merged = s.join(d, _null_safe_on(s, d, keys), "full_outer").select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
-        (F.coalesce(F.col("s._rows"), F.lit(0)) + F.coalesce(F.col("d.d_rows"), F.lit(0))).alias("_rows"),
-        (F.coalesce(F.col("s._nn"), F.lit(0)) + F.coalesce(F.col("d.d_nn"), F.lit(0))).alias("_nn"),
-        (F.coalesce(F.col("s._sum"), F.lit(0)) + F.coalesce(F.col("d.d_sum"), F.lit(0))).alias("_sum"),
-        F.col("s._min").alias("_old_min"),
-        F.col("s._max").alias("_old_max"),
-        F.col("d.d_rows").isNotNull().alias("_touched"),
-    ).where(F.col("_rows") > 0)
-    touched_keys = deltas.select(*keys)
-    b = base.select(*keys, measure).alias("b")
-    t = touched_keys.alias("t")
-    extremes = (
-        b.join(t, _null_safe_on(b, t, keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.min(measure).alias("_new_min"), F.max(measure).alias("_new_max"))
-    )
-    m, e = merged.alias("m"), extremes.alias("e")
-    return m.join(e, _null_safe_on(m, e, keys), "left").select(
-        *[F.col(f"m.{k}").alias(k) for k in keys],
-        "_rows", "_nn", "_sum",
-        F.when(F.col("_touched"), F.col("_new_min")).otherwise(F.col("_old_min")).alias("_min"),
-        F.when(F.col("_touched"), F.col("_new_max")).otherwise(F.col("_old_max")).alias("_max"),
-    )
-
-
-def aggregate_result(state: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """The user-facing columns of a maintained aggregate: count, total, min, max, average."""
-    return state.select(
-        *keys,
-        F.col("_rows").alias(f"{prefix}s" if not prefix.endswith("s") else prefix),
-        F.when(F.col("_nn") > 0, F.col("_sum")).alias("total_cents"),
-        F.col("_min").alias("min_cents"),
-        F.col("_max").alias("max_cents"),
-        F.when(F.col("_nn") > 0, F.col("_sum") / F.col("_nn")).cast("double").alias("avg_cents"),
-    )
-
-
-def join_delta(
-    left_old: DataFrame,
-    right_new: DataFrame,
-    d_left: DataFrame,
-    d_right: DataFrame,
-    on: Sequence[tuple[str, str]],
-    left_cols: Sequence[str],
-    right_cols: Sequence[str],
-) -> DataFrame:
-    """Changes of ``L ⋈ R``: ``ΔL ⋈ R_new + L_old ⋈ ΔR`` with multiplied ``_diff``.
-
-    Equivalent to ``ΔL ⋈ R_old + L_new ⋈ ΔR``; both telescope to the full
-    join of the new inputs.  ``on`` pairs a left column with a right column.
-    """
-    def pair(l_df, r_df, diff):
-        cond = reduce(lambda a, b: a & b, [l_df[lc] == r_df[rc] for lc, rc in on])
-        return l_df.join(r_df, cond, "inner").select(
-            *[l_df[c] for c in left_cols], *[r_df[c] for c in right_cols], diff(l_df, r_df).alias(DIFF)
-        )
 
-    one = F.lit(1).cast("long")
-    dl = d_left.alias("dl")
-    r_keys = [rc for _, rc in on if rc not in right_cols]
-    l_keys = [lc for lc, _ in on if lc not in left_cols]
-    rn = right_new.select(*r_keys, *right_cols).alias("rn")
-    lo = left_old.select(*l_keys, *left_cols).alias("lo")
-    dr = d_right.alias("dr")
-    a = pair(dl, rn, lambda l_df, r_df: l_df[DIFF] * one)
-    b = pair(lo, dr, lambda l_df, r_df: r_df[DIFF] * one)
-    return a.unionByName(b)
-
-
-def maintain_join(
-    stored: DataFrame,
-    left_old: DataFrame,
-    right_new: DataFrame,
-    d_left: DataFrame,
-    d_right: DataFrame,
-    on: Sequence[tuple[str, str]],
-    left_cols: Sequence[str],
-    right_cols: Sequence[str],
-) -> DataFrame:
-    """Apply one batch of input changes to a stored inner join (a multiset of joined rows)."""
-    delta = join_delta(left_old, right_new, d_left, d_right, on, left_cols, right_cols)
-    cols = [*left_cols, *right_cols]
-    signed = stored.select(*cols, F.lit(1).cast("long").alias(DIFF)).unionByName(delta.select(*cols, DIFF))
-    totals = consolidate(signed, cols).where(F.col(DIFF) > 0)
-    return expand_copies(totals, DIFF).select(*cols)
+    def __init__(self, spark: SparkSession, path: str, left: str, right: str, on: tuple[str, str], buckets: int = 64):
+        self.on, count = on, f"{DIFF} long"
+        self.left = BucketedTable(spark, f"{path}/left", f"{left}, {count}", [on[0]], buckets)
+        self.right = BucketedTable(spark, f"{path}/right", f"{right}, {count}", [on[1]], buckets)
+        self.columns = spark.createDataFrame([], f"{left}, {right}").columns
+        self.joined = BucketedTable(spark, f"{path}/joined", f"{left}, {right}, {count}", [on[0]], buckets)
+
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.withColumnRenamed(DIFF, "_l").join(right.withColumnRenamed(DIFF, "_r"), F.col(self.on[0]) == F.col(self.on[1]))
+        return both.select(*self.columns, (F.col("_l") * F.col("_r")).alias(DIFF))
+
+    def apply(self, left: DataFrame, right: DataFrame, batch: int) -> None:
+        """Apply the changes of both sides; either may be empty."""
+        left, right = written_copy(consolidate(left), "left_changes"), written_copy(consolidate(right), "right_changes")
+        of_left, of_right = self.left.touched(left), self.right.touched(right)
+        if not self.joined.holds(batch):
+            right_new = consolidate(self.right.read(of_left).unionByName(right))
+            delta = self._pairs(left, right_new).unionByName(self._pairs(self.left.read(of_right), right))
+            apply_to(self.joined, delta, of_left | of_right, batch)
+        apply_to(self.left, left, of_left, batch)
+        apply_to(self.right, right, of_right, batch)
+
+    def read(self) -> DataFrame:
+        return expand_copies(self.joined.read(), DIFF).select(*self.columns)

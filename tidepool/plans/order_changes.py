@@ -19,12 +19,15 @@ from tidepool.operators.envelopes import TOMBSTONE
 from tidepool.operators.ordering import previous_in_key
 from tidepool.plans.orders import decode_orders, order_state, orders_log
 from tidepool.plans.topics import CUSTOMERS_TOPIC, decode_customers, message_log
-from tidepool.session import written_copy
+from tidepool.session import scratch_dir, written_copy
 
 CUTOFF = "2026-02-01 00:00:00"
 FIRST_DAY = 20454  # 2026-01-01, in days since 1970-01-01
 ORDER = ["offset", "partition"]
 ROW = ["order_key", "status", "amount_cents"]
+LAST_DAYS = 1  # days that maintained results take one by one after their history
+AMOUNT_RANGE = 10_000  # cents
+BUCKETS = 8
 
 
 def good_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,37 +139,44 @@ def daily_customer_changes(spark: SparkSession, base_dir: str, payload) -> DataF
     return ch.batch_changes(d, ["key_id"], ORDER, day_batch(), list(payload))
 
 
-def maintain_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-status aggregate of live orders kept up to date from daily changes.
+def in_daily_loads(changes: DataFrame, days: int = LAST_DAYS) -> list[tuple[int, DataFrame]]:
+    """Changes as a maintained result takes them: all history in one load, then each of the last ``days`` by itself.
 
-    Counts and sums come from the signed changes; minimum and maximum are
-    recomputed only for touched statuses.
+    Each load is named by its last day.  ``changes`` should be a written table.
     """
-    payload = ["customer_id", "status", "amount_cents"]
-    # The changes are read twice (deltas, and the base rows they add up to): decoded once, written once.
-    changes = written_copy(daily_order_changes(spark, base_dir, payload), "order-changes")
-    base = ch.state_from_changes(changes, ["order_key", *payload])
-    stored = maintain.empty_aggregate_state(spark, "status string")
-    state = maintain.maintain_aggregate(stored, changes, base, ["status"], "amount_cents")
-    return maintain.aggregate_result(state, ["status"], "orders")
+    last = changes.agg(F.max(ch.BATCH)).first()[0]
+    if last is None:
+        return []
+    day = F.col(ch.BATCH)
+    loads = [(last - days, day <= last - days), *((d, day == d) for d in range(last - days + 1, last + 1))]
+    return [(d, changes.where(inside).drop(ch.BATCH)) for d, inside in loads]
 
 
-def maintain_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Inner join of live orders with live customers, kept up to date as both sides change."""
-    lcols = ["order_key", "customer_id", "status", "amount_cents"]
-    d_left = daily_order_changes(spark, base_dir, lcols[1:])
-    # The customer changes feed both the delta join and the new right side: written once.
-    d_right = written_copy(daily_customer_changes(spark, base_dir, ["id", "tier", "name"]), "customer-changes")
-    right_new = ch.state_from_changes(d_right, ["key_id", "id", "tier", "name"]).withColumnRenamed("name", "customer_name")
-    d_right = d_right.withColumnRenamed("name", "customer_name")
-    left_old = spark.createDataFrame([], "order_key string, customer_id bigint, status string, amount_cents bigint")
-    stored = spark.createDataFrame(
-        [], "order_key string, customer_id bigint, status string, amount_cents bigint, tier string, customer_name string"
+def maintain_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-status aggregate of live orders, stored and kept up to date from each day's changes."""
+    changes = written_copy(daily_order_changes(spark, base_dir, ["status", "amount_cents"]), "order-changes")
+    stored = maintain.MaintainedAggregate(spark, scratch_dir(spark, "orders_by_status"), "status string", "amount_cents", AMOUNT_RANGE, BUCKETS)
+    for day, rows in in_daily_loads(changes):
+        stored.apply(rows, day)
+    return stored.read().select(
+        "status", F.col("n").alias("orders"), F.col("total").alias("total_cents"), F.col("low").alias("min_cents"), F.col("high").alias("max_cents"),
+        F.col("average").alias("avg_cents"),
     )
-    return maintain.maintain_join(
-        stored, left_old, right_new, d_left, d_right,
-        on=[("customer_id", "id")], left_cols=lcols, right_cols=["tier", "customer_name"],
+
+
+def maintain_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inner join of live orders with live customers, stored and kept up to date from each day's changes of both sides."""
+    orders = daily_order_changes(spark, base_dir, ["customer_id", "status", "amount_cents"]).select("order_key", "customer_id", "status", "amount_cents", ch.BATCH, ch.DIFF)
+    customers = daily_customer_changes(spark, base_dir, ["id", "tier", "name"]).select("id", "tier", F.col("name").alias("customer_name"), ch.BATCH, ch.DIFF)
+    both = written_copy(orders.unionByName(customers, allowMissingColumns=True).withColumn("_is_order", F.col("order_key").isNotNull()), "both-changes")
+    stored = maintain.MaintainedJoin(
+        spark, scratch_dir(spark, "orders_with_customers"), "order_key string, customer_id long, status string, amount_cents long",
+        "id long, tier string, customer_name string", ("customer_id", "id"), BUCKETS,
     )
+    for day, rows in in_daily_loads(both):
+        left = rows.where("_is_order").select("order_key", "customer_id", "status", "amount_cents", ch.DIFF)
+        stored.apply(left, rows.where("NOT _is_order").select("id", "tier", "customer_name", ch.DIFF), day)
+    return stored.read().select("order_key", "customer_id", "status", "amount_cents", "tier", "customer_name")
 
 
 def stored_view_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

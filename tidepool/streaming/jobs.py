@@ -72,7 +72,8 @@ def upsert_changes_stream(
 
     Each batch reads the stored state (newest snapshot plus later batches), so
     run ``compact(spark, target + "/state", key)`` regularly to keep that read
-    to one snapshot and a few batch folders.
+    to one snapshot and a few batch folders.  The state calls its tombstones
+    ``_deleted``, which compaction keeps: an older record may still arrive.
     """
     key, order, payload = list(key), list(order), list(payload)
     order_fields = [f"_o_{c}" for c in order]
@@ -82,14 +83,13 @@ def upsert_changes_stream(
         row = F.struct(F.col(tombstone), *[F.col(c) for c in payload], *[F.col(c).alias(f"_o_{c}") for c in order])
         winners = batch.groupBy(*key).agg(F.max_by(row, F.struct(*order)).alias("_w")).select(*key, "_w.*")
         prior = latest_rows(spark, f"{target}/state", key, upto=batch_id - 1) if batch_id > 0 else None
-        if prior is None:
-            prior = spark.createDataFrame([], winners.schema)
+        prior = spark.createDataFrame([], winners.schema) if prior is None else prior.withColumnRenamed("_deleted", tombstone)
         p = prior.select(*key, F.struct(*[F.col(c) for c in [tombstone, *payload, *order_fields]]).alias("_p"))
         j = winners.join(p, key, "left")
         newer = F.col("_p").isNull() | (F.struct(*[F.col(c) for c in order_fields])
                                         > F.struct(*[F.col(f"_p.{c}") for c in order_fields]))
         j = j.where(newer).persist()
-        write_batch_once(j.drop("_p"), f"{target}/state", batch_id)
+        write_batch_once(j.drop("_p").withColumnRenamed(tombstone, "_deleted"), f"{target}/state", batch_id)
         old_live = F.col("_p").isNotNull() & ~F.col(f"_p.{tombstone}")
         new_live = ~F.col(tombstone)
         same = old_live & new_live & F.struct(*[F.col(f"_p.{c}") for c in payload]).eqNullSafe(
@@ -109,8 +109,8 @@ def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int
     """Latest written row per key: the newest snapshot plus the committed batches after it.
 
     Rows are kept as written (tombstone rows included); ``upto`` stops at a
-    batch id.  Where the rows carry a ``version``, the highest one of a key
-    wins, in whatever order the batches came.  One scan of the snapshot and the
+    batch id.  Where the rows carry a ``version`` (``_batch`` if there is such a
+    column), the highest one of a key wins, in whatever order the batches came.  One scan of the snapshot and the
     later batches, one grouped ``max_by``.
     """
     snap = latest_snapshot(spark, target)
@@ -123,6 +123,7 @@ def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int
     rows = spark.read.parquet(snap[1]).withColumn("batch_id", F.lit(snap[0]).cast("long")) if snap else None
     if later is not None:
         rows = later if rows is None else rows.unionByName(later)
+    version = version or (BATCH if BATCH in rows.columns else None)
     cols = [c for c in rows.columns if c not in (*key, "batch_id")]
     return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*([version] if version else []), "batch_id")).alias("_w")).select(*key, "_w.*")
 
@@ -130,9 +131,10 @@ def latest_rows(spark: SparkSession, target: str, key: Sequence[str], upto: int
 def compact(spark: SparkSession, target: str, key: Sequence[str], tombstone: str | None = TOMBSTONE) -> int | None:
     """Write a snapshot of the latest row per key up to the newest committed batch; return that batch id.
 
-    Deleted keys (``tombstone`` true) are left out of the snapshot: every
-    later batch row is a key's current winner, so no older record can come
-    back.  Earlier batches stay where they are; readers skip them.  Running
+    Deleted keys (``tombstone`` true) are left out of the snapshot where every
+    later batch row is a key's current winner, so that no older record can come
+    back.  Rows with a version of their own (``_batch``) may arrive in any order,
+    so their deleted keys stay, as do those of rows without that column.  Earlier batches stay where they are; readers skip them.  Running
     it again before new batches commit writes nothing.
     """
     batches = committed_attempts(spark, target)
@@ -143,7 +145,7 @@ def compact(spark: SparkSession, target: str, key: Sequence[str], tombstone: str
     if snap is not None and snap[0] >= upto:
         return snap[0]
     rows = latest_rows(spark, target, key, upto=upto)
-    if tombstone is not None:
+    if tombstone in rows.columns and BATCH not in rows.columns:
         rows = rows.where(~F.col(tombstone))
     write_snapshot_once(rows, target, upto)
     return upto
