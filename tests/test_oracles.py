@@ -66,6 +66,11 @@ CASES = [
     (cdc.accounts_not_null_violations, cdc_sql.ACCOUNTS_NOT_NULL_VIOLATIONS),
     (cdc.cdc_feed_rejects, cdc_sql.CDC_FEED_REJECTS),
     (cdc.conform_accounts, cdc_sql.CONFORM_ACCOUNTS),
+    (cdc.db_snapshot_load, cdc_sql.DB_SNAPSHOT_LOAD),
+    (cdc.replica_against_export, cdc_sql.REPLICA_AGAINST_EXPORT),
+    (cdc.cdc_publish_daily, cdc_sql.CDC_PUBLISH_DAILY),
+    (topics.log_offset_gaps, log_sql.LOG_OFFSET_GAPS),
+    (topics.compact_log, log_sql.COMPACT_LOG),
     (orders.orders_quarantine, log_sql.ORDERS_QUARANTINE),
     (topics.sensor_quarantine, log_sql.SENSOR_QUARANTINE),
     (catalog.object_inventory, catalog_sql.OBJECT_INVENTORY),

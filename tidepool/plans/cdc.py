@@ -17,7 +17,7 @@ from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.sinks import sink_debezium
 from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
 from tidepool.session import scratch_dir, table_path, written_copy
-from tidepool.sources import cdc
+from tidepool.sources import cdc, snapshots, transactions
 from tidepool.sources.cdc import Field
 
 ACCOUNT_KEY = [Field("id", type="bigint")]
@@ -268,3 +268,28 @@ def cdc_replicate_source(spark: SparkSession, base_dir: str) -> DataFrame:
     for other in rows[1:]:
         union = union.unionByName(other, allowMissingColumns=True)
     return union
+
+
+def exported(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The exported splits, their rows, and the keyed changes of the feed."""
+    splits, rows = (spark.read.parquet(table_path(base_dir, name)) for name in ("db_snapshot_splits", "db_snapshot_rows"))
+    return splits, rows, snapshots.keyed_changes(feed(spark, base_dir), {table: key[0] for table, key in KEYED_TABLES.items()})
+
+
+def db_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upstream tables loaded from their exported splits, and brought up to date from each split's own position."""
+    return snapshots.load_and_follow(*exported(spark, base_dir)).select("table_name", "row_key", "row_json", "last_lsn")
+
+
+def replica_against_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differences between the exported rows and what the feed gives for the same keys at the same position."""
+    return snapshots.compare_with_export(*exported(spark, base_dir))
+
+
+def cdc_publish_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tables' changes in daily releases, a folder each, none of which holds half a transaction."""
+    changes = snapshots.keyed_changes(feed(spark, base_dir), {table: key[0] for table, key in KEYED_TABLES.items()})
+    releases = transactions.publish_by_day(changes, transactions.daily_cuts(feed(spark, base_dir)))
+    path = scratch_dir(spark, "daily_releases") + "/releases"
+    releases.write.partitionBy("publish_date").parquet(path)
+    return spark.read.schema(releases.schema).parquet(path).select(*releases.columns)

@@ -217,3 +217,49 @@ SELECT lsn,
   END
 FROM v
 """
+
+KEYED_CHANGES = """c AS (
+  SELECT DISTINCT lsn, tx_id, table_name, CASE WHEN op <> 'd' THEN after END AS row_json,
+         CAST(coalesce(after, before)::JSON->>(CASE table_name WHEN 'accounts' THEN 'id' WHEN 'devices' THEN 'device_id' ELSE 'order_id' END) AS BIGINT) AS k
+  FROM cdc_feed WHERE table_name IN ('accounts', 'devices', 'order_status')
+)"""
+
+DB_SNAPSHOT_LOAD = f"""
+WITH {KEYED_CHANGES},
+e AS (SELECT DISTINCT table_name, row_key AS k, row_json, snapshot_lsn AS lsn FROM db_snapshot_rows JOIN db_snapshot_splits USING (split_id)),
+later AS (
+  SELECT table_name, k, row_json, lsn FROM c WHERE k IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM db_snapshot_splits s WHERE s.table_name = c.table_name AND k >= key_from AND k < key_to AND lsn <= snapshot_lsn)
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name, k ORDER BY lsn DESC) AS n FROM (SELECT * FROM e UNION ALL SELECT * FROM later))
+SELECT table_name, k, row_json, lsn FROM r WHERE n = 1 AND row_json IS NOT NULL
+"""
+
+REPLICA_AGAINST_EXPORT = f"""
+WITH {KEYED_CHANGES},
+f AS (
+  SELECT split_id, c.table_name, k, arg_max(struct_pack(j := row_json), lsn).j AS f FROM c JOIN db_snapshot_splits s
+  ON s.table_name = c.table_name AND k >= key_from AND k < key_to AND lsn <= snapshot_lsn GROUP BY ALL
+),
+e AS (SELECT DISTINCT split_id, table_name, row_key AS k, row_json AS e FROM db_snapshot_rows JOIN db_snapshot_splits USING (split_id)),
+b AS (SELECT split_id, table_name, k, e, f FROM e FULL JOIN (SELECT * FROM f WHERE f IS NOT NULL) USING (split_id, table_name, k)),
+d AS (SELECT *, unnest(list_distinct(json_keys(e) || json_keys(f))) AS field FROM b WHERE e IS NOT NULL AND f IS NOT NULL)
+SELECT split_id, table_name, k, CASE WHEN f IS NULL THEN 'missing' ELSE 'extra' END, NULL, NULL, NULL FROM b WHERE e IS NULL OR f IS NULL
+UNION ALL
+SELECT split_id, table_name, k, 'different', field, e->>('$."' || field || '"'), f->>('$."' || field || '"') FROM d
+WHERE e->>('$."' || field || '"') IS DISTINCT FROM f->>('$."' || field || '"')
+"""
+
+CDC_PUBLISH_DAILY = f"""
+WITH {KEYED_CHANGES},
+l AS (SELECT DISTINCT lsn, tx_id, commit_ts FROM cdc_feed),
+t AS (SELECT tx_id, min(lsn) AS a, max(lsn) AS z FROM l GROUP BY tx_id),
+o AS (
+  SELECT lsn, max(commit_ts) OVER w AS latest, sum(CAST(lsn = a AS INTEGER) - CAST(lsn = z AS INTEGER)) OVER w AS unfinished
+  FROM l JOIN t USING (tx_id) WINDOW w AS (ORDER BY lsn)
+),
+cuts AS (SELECT CAST(latest AT TIME ZONE 'UTC' AS DATE) AS day, max(lsn) AS cut FROM o WHERE unfinished = 0 GROUP BY 1),
+p AS (SELECT c.*, (SELECT min(day) FROM cuts WHERE cut >= c.lsn) AS day FROM c WHERE k IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, table_name, k ORDER BY lsn DESC) AS n FROM p)
+SELECT day, table_name, k, cut, row_json FROM r JOIN cuts USING (day) WHERE n = 1
+"""

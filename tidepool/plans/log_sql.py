@@ -343,3 +343,17 @@ r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+LOG_OFFSET_GAPS = """
+WITH o AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o FROM message_log),
+r AS (SELECT topic, p, min(o) AS lo, max(o) AS hi FROM (SELECT *, o - row_number() OVER (PARTITION BY topic, p ORDER BY o) AS g FROM o) GROUP BY topic, p, g)
+SELECT topic, p, lo, hi, lo - lag(hi) OVER (PARTITION BY topic, p ORDER BY lo) - 1 FROM r
+"""
+
+COMPACT_LOG = """
+WITH m AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS n FROM message_log
+  WHERE topic IN ('shop.orders', 'shop.customers.cdc') AND key IS NOT NULL AND (value IS NULL OR coalesce(try(json_type(decode(value))) = 'OBJECT', false))
+)
+SELECT topic, "partition", "offset", "timestamp", key, value, headers FROM m WHERE n = 1
+"""

@@ -261,3 +261,17 @@ def conform_nested(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), lines.alias("lines"))
         .distinct()
     )
+
+
+# --- the log itself -----------------------------------------------------------------------
+
+def log_offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which offsets of each topic partition have landed, as unbroken ranges, and how many are missing before each."""
+    return logsrc.offset_ranges(message_log(spark, base_dir))
+
+
+def compact_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed topics' log with only the last usable message of each key, written as a log of its own."""
+    keyed = message_log(spark, base_dir).where(F.col("topic").isin("shop.orders", CUSTOMERS_TOPIC))
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value", "headers"]
+    return written_copy(logsrc.compact_keyed(keyed).select(*columns), "compacted_log")

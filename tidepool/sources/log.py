@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.times import utc_time
-from tidepool.functions.decode import utf8_text
+from tidepool.functions.decode import is_json_object, utf8_text
+from tidepool.operators.ordering import previous_in_key
 from tidepool.session import written_copy
 
 LOG_SCHEMA = T.StructType(
@@ -176,3 +177,34 @@ def source_progress(log: DataFrame) -> DataFrame:
         (F.max("offset") + 1).alias("next_offset"),
         F.count_distinct("offset").alias("messages"),
     )
+
+
+def offset_ranges(log: DataFrame) -> DataFrame:
+    """Unbroken ranges of landed offsets per topic and partition, and how many offsets are missing before each.
+
+    ``missing_before`` is null for a partition's first range.  A range begins
+    where the offset before it is missing, and ends at the last offset before
+    the next range.  Both look back along ranges of offsets that many tasks
+    share, so a large partition is not read by one task.
+    """
+    key = ["topic", "partition"]
+    offsets = written_copy(log.select(*key, "offset").distinct(), "offsets")
+    starts = previous_in_key(offsets, key, ["offset"], ["offset"]).where("_prev IS NULL OR _prev.offset < offset - 1")
+    starts = written_copy(starts.select(*key, F.col("offset").alias("first_offset"), F.col("_prev.offset").alias("_before"), (-F.col("offset")).alias("_back")), "offset_ranges")
+    following = previous_in_key(starts, key, ["_back"], ["_before"], prev="_next")
+    last = offsets.groupBy(*key).agg(F.max("offset").alias("_last"))
+    return following.join(last, key).select(
+        *key, "first_offset", F.coalesce("_next._before", "_last").alias("last_offset"), (F.col("first_offset") - F.col("_before") - 1).alias("missing_before"),
+    )
+
+
+def compact_keyed(log: DataFrame) -> DataFrame:
+    """The last usable message of every key and topic, all columns as they are.
+
+    Messages without a key, and values that are neither null nor a JSON object,
+    are dropped.  A null value stays, so that readers see the delete.
+    """
+    usable = log.where(F.col("key").isNotNull() & (F.col("value").isNull() | is_json_object(utf8_text("value"))))
+    rest = [c for c in log.columns if c not in ("topic", "key")]
+    latest = usable.groupBy("topic", "key").agg(F.max_by(F.struct(*rest), F.struct("offset", "partition")).alias("_m"))
+    return latest.select(*[c if c in ("topic", "key") else F.col("_m")[c].alias(c) for c in log.columns])
