@@ -7,9 +7,13 @@ changes from the previous version, which sinks and maintained views consume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.changes import changes_between
+from tidepool.operators.sinks import assert_unique_key
+from tidepool.operators.tables import assert_not_null
 from tidepool.streaming.batches import committed_attempts, write_batch_once
 
 
@@ -39,6 +43,15 @@ def store_version(df: DataFrame, target: str) -> int:
     return version
 
 
+def publish(df: DataFrame, target: str, not_null: Sequence[str] = (), key: Sequence[str] = (), key_enforced: bool = True) -> int:
+    """``store_version``, after checks: fails and writes nothing if a column of ``not_null`` holds a null or ``key`` is not unique."""
+    if not_null:
+        assert_not_null(df, not_null)
+    if key:
+        assert_unique_key(df, key, key_enforced)
+    return store_version(df, target)
+
+
 def read_current(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
     """The newest committed version of a stored state (or the given version)."""
     versions = committed_attempts(spark, target)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import catalog as cat
 from tidepool.operators import graph, sinks, tables
-from tidepool.session import table_path
+from tidepool.operators.views import publish
+from tidepool.session import scratch_dir, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -119,8 +120,13 @@ def objects_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assert_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Null counts of the columns a stored catalog view asserts not null."""
-    return tables.null_counts(_t(spark, base_dir, "catalog_objects"), ["id", "owner_id", "cluster_id", "comment"])
+    """Publish the catalog objects unless an asserted column holds nulls; returns the null counts of those columns."""
+    objects, asserted = _t(spark, base_dir, "catalog_objects"), ["id", "owner_id", "cluster_id", "comment"]
+    try:
+        publish(objects, scratch_dir(spark, "catalog_objects"), not_null=asserted)
+    except tables.NotNullViolation:
+        pass  # nothing was written; the counts say why
+    return tables.null_counts(objects, asserted)
 
 
 def keyed_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,5 +137,10 @@ def keyed_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Values of the declared sink key (object_id, name) held by more than one column row."""
-    return sinks.key_violations(_t(spark, base_dir, "object_columns"), ["object_id", "name"])
+    """Publish the columns unless their key (object_id, name) repeats; returns the values held by more than one row."""
+    columns, key = _t(spark, base_dir, "object_columns"), ["object_id", "name"]
+    try:
+        publish(columns, scratch_dir(spark, "object_columns"), key=key)
+    except sinks.KeyViolation:
+        pass  # nothing was written; the violations say why
+    return sinks.key_violations(columns, key)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.times import utc_day
 from tidepool.functions.encode import json_object
 from tidepool.operators.changes import BATCH, DIFF, consolidate
-from tidepool.operators.envelopes import TOMBSTONE, envelope_upsert
 from tidepool.operators.sinks import sink_debezium
 from tidepool.operators.tables import ColumnSpec, conform_json, not_null_violations
+from tidepool.operators.views import read_current, store_version
 from tidepool.session import scratch_dir, table_path, written_copy
 from tidepool.sources import cdc, snapshots, transactions
 from tidepool.sources.cdc import Field
@@ -57,8 +57,13 @@ def accounts_replica(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cdc_replicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The accounts table brought up to date from its snapshot and changes."""
-    return accounts_replica(spark, base_dir)
+    """The accounts table, stored from its snapshot rows and then brought up to date from the changes after them."""
+    changes, target = accounts_changes(spark, base_dir), scratch_dir(spark, "accounts")
+    snapshot = changes.where("op = 'r'")
+    store_version(cdc.cdc_replicate(snapshot, ACCOUNT_KEY, ACCOUNT_FIELDS), target)
+    state, _ = cdc.cdc_replicate_increment(read_current(spark, target), changes, ACCOUNT_KEY, ACCOUNT_FIELDS, applied=snapshot.agg(F.max("lsn")).first()[0])
+    store_version(state.select("id", *[f.name for f in ACCOUNT_FIELDS], "last_lsn"), target)
+    return read_current(spark, target)
 
 
 def ledger_replica(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,31 +92,30 @@ ROUTED_TABLES = [("public", "accounts"), ("shop", "order_status"), ("dbo", "devi
 
 
 def cdc_route_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Changes of the listed tables, each tagged with its target (the upstream table name)."""
-    routed = cdc.route_tables(spark, feed(spark, base_dir), ROUTED_TABLES)
-    return routed.select("target", "lsn", "op", "after", "before").distinct()
+    """Changes of the listed tables, each written to a folder of its own named after the upstream table."""
+    routed = cdc.route_tables(spark, feed(spark, base_dir), ROUTED_TABLES).select("target", "lsn", "op", "after", "before").distinct()
+    path = scratch_dir(spark, "routed_tables") + "/targets"
+    cdc.write_routed(routed, path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
 
 
 def cdc_backfill_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """After changing the table set, the full state of each newly added table (here devices).
 
-    Only tables in the new set and not the old one are rebuilt: the feed is
-    semi-joined to that configuration-sized list (broadcast after a size check).  Retired tables
-    yield nothing; tables in both sets are left as they are.
+    The stored set first holds accounts and order_status, then accounts and
+    devices: devices are loaded in full, accounts keep the files that they
+    have, and order_status leaves the set.
     """
     old, new = [("public", "accounts"), ("shop", "order_status")], [("public", "accounts"), ("dbo", "devices")]
+    changes = snapshots.keyed_changes(feed(spark, base_dir), {table: key[0] for table, key in KEYED_TABLES.items()})
+    latest = changes.groupBy("schema_name", "table_name", "row_key").agg(F.max_by(F.struct("row_json"), "lsn")["row_json"].alias("after"))
+    path = scratch_dir(spark, "table_set")
+    for tables in (old, new):
+        rows = cdc.route_tables(spark, latest.where("after IS NOT NULL"), tables).select("target", "row_key", "after")
+        cdc.apply_table_set(spark, rows, [table for _, table in tables], path)
     added, _retired = cdc.backfill_plan(spark, old, new)
-    ch = feed(spark, base_dir).join(added, ["schema_name", "table_name"], "left_semi")
-    rows = ch.select(
-        "table_name",
-        F.coalesce(
-            F.try_variant_get(F.try_parse_json("after"), "$.device_id", "bigint"),
-            F.try_variant_get(F.try_parse_json("before"), "$.device_id", "bigint"),
-        ).alias("device_id"),
-        "lsn", (F.col("op") == "d").alias(TOMBSTONE), "after",
-    )
-    state = envelope_upsert(rows, ["table_name", "device_id"], order=["lsn"])
-    return state.select("table_name", "device_id", "after")
+    held = cdc.read_table_set(spark, path).withColumnRenamed("target", "table_name")
+    return held.join(added, "table_name", "left_semi").select("table_name", F.col("row_key").alias("device_id"), "after")
 
 
 def cdc_source_progress(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,14 +163,10 @@ def accounts_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def account_ledger_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each live account's ledger entry count and balance (0 when it has none).
 
-    The ledger is aggregated per account from signed row counts before the
+    The ledger is aggregated per account from the counts of its rows before the
     join, so the join moves one row per account.
     """
-    from tidepool.sources.cdc import signed_rows
-
-    led = signed_rows(ledger_changes(spark, base_dir), LEDGER_FIELDS)
-    per_row = led.groupBy("account_id", "amount", "memo").agg(F.sum(DIFF).alias("_n")).where(F.col("_n") > 0)
-    per_account = per_row.groupBy("account_id").agg(
+    per_account = cdc.keyless_counts(ledger_changes(spark, base_dir), LEDGER_FIELDS).groupBy("account_id").agg(
         F.sum("_n").alias("entries"), F.sum(F.col("amount") * F.col("_n")).alias("_balance")
     )
     acc = accounts_replica(spark, base_dir).select("id", "full_name")

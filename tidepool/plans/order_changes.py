@@ -17,9 +17,11 @@ from tidepool.operators import changes as ch
 from tidepool.operators import maintain, sinks
 from tidepool.operators.envelopes import TOMBSTONE
 from tidepool.operators.ordering import previous_in_key
+from tidepool.operators.views import read_current, store_version
 from tidepool.plans.orders import decode_orders, order_state, orders_log
 from tidepool.plans.topics import CUSTOMERS_TOPIC, decode_customers, message_log
 from tidepool.session import scratch_dir, written_copy
+from tidepool.streaming.batches import read_batches, write_batch_once
 
 CUTOFF = "2026-02-01 00:00:00"
 FIRST_DAY = 20454  # 2026-01-01, in days since 1970-01-01
@@ -59,12 +61,15 @@ def changes_between(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order state at 2026-02-01 with its changes applied: equals the current state."""
+    """The order state at 2026-02-01, stored, and replaced by itself with all later changes: equals the current state."""
     # Batch 1 of the two-version changes is the state at the cut-off (all inserts from empty):
     # the changes are decoded and written once, and both the stored state and its diff come from them.
     c = written_copy(two_version_changes(spark, base_dir), "order-changes")
-    old = c.where(F.col(ch.BATCH) == 1).select(*ROW)
-    return ch.apply_changes(old, c.where(F.col(ch.BATCH) == 2), key=["order_key"]).select(*ROW)
+    target = scratch_dir(spark, "order_state")
+    store_version(c.where(F.col(ch.BATCH) == 1).select(*ROW), target)
+    new = ch.apply_changes(read_current(spark, target), c.where(F.col(ch.BATCH) == 2), key=["order_key"]).select(*ROW)
+    store_version(new, target)
+    return read_current(spark, target)
 
 
 def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,9 +106,11 @@ def orders_daily_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert messages for batch 1 (to 2026-02-01) and batch 2 (to now): JSON value or null."""
-    c = two_version_changes(spark, base_dir)
-    return sinks.sink_upsert(c, ["order_key"], ROW)
+    """Upsert messages for batch 1 (to 2026-02-01) and batch 2 (to now): JSON value or null, each batch written once."""
+    messages, target = written_copy(sinks.sink_upsert(two_version_changes(spark, base_dir), ["order_key"], ROW), "messages"), scratch_dir(spark, "order_messages")
+    for batch in (1, 2):
+        write_batch_once(messages.where(F.col(ch.BATCH) == batch), target, batch)
+    return read_batches(spark, target).select(*messages.columns)
 
 
 def sink_debezium(spark: SparkSession, base_dir: str) -> DataFrame:

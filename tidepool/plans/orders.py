@@ -15,7 +15,7 @@ from tidepool.functions.decode import (
 )
 from tidepool.operators.envelopes import TOMBSTONE, envelope_none, envelope_upsert, upsert_inline_errors
 from tidepool.operators.views import view
-from tidepool.session import table_path
+from tidepool.session import table_path, written_copy
 from tidepool.sources.log import read_log, source_table
 
 ORDERS_TOPIC = "shop.orders"
@@ -84,7 +84,7 @@ def orders_upsert_state(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_key", "offset", "partition", TOMBSTONE, *cols,
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
     )
-    return envelope_upsert(d, ["order_key"]).select("order_key", *cols, "src_partition", "src_offset")
+    return written_copy(envelope_upsert(d, ["order_key"]).select("order_key", *cols, "src_partition", "src_offset"), "orders")
 
 
 def envelope_none_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def envelope_none_orders(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("timestamp").alias("message_ts"),
         TOMBSTONE,
     )
-    return envelope_none(rows).distinct()
+    return written_copy(envelope_none(rows).distinct(), "order_messages")
 
 
 

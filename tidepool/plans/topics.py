@@ -76,8 +76,8 @@ def customer_state(spark: SparkSession, base_dir: str, before=None) -> DataFrame
 
 
 def customers_debezium_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current customer rows after applying every diff envelope of the customer topic."""
-    return customer_state(spark, base_dir)
+    """Current customer rows after applying every diff envelope of the customer topic, as a stored table."""
+    return written_copy(customer_state(spark, base_dir), "customers")
 
 
 def decode_key_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_csv_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, append-only sensor readings; rows with a bad field count or value are left out."""
     d = sensor_readings(spark, base_dir).where(F.col("reject_reason").isNull())
-    return d.select("sensor", "reading", "unit", "reading_time", "src_partition", "src_offset").distinct()
+    return written_copy(d.select("sensor", "reading", "unit", "reading_time", "src_partition", "src_offset").distinct(), "sensor_readings")
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def app_log_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic partition: the next offset to consume and the number of offsets seen."""
-    return logsrc.source_progress(message_log(spark, base_dir))
+    return written_copy(logsrc.source_progress(message_log(spark, base_dir)), "source_progress")
 
 
 def log_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tidepool.functions.times import utc_hour
 from tidepool.functions.crypto import hmac, hmac_pads
 from tidepool.functions.decode import is_json_object, json_field, json_variant, utf8_text
 from tidepool.operators import sinks
-from tidepool.session import table_path
+from tidepool.session import table_path, written_copy
 from tidepool.sources import webhooks as wh
 
 # Sender (x-event-type) -> (credential header, secret name).
@@ -91,7 +91,7 @@ def accepted_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def webhook_ingest_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per accepted request (valid credential, JSON-object body); retries count once."""
     a = accepted_requests(spark, base_dir)
-    return a.select("request_id", "received_at", "event_type", F.col("body_text").alias("body_json")).distinct()
+    return written_copy(a.select("request_id", "received_at", "event_type", F.col("body_text").alias("body_json")).distinct(), "accepted_requests")
 
 
 def webhook_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

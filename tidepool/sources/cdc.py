@@ -166,14 +166,14 @@ def signed_rows(changes: DataFrame, fields: Sequence[Field], position: str = "ls
     return out.select(*[f.name for f in fields], "_lsn", *keep, DIFF)
 
 
-def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
-    """Keyless replica as a multiset: identical rows repeat as often as they remain.
+def keyless_counts(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
+    """The distinct rows of a keyless table with the number ``_n`` of copies that remain.
 
     Changes apply in the order of their positions, and removing a copy that is
     not there does nothing.  So the copies left are the sum of a row's signs,
     less the lowest that the sum ever was below zero.  Signs are summed per row
-    and range of positions first, which keeps a frequent row spread over tasks;
-    then each remaining copy is emitted.  Changes must be distinct by position.
+    and range of positions first, which keeps a frequent row spread over tasks.
+    Changes must be distinct by position.
     """
     names = [f.name for f in fields]
     signed = signed_rows(changes, fields, position).withColumn("_range", F.floor(F.col("_lsn") / F.lit(DEFAULT_SPAN)))
@@ -181,8 +181,12 @@ def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position:
     ranges = signed.withColumn("_sum", F.sum(DIFF).over(within)).groupBy(*names, "_range").agg(F.sum(DIFF).alias("_total"), F.min("_sum").alias("_low"))
     earlier = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     lows = ranges.withColumn("_low", F.col("_low") + F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
-    counts = lows.groupBy(*names).agg((F.sum("_total") - F.least(F.min("_low"), F.lit(0))).alias("_n")).where(F.col("_n") > 0)
-    return expand_copies(counts, "_n", spread=True).select(*names)
+    return lows.groupBy(*names).agg((F.sum("_total") - F.least(F.min("_low"), F.lit(0))).alias("_n")).where(F.col("_n") > 0)
+
+
+def cdc_replicate_keyless(changes: DataFrame, fields: Sequence[Field], position: str = "lsn") -> DataFrame:
+    """Keyless replica as a multiset: identical rows repeat as often as they remain (see ``keyless_counts``)."""
+    return expand_copies(keyless_counts(changes, fields, position), "_n", spread=True).select(*[f.name for f in fields])
 
 
 def route_tables(spark: SparkSession, feed: DataFrame, tables: Sequence[tuple] | None = None) -> DataFrame:
