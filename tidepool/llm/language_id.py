@@ -19,11 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.texts import SLICE, ddl, record_batch
-from tidepool.session import written_copy
 
 ORDER, BITS = 3, 21  # 21 bits hold any code point
 DISCOUNT = 0.75
-MOST_GRAMS = 1_000_000  # (language, trigram) entries in a model; beyond that the rarest are left out
 CALIBRATION_GRAMS = 20  # shorter texts say little about what is usual in a language
 UNKNOWN = "und"
 
@@ -127,17 +125,10 @@ class LanguageModels:
 def learn_languages(docs: DataFrame) -> LanguageModels | None:
     """Models of all languages that ``docs`` names in ``lang``; None if there are none with letters.
 
-    The driver holds at most ``MOST_GRAMS`` counts.
+    Every trigram of every language counts, so a model grows with the letters
+    and languages in use, and the driver and each task hold it.
     """
-    counts = written_copy(count_trigrams(docs), "trigrams")
-    sizes = {int(k): n for k, n in counts.groupBy(F.floor(F.log2("n"))).count().collect()}
-    least, held = 0, 0
-    for k in sorted(sizes, reverse=True):
-        held += sizes[k]
-        if held > MOST_GRAMS:
-            least = k + 1
-            break
-    table = counts.where(F.col("n") >= 2**least).toArrow()
+    table = count_trigrams(docs).toArrow()
     if not table.num_rows:
         return None
     langs = sorted(set(table.column("lang").to_pylist()))

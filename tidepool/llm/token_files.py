@@ -80,6 +80,11 @@ class TokenFile:
         return self.raw[self.width * start : self.width * end].view(f"<u{self.width}")
 
 
+def part_number(path: str) -> int:
+    """The number that Spark gave a file's partition; names do not sort by it beyond 99,999."""
+    return int(path.rsplit("/", 1)[-1].split("-")[1])
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     """The written files; their bytes come along only where tasks can't map them by a local path."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).where("length > 0")
@@ -100,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
             for path, content in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 yield record_batch({"path": "string", "total": "long"}, [[path], [TokenFile(path, content).total]])
 
-    sizes = sorted(map(tuple, files.mapInArrow(totals, "path string, total long").collect()))
+    sizes = sorted(map(tuple, files.mapInArrow(totals, "path string, total long").collect()), key=lambda file: part_number(file[0]))
     bases = dict(zip([path for path, _ in sizes], accumulate((n for _, n in sizes), initial=0), strict=False))
     columns = {"doc_id": "long", "start": "long", "n_tokens": "long", "ids_crc32": "long"} | ({"ids": "array<long>"} if with_ids else {})
 
