@@ -1,15 +1,19 @@
 """Find e-mail addresses, IP addresses, card numbers and phone numbers, by patterns and by a trained tagger.
 
-The patterns give sure spans.  A character-level BiLSTM with a CRF, trained on
-labelled spans, adds what is written a little differently.  It reads
-overlapping windows around every digit and ``@``, without which a text has no
-data of these kinds.  Each window is decoded for itself; where windows
+The patterns give sure spans.  A character-level BiLSTM with a CRF adds what
+the patterns miss: addresses with a spelled-out or spaced ``@``, IP addresses
+with guarded dots, card numbers with other separators, and phone numbers
+without ``+``.  Such forms are written into stretches of the corpus, where their
+places are known, and the tagger is trained on those beside the patterns' own
+matches.  It reads overlapping windows around every digit and ``@`` or its
+spelling, without which a text has no data of these kinds.  Each window is decoded for itself; where windows
 disagree, the span that lies deepest inside its window stands.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Callable, Iterator
 
@@ -23,13 +27,15 @@ from tidepool.llm.texts import SLICE, ddl, record_batch
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 32
-TRAIN_TEXTS = 600  # texts with labelled spans that the tagger is trained on
+TRAIN_TEXTS = 600  # stretches of documents that the tagger is trained on
+WRITTEN = 1800  # forms beyond the patterns that are written into them
 BATCH = 2048  # windows decoded at a time
-TRIGGER = re.compile(r"[0-9@]")
+TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]+)+")
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -77,17 +83,47 @@ def window_tags(spans: list[Span], start: int) -> np.ndarray:
     return tags
 
 
+def other_form(rng: random.Random) -> tuple[int, str]:
+    """A made-up value in a form that the patterns miss, and its kind."""
+    kind = rng.randrange(len(KINDS))
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvwyz", k=rng.randint(3, 9)))
+    if kind == 0:
+        name = word() + rng.choice(["", ".", "_"]) + rng.choice([word(), digits(2)])
+        return kind, name + rng.choice([" @ ", " (at) ", "(at)", " [at] ", "[at]"]) + word() + rng.choice([".", " (dot) ", "(dot)", "[dot]"]) + rng.choice(["com", "org", "net", "example", "de"])
+    if kind == 1:
+        return kind, rng.choice(["[.]", "(.)"]).join(str(rng.randrange(256)) for _ in range(4))
+    if kind == 2:
+        number = digits(15)
+        number += next(d for d in "0123456789" if passes_luhn(number + d))
+        return kind, rng.choice([".", "/", "_"]).join(number[k : k + 4] for k in range(0, 16, 4))
+    shape = rng.choice(["0### #######", "0##/########", "(###) ###-####", "###-###-####", "###.###.####", "00## ### #######"])
+    return kind, "".join(digits(1) if c == "#" else c for c in shape)
+
+
+def write_form(text: str, rng: random.Random) -> tuple[str, Span]:
+    """``text`` with such a value between two of its words, and where it is."""
+    kind, value = other_form(rng)
+    at = rng.choice([m.end() for m in re.finditer(" ", text)] or [0])
+    return f"{text[:at]}{value} {text[at:]}", (at, kind, at + len(value))
+
+
 def train_tagger(texts: list[str], label: Callable[[str], list[Span]] = pattern_spans) -> Tagger | None:
-    """A tagger for the spans that ``label`` gives in ``texts``; None without any."""
-    codes, tags = [], []
-    for text in texts:
-        spans = label(text)
-        for start in windows_of(text)[:20]:
-            codes.append(encode_window(text[start : start + WINDOW], WINDOW))
-            tags.append(window_tags(spans, start))
-    if not any(t.any() for t in tags):
+    """A tagger for the spans that ``label`` gives in ``texts`` and for forms written into them; None without texts."""
+    if not texts:
         return None
-    return Tagger(len(KINDS)).fit(np.array(codes[: 2 * TRAIN_TEXTS]), np.array(tags[: 2 * TRAIN_TEXTS]))
+    rng, codes, tags = random.Random(0), [], []
+    for text in texts[:TRAIN_TEXTS]:
+        for start in windows_of(text)[:4]:
+            codes.append(encode_window(text[start : start + WINDOW], WINDOW))
+            tags.append(window_tags(label(text), start))
+    for _ in range(WRITTEN):
+        text, span = write_form(rng.choice(texts), rng)
+        start = max(0, span[0] - rng.randrange(WINDOW))
+        spans = [s for s in label(text) if s[2] <= span[0] or span[2] <= s[0]]
+        codes.append(encode_window(text[start : start + WINDOW], WINDOW))
+        tags.append(window_tags([*spans, span], start))
+    return Tagger(len(KINDS)).fit(np.array(codes), np.array(tags))
 
 
 def tagged_spans(tags: np.ndarray, start: int, size: int, last: bool) -> list[tuple[int, Span]]:
@@ -114,7 +150,7 @@ def plausible(text: str, span: Span) -> bool:
     part = text[start:end]
     digits = "".join(c for c in part if "0" <= c <= "9")
     if kind == 0:
-        return "@" in part and "." in part
+        return bool(SPELLED.fullmatch(part))
     return len(digits) >= (0, 4, 13, 9)[kind] and not any(c.isalpha() for c in part) and (kind != 2 or passes_luhn(digits))
 
 
