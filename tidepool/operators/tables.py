@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.decode import json_variant
+from tidepool.session import written_copy
 
 
 @dataclass(frozen=True)
@@ -144,20 +144,6 @@ def default_index_keys(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if groupable(f.dataType)]
 
 
-def index(df: DataFrame, keys: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """Keep a relation hash-partitioned and sorted by ``keys`` and persisted for repeated use.
-
-    Joins and aggregations on the same keys reuse the partitioning without a
-    new shuffle; lookups by key scan sorted partitions.  The rows are unchanged.
-    All rows of one key share a partition, so a key holding a large share of
-    the rows makes one large partition (adaptive skew handling splits it again
-    at join time); ``write_index`` gives a durable layout that spreads it.
-    """
-    keys = list(keys or default_index_keys(df))
-    parted = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
-    return parted.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def write_index(df: DataFrame, keys: Sequence[str], path: str, buckets: int = 64, files: int | None = None) -> None:
     """Durable keyed layout: one folder per hash bucket of the key, files sorted by the key.
 
@@ -184,6 +170,33 @@ def read_index(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("_bucket")
 
 
+def store_index(df: DataFrame, keys: Sequence[str], name: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Keep a relation as the table ``name`` under a new ``path``, bucketed and sorted by ``keys``.
+
+    Joins and groupings on the keys read the table where it lies, without a
+    shuffle; ``join_index`` joins rows to it.  ``buckets`` defaults to the
+    session's shuffle partitions.
+    """
+    spark, keys = df.sparkSession, list(keys)
+    n = min(100_000, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))  # Spark's own limit
+    df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def join_index(rows: DataFrame, indexed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of ``rows`` with a stored index that has one row per key; the index is not shuffled.
+
+    Keys that hold over a thousandth of all rows, fewer than a thousand, get
+    their index rows by broadcast, so that their own rows stay spread over
+    tasks.  ``rows`` is read three times and should be a written table.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    frequent = F.broadcast(written_copy(counts.where(F.col("_n") * 1000 > F.lit(rows.count())).select(*keys), "frequent_keys"))
+    rest = rows.join(frequent, keys, "left_anti").join(indexed.hint("merge"), keys)
+    return rows.join(F.broadcast(indexed.join(frequent, keys, "left_semi")), keys).unionByName(rest)
+
+
 def lookup(indexed: DataFrame, **values) -> DataFrame:
     """Rows of an indexed relation with the given key values (null matches null)."""
     cond = None

@@ -130,10 +130,9 @@ def assert_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyed_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Catalog objects kept partitioned and sorted by (schema_id, name) for lookups and joins."""
-    idx = tables.index(_t(spark, base_dir, "catalog_objects").select("id", "schema_id", "name", "object_type"),
-                       ["schema_id", "name"])
-    return idx
+    """Catalog objects stored in buckets, sorted by (schema_id, name), for lookups and joins that do not move them."""
+    objects, path = _t(spark, base_dir, "catalog_objects").select("id", "schema_id", "name", "object_type"), scratch_dir(spark, "objects_by_name")
+    return tables.store_index(objects, ["schema_id", "name"], f"objects_by_name_{path.rsplit('/', 1)[-1]}", f"{path}/index")
 
 
 def sink_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
