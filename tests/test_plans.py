@@ -22,15 +22,24 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plans of all frames that a job writes on its way, in order."""
+    plans, frame = [], type(spark.range(1))
+    monkeypatch.setattr(frame, "write", property(lambda self, write=frame.write: plans.append(plan_text(self)) or write.fget(self)))
+    return plans
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
-def test_plan_shape(spark, sf001, job):
-    text = plan_text(job(spark, sf001))
+def test_plan_shape(spark, sf001, job, written):
+    text = "\n".join([plan_text(job(spark, sf001)), *written])
     for op in FORBIDDEN:
         assert op not in text, f"{job.__name__} plans {op}"
 
 
-def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
-    text = plan_text(orders.orders_upsert_state(spark, sf001))
+def test_topic_filter_and_columns_reach_the_scan(spark, sf001, written):
+    orders.orders_upsert_state(spark, sf001)
+    [text] = written
     assert "EqualTo(topic,shop.orders)" in text
     assert "headers" not in text.split("ReadSchema:")[1].split("\n")[0]
 
