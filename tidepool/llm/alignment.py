@@ -27,7 +27,7 @@ from tidepool.llm.tokens import TextEncoder
 from tidepool.session import written_copy
 
 CUT = re.compile(r"(?<=\S) ")  # a space after a visible character
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 LONGEST_KNOWN = 64  # characters of a word that is worth remembering
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 TEXT_COLUMNS = {"digest": "binary", "copies": "long", **dict.fromkeys(COUNTS, "long"), "groups_sha256": "string", "links": "array<long>"}
