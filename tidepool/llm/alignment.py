@@ -110,6 +110,11 @@ def aligner(bytes_file: str, pieces_file: str) -> Aligner:
     return _aligners[bytes_file, pieces_file]
 
 
+def forget_aligner() -> None:
+    """Free the worker's memory of words, which may serve other tasks."""
+    _aligners.clear()
+
+
 def aligned_texts(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
     """One written row per distinct text that is neither null nor empty: copies, counts, the groups' digest, and its links.
 
@@ -156,6 +161,7 @@ def align_documents(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataF
     columns = {k: v for k, v in TEXT_COLUMNS.items() if k != "links"} | {"n_best": "long", "count_sum": "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_aligner()
         pairs, n, is_best = tables.value
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
