@@ -1,8 +1,9 @@
-"""Transitive closure against breadth-first search on small graphs built here."""
+"""Graph jobs against breadth-first search on small graphs built here."""
 
+import random
 from collections import deque
 
-from tidepool.operators.graph import transitive_closure
+from tidepool.operators.graph import labels_on_every_path, transitive_closure
 
 
 def brute_closure(edges, ignore_self=True):
@@ -53,3 +54,28 @@ def test_closure_keeps_self_edges_when_asked(spark):
 def test_closure_of_no_edges_is_empty(spark):
     df = spark.createDataFrame([], "object_id string, referenced_object_id string")
     assert transitive_closure(df).count() == 0
+
+
+def test_labels_on_every_path(spark):
+    """Removing the objects of a label must cut exactly the pairs that have it; over 64 labels, cycles and missing ones included."""
+    rng = random.Random(5)
+    for n_labels in (3, 70):
+        nodes = [f"n{i}" for i in range(40)]
+        edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(70)]
+        label = {x: rng.choice([None, *[f"c{i}" for i in range(n_labels)]]) for x in nodes[3:]} | {f"other{i}": f"c{i}" for i in range(n_labels)}
+        starts, ends = nodes[:12], nodes[8:30]
+
+        def reached(start, down=None):
+            found, todo = set(), [start]
+            while todo:
+                x = todo.pop()
+                if x not in found and (down is None or label.get(x) != down):
+                    found.add(x)
+                    todo += [b for a, b in edges if a == x]
+            return found
+
+        want = {(s, e, c) for c in set(label.values()) - {None} for s in starts for e in (reached(s) - reached(s, c)) & set(ends)}
+        ids = [spark.createDataFrame([(x,) for x in some], "id string") for some in (starts, ends)]
+        got = labels_on_every_path(*ids, spark.createDataFrame(edges, "object_id string, referenced_object_id string"), spark.createDataFrame(list(label.items()), "id string, label string"))
+        rows = [tuple(r) for r in got.collect()]
+        assert want and len(rows) == len(set(rows)) and set(rows) == want

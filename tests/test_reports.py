@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import assert_same, duck
 from tidepool.operators.ordering import running_max
 from tidepool.operators.payloads import csv_records
-from tidepool.plans import access, cdc, history, reports_sql, suppliers
+from tidepool.plans import access, catalog, catalog_sql, cdc, history, reports_sql, suppliers, topics
 
 CASES = [
     (history.accounts_history, reports_sql.ACCOUNTS_HISTORY),
@@ -19,6 +19,10 @@ CASES = [
     (access.invalid_privileges, reports_sql.INVALID_PRIVILEGES),
     (access.environment_inventory, reports_sql.ENVIRONMENT_INVENTORY),
     (suppliers.local_supplier_revenue, reports_sql.LOCAL_SUPPLIER_REVENUE),
+    (topics.app_log_latency, reports_sql.APP_LOG_LATENCY),
+    (access.default_grant_gaps, reports_sql.DEFAULT_GRANT_GAPS),
+    (catalog.cluster_outage_impact, catalog_sql.CLUSTER_OUTAGE_IMPACT),
+    (catalog.database_drift, catalog_sql.DATABASE_DRIFT),
 ]
 
 
@@ -48,6 +52,22 @@ def test_deliveries_match_the_csv_module(spark, folder):
     assert {r[:2] for r in suppliers.csv_rejects(spark, base).collect()} == rejected
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stock_adds_up(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = {}
+    for r in suppliers.csv_load_by_header(spark, base).collect():
+        want.setdefault(r.sku, [0, 0])[0] += int(r.quantity)
+    orders = duck(base).execute(f"""
+        WITH {reports_sql.ORDER_MESSAGES}, last AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY k ORDER BY o DESC, p DESC) = 1),
+        lines AS (SELECT unnest(CAST(v->'lines' AS JSON[])) AS line FROM last WHERE NOT gone AND coalesce(lower(trim(v->>'status')), '') <> 'cancelled')
+        SELECT line->>'sku', CAST(line->>'qty' AS BIGINT) FROM lines""").fetchall()
+    for sku, units in orders:
+        want.setdefault(sku, [0, 0])[1] += units
+    got = {r.sku: tuple(r)[1:] for r in suppliers.stock_by_sku(spark, base).collect()}
+    assert orders and got == {sku: (a, b, a - b) for sku, (a, b) in want.items()}
+
+
 def test_csv_records(spark):
     texts = ['a,b\n1,"x,\n""y"""\r\n ,\n', 'a\r\n"1"2\n\nz', "", ",\n,"]
     files = spark.createDataFrame(list(enumerate(texts)), "id int, text string")

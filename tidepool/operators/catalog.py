@@ -224,3 +224,24 @@ def objects_per_owner(objects: DataFrame, dims: DataFrame) -> DataFrame:
     counts = objects.groupBy("owner_id", "object_type").agg(F.count(F.lit(1)).alias("objects"))
     roles = dims.where(F.col("kind") == "role").select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name")).distinct()
     return counts.join(roles, "owner_id", "left").select("owner_id", "object_type", "owner_name", "objects")
+
+
+def column_drift(columns: DataFrame, objects: DataFrame, dims: DataFrame, main: str, staging: str) -> DataFrame:
+    """Columns whose sets of definitions differ between the databases ``main`` and ``staging``.
+
+    A definition is the type, and whether nulls are refused.  Columns correspond
+    by the names of their schema, relation and column; if several relations of a
+    database share their names, the definitions of all of them count.  A column
+    that a database lacks has no definitions there.
+    """
+    databases = dims_of(dims, "database", "database").where(F.col("database_name").isin(main, staging))
+    schemas = dims_of(dims, "schema", "schema", with_parent=True).join(databases, F.col("schema_parent_id") == F.col("database_id"))
+    relations = objects.select(F.col("id").alias("object_id"), F.col("name").alias("relation_name"), "schema_id").join(schemas, "schema_id")
+    placed = columns.select("object_id", F.col("name").alias("column_name"), F.concat("type", F.when(F.col("nullable"), "").otherwise(" not null")).alias("definition"))
+
+    def definitions(database: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("database_name") == database, F.col("definition"))))
+
+    both = placed.join(relations, "object_id").groupBy("schema_name", "relation_name", "column_name").agg(
+        definitions(main).alias("main_definitions"), definitions(staging).alias("staging_definitions"))
+    return both.where("main_definitions <> staging_definitions")

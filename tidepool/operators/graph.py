@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import scratch_dir
+from tidepool.session import scratch_dir, written_copy
 
 
 def distinct_edges(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
@@ -67,3 +67,52 @@ def transitive_closure(edges: DataFrame, ignore_self: bool = True) -> DataFrame:
         rounds.append(path)
         delta = spark.read.parquet(path)
         known = spark.read.parquet(*rounds)
+
+
+def labels_on_every_path(starts: DataFrame, ends: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows (object_id, ancestor_id, label): each path from the start to the end meets an object with the label.
+
+    ``starts`` and ``ends`` have an ``id``; ``labels`` has (id, label), where an
+    object has one label or none.  The ends of a path belong to it.  Without the
+    objects of such a label, the start no longer reaches the end.
+
+    The labels that all known paths to an object share are kept as bits, 64
+    labels a row.  Each round passes the sets that were new or lost a label on
+    to the next objects, where they are intersected, so the rows are those of
+    the reachable pairs, however many paths there are, and cycles end because
+    sets only shrink.  Rounds are written like those of ``transitive_closure``.
+    Labels are numbered in one task, so they should be few, like clusters.
+    """
+    spark, pair = edges.sparkSession, ["object_id", "ancestor_id", "block"]
+    names = labels.select("label").union(spark.range(1).select(F.lit(None).cast("string"))).distinct()
+    names = written_copy(names.withColumn("number", F.row_number().over(Window.orderBy(F.asc_nulls_first("label"))) - 1), "labels")  # 0: no label
+    numbered = labels.where("label is not null").join(names, "label").select("id", "number")
+    last_block = (names.count() - 1) // 64
+
+    def marked(rows: DataFrame, node: str) -> DataFrame:
+        """``rows`` with the block and bit of the node's label."""
+        number = F.coalesce("number", F.lit(0))
+        return rows.join(numbered.withColumnRenamed("id", node), node, "left").withColumns(
+            {"at": F.floor(number / 64).cast("int"), "bit": F.expr("shiftleft(1L, coalesce(number, 0) % 64)")}).drop("number")
+
+    bit_here = F.when(F.col("at") == F.col("block"), F.col("bit")).otherwise(0)
+    steps = written_copy(marked(distinct_edges(edges), "referenced_object_id"), "labelled_edges").withColumnRenamed("object_id", "ancestor_id")
+    delta = marked(starts.select(F.col("id").alias("object_id")).distinct(), "object_id").select(
+        "object_id", F.col("object_id").alias("ancestor_id"), "at", "bit", F.explode(F.sequence(F.lit(0), F.lit(last_block))).alias("block"))
+    delta = delta.select(*pair, bit_here.alias("shared"))
+    rounds = []
+    for r in count():
+        seen, path = Observation(f"labels-{r}"), scratch_dir(spark, "label-round")
+        delta.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        if seen.get["n"] == 0:
+            break
+        rounds.append(path)
+        known = spark.read.parquet(*rounds)
+        onward = spark.read.parquet(path).join(steps, "ancestor_id").select(
+            "object_id", F.col("referenced_object_id").alias("ancestor_id"), "block", F.col("shared").bitwiseOR(bit_here).alias("shared"), F.lit(None).cast("long").alias("before"))
+        merged = onward.unionByName(known.withColumn("before", F.col("shared"))).groupBy(*pair).agg(F.bit_and("shared").alias("shared"), F.bit_and("before").alias("before"))
+        delta = merged.where("before is null or before <> shared").drop("before")
+    found = spark.read.schema("object_id string, ancestor_id string, block int, shared long").parquet(*rounds, path)
+    found = found.join(ends.select(F.col("id").alias("ancestor_id")), "ancestor_id", "left_semi").groupBy(*pair).agg(F.bit_and("shared").alias("shared"))
+    bits = found.select("object_id", "ancestor_id", F.expr("explode(transform(filter(sequence(0, 63), b -> getbit(shared, b) = 1), b -> block * 64 + b))").alias("number"))
+    return bits.join(names.where("label is not null"), "number").select("object_id", "ancestor_id", "label")

@@ -78,3 +78,23 @@ def environment_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return placed.join(uses, ["kind", "id"], "left").select(
         "kind", "id", "name", F.when(F.col("kind") == "connection", F.col("schema_name")).alias("schema_name"), "database_name",
         F.when(F.col("kind") == "cluster", F.col("size")).alias("size"), F.coalesce("objects", F.lit(0)).alias("objects"))
+
+
+def default_grant_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Privileges that default rules would give on existing objects if they were created now, but that are not held.
+
+    A rule counts for objects of its type whose owner it names, or of any owner
+    for PUBLIC's id, and only in the database and schema it names, if any.
+    Privileges held through PUBLIC or a membership do not fill a gap.
+    """
+    schemas = read_table(spark, base_dir, "catalog_dims").where("kind = 'schema'").select(F.col("id").alias("schema_id"), F.col("parent_id").alias("database_id")).distinct()
+    objects = read_table(spark, base_dir, "catalog_objects")
+    owned = objects.join(schemas, "schema_id", "left").select(
+        F.col("id").alias("object_id"), "object_type", "schema_id", "database_id", F.explode(F.array("owner_id", F.lit("p"))).alias("role_id"))
+    rules = read_table(spark, base_dir, "default_privileges").select(
+        "object_type", "role_id", F.col("database_id").alias("in_database"), F.col("schema_id").alias("in_schema"),
+        F.when(F.col("grantee_id") == "p", PUBLIC).otherwise(F.col("grantee_id")).alias("grantee"), F.explode(privilege_names(F.col("privileges"))).alias("privilege"))
+    due = owned.join(rules, ["object_type", "role_id"]).where(
+        "(in_database is null or in_database = database_id) and (in_schema is null or in_schema = schema_id)")
+    due = due.select("object_id", "grantee", "privilege", "object_type").distinct()
+    return due.join(held_privileges(objects), ["object_id", "grantee", "privilege"], "left_anti")

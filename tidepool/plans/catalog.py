@@ -114,6 +114,21 @@ def drop_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def cluster_outage_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cluster: the sinks that stop getting data from a source while it is down, as every chain between them needs it."""
+    objects = _t(spark, base_dir, "catalog_objects")
+    sinks_, sources = (objects.where(F.col("object_type") == kind).select("id") for kind in ("sink", "source"))
+    needed = graph.labels_on_every_path(sinks_, sources, _t(spark, base_dir, "object_edges"), objects.select("id", F.col("cluster_id").alias("label")))
+    clusters = cat.dims_of(_t(spark, base_dir, "catalog_dims"), "cluster", "cluster")
+    return needed.withColumnRenamed("label", "cluster_id").join(clusters, "cluster_id", "left").select(
+        "cluster_id", "cluster_name", F.col("object_id").alias("sink_id"), F.col("ancestor_id").alias("source_id"))
+
+
+def database_drift(spark: SparkSession, base_dir: str, main: str = "main", staging: str = "staging") -> DataFrame:
+    """Columns whose definitions differ between two databases, with the definitions each of them has."""
+    return cat.column_drift(_t(spark, base_dir, "object_columns"), _t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "catalog_dims"), main, staging)
+
+
 def objects_per_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Object counts per owner role and object type."""
     return cat.objects_per_owner(_t(spark, base_dir, "catalog_objects"), _t(spark, base_dir, "catalog_dims"))

@@ -192,3 +192,31 @@ SELECT id, schema_id, name, object_type FROM catalog_objects
 SINK_KEY_VIOLATIONS = """
 SELECT object_id, name, count(*) FROM object_columns GROUP BY ALL HAVING count(*) > 1
 """
+
+# Follows the edges once with all clusters up and once without each cluster.
+CLUSTER_OUTAGE_IMPACT = """
+WITH RECURSIVE c AS (SELECT DISTINCT cluster_id FROM catalog_objects WHERE cluster_id IS NOT NULL),
+r AS (
+  SELECT id AS sink_id, down, id AS node FROM catalog_objects, (SELECT cluster_id AS down FROM c UNION ALL SELECT '')
+  WHERE object_type = 'sink' AND cluster_id IS DISTINCT FROM down
+  UNION
+  SELECT r.sink_id, r.down, e.referenced_object_id FROM r JOIN object_edges e ON e.object_id = r.node
+  LEFT JOIN catalog_objects o ON o.id = e.referenced_object_id WHERE o.cluster_id IS DISTINCT FROM r.down
+)
+SELECT c.cluster_id, d.name, r.sink_id, r.node FROM r JOIN catalog_objects s ON s.id = r.node AND s.object_type = 'source' CROSS JOIN c
+LEFT JOIN (SELECT DISTINCT id, name FROM catalog_dims WHERE kind = 'cluster') d ON d.id = c.cluster_id
+WHERE r.down = '' AND (r.sink_id, c.cluster_id, r.node) NOT IN (SELECT (sink_id, down, node) FROM r)
+"""
+
+DATABASE_DRIFT = """
+WITH t AS (
+  SELECT d.name AS db, s.name AS schema_name, o.name AS relation_name, k.name AS column_name, k.type || if(k.nullable, '', ' not null') AS def
+  FROM object_columns k JOIN catalog_objects o ON o.id = k.object_id
+  JOIN catalog_dims s ON s.kind = 'schema' AND s.id = o.schema_id JOIN catalog_dims d ON d.kind = 'database' AND d.id = s.parent_id
+), g AS (
+  SELECT schema_name, relation_name, column_name, coalesce(list_sort(list(DISTINCT def) FILTER (db = 'main')), []) AS m,
+    coalesce(list_sort(list(DISTINCT def) FILTER (db = 'staging')), []) AS s
+  FROM t WHERE db IN ('main', 'staging') GROUP BY ALL
+)
+SELECT * FROM g WHERE m <> s
+"""

@@ -92,3 +92,34 @@ SELECT r_name, n_name, year(o_orderdate) AS y, count(*), sum(l_extendedprice::DO
 FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey JOIN supplier ON l_suppkey = s_suppkey AND s_nationkey = c_nationkey
 JOIN nation ON n_nationkey = s_nationkey JOIN region ON r_regionkey = n_regionkey WHERE o_orderdate IS NOT NULL GROUP BY ALL
 """
+
+APP_LOG_LATENCY = r"""
+WITH m AS (
+  SELECT DISTINCT "partition", "offset", decode(key) AS service,
+    regexp_extract(TRY(decode(value)), '^\s*(\w+) (\d{4}-\d\d-\d\d)T[0-9:.]+Z request took (\d+) ms\s*$', ['level', 'day', 'ms']) AS x
+  FROM message_log WHERE topic = 'app.logs' AND value IS NOT NULL
+), n AS (
+  SELECT service, x.day::DATE AS day, upper(x.level) = 'ERROR' AS bad, x.ms::BIGINT AS ms,
+    row_number() OVER (PARTITION BY service, x.day ORDER BY x.ms::BIGINT) AS place, count(*) OVER (PARTITION BY service, x.day) AS total
+  FROM m WHERE x.ms <> ''
+)
+SELECT service, day, count(*), count(*) FILTER (bad), max(ms) FILTER (place = (total + 1) // 2), max(ms) FILTER (place = (total * 99 + 99) // 100), max(ms) FROM n GROUP BY ALL
+"""
+
+DEFAULT_GRANT_GAPS = """
+WITH names(letter, privilege) AS (VALUES ('r', 'SELECT'), ('a', 'INSERT'), ('w', 'UPDATE'), ('d', 'DELETE'), ('U', 'USAGE'), ('C', 'CREATE'),
+  ('R', 'CREATEROLE'), ('B', 'CREATEDB'), ('N', 'CREATECLUSTER'), ('P', 'CREATENETWORKPOLICY')),
+items AS (SELECT id, unnest(privileges) AS item, generate_subscripts(privileges, 1) AS place FROM catalog_objects),
+held AS (
+  SELECT id, split_part(item, '=', 1) AS grantee, arg_max(split_part(split_part(item, '=', 2), '/', 1), place) AS letters
+  FROM items WHERE item LIKE '%=%/%' GROUP BY ALL
+), due AS (
+  SELECT DISTINCT o.id, if(r.grantee_id = 'p', '', r.grantee_id) AS grantee, n.letter, n.privilege, o.object_type
+  FROM catalog_objects o LEFT JOIN catalog_dims s ON s.kind = 'schema' AND s.id = o.schema_id
+  JOIN default_privileges r ON r.object_type = o.object_type AND r.role_id IN ('p', o.owner_id)
+    AND (r.database_id IS NULL OR r.database_id = s.parent_id) AND (r.schema_id IS NULL OR r.schema_id = o.schema_id)
+  JOIN names n ON contains(r.privileges, n.letter)
+)
+SELECT due.id, if(due.grantee = '', 'PUBLIC', due.grantee), privilege, object_type FROM due LEFT JOIN held ON held.id = due.id AND held.grantee = due.grantee
+WHERE NOT coalesce(contains(held.letters, due.letter), false)
+"""

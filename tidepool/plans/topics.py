@@ -3,7 +3,7 @@ sensor CSV readings, application log lines, and the log's own metadata."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.times import utc_time
@@ -146,6 +146,34 @@ def app_log_text(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: Level, UTC time and milliseconds of a served request.
+REQUEST_LINE = r"^\s*(\w+) (\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?Z) request took (\d+) ms\s*$"
+
+
+def app_log_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, errors and response times of each service and UTC day, from the lines that tell of a served request.
+
+    Lines are first counted per number of milliseconds.  The exact percentiles
+    then come from running totals over at most as many rows as a service has
+    different response times in a day.
+    """
+    text = utf8_text("value")
+    level, time, ms = (F.regexp_extract(text, REQUEST_LINE, k) for k in (1, 2, 3))
+    log = message_log(spark, base_dir, APP_LOGS_TOPIC).where(text.rlike(REQUEST_LINE) & time.try_cast("timestamp").isNotNull())
+    lines = logsrc.distinct_messages(
+        log, "partition", "offset", F.col("key").cast("string").alias("service"), F.left(time, F.lit(10)).cast("date").alias("day"),
+        (F.upper(level) == "ERROR").alias("is_error"), ms.try_cast("bigint").alias("ms")).where("ms is not null")
+    counts = lines.groupBy("service", "day", "ms").agg(F.count("*").alias("n"), F.count_if("is_error").alias("errors"))
+    own = Window.partitionBy("service", "day")
+    counts = counts.withColumns({"so_far": F.sum("n").over(own.orderBy("ms")), "total": F.sum("n").over(own)})
+
+    def percentile(percent: int):
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("ms"))).alias(f"p{percent}_ms")
+
+    return counts.groupBy("service", "day").agg(
+        F.sum("n").alias("requests"), F.sum("errors").alias("errors"), percentile(50), percentile(99), F.max("ms").alias("max_ms"))
+
+
 # --- the log itself ----------------------------------------------------------------------------
 
 def source_progress(spark: SparkSession, base_dir: str) -> DataFrame:
