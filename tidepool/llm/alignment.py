@@ -5,7 +5,7 @@ aligned once, however many documents hold it.  Its pairs of ids count as often
 as the text occurs.  The measures then go back to the documents by digest.
 
 Both tokenizers cut a text before a space that follows a visible character, so
-it is aligned word by word, and words that a task has met before are looked up.
+it is encoded word by word, and words that a task has met before are looked up.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,10 @@ class Aligner:
         letters = byte_characters()
         self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in Tokenizer.from_file(bytes_file).get_vocab(with_added_tokens=False).items()}
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.a_size = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+        self.b_size = np.array([len(x) for x in self.b_bytes])
+        # Each id as text with what follows it: a comma, or the end of its side of a group.
+        self.a_text, self.b_text = (np.array([[f"{i}{after}" for i in range(len(sizes))] for after in ends], "S") for sizes, ends in ((self.a_size, ",|"), (self.b_size, ",;")))
         self.known: dict[str, tuple | None] = {}
         self.before: dict[str, tuple | None] = {}  # words known before the last ones filled the memory
 
@@ -59,25 +64,36 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def word(self, word: str, b: list[int]) -> tuple | None:
-        """Groups as text, numbers of ids and groups, and linked pairs of a word after a space; None if its bytes are not kept."""
-        a, b = array("I", self.a.word(word)).tolist(), b or [self.b.piece_to_id("▁")]
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == (" " + word).encode():
-            return None
-        groups, links, at_a, at_b, to_b, end_a, end_b = [], [], 0, 0, 0, 0, 0
-        for to_a, part in enumerate(a_parts, 1):
-            end_a += len(part)
-            while end_b < end_a:
-                end_b += len(b_parts[to_b])
-                to_b += 1
-            if end_a == end_b:
-                last_a, last_b = a[to_a - 1], b[to_b - 1]
-                one_each = to_a - at_a == to_b - at_b == 1
-                groups.append(f"{last_a}|{last_b}" if one_each else f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
-                links.append(last_a * len(self.b_bytes) + last_b)
-                at_a, at_b = to_a, to_b
-        return ";".join(groups), len(a), len(b), len(groups), array("q", links).tobytes()
+    def keeps(self, words: list[str], a: list[bytes], b: list[list[int]]) -> bool:
+        """Whether the ids of both sides have exactly the bytes of the words, each after a space."""
+        whole = " ".join(["", *words]).encode()
+        return (b"".join(map(self.a_bytes.__getitem__, array("I", b"".join(a)))) == whole
+                and b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(b))) == whole)
+
+    def encoded(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of A and of B of each word after a space; None if a tokenizer does not keep its bytes."""
+        a = list(map(self.a.word, words))
+        b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode(words, num_threads=1)]
+        pairs = list(zip(a, [array("I", ids).tobytes() for ids in b], strict=True))
+        if self.keeps(words, a, b):
+            return pairs
+        return [pair if self.keeps([word], [one], [other]) else None for word, one, other, pair in zip(words, a, b, pairs, strict=True)]
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The groups of a text as ``a1,a2|b1;a3|b2``, and its links, one for each group.
+
+        Both sides have the same bytes, so a group ends where tokens of both end.
+        """
+        to_a, to_b = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        ends = np.zeros((2, to_a[-1] + 1), bool)
+        ends[0, to_a] = ends[1, to_b] = True
+        cut_a, cut_b = ends[1, to_a], ends[0, to_b]
+        last_a, last_b = np.flatnonzero(cut_a), np.flatnonzero(cut_b)
+        b_before, a_before = np.concatenate([[0], last_b + 1]), last_a + 1
+        parts = np.empty(len(a) + len(b), self.a_text.dtype)
+        parts[np.arange(len(a)) + b_before[np.cumsum(cut_a) - cut_a]] = self.a_text[cut_a.view("i1"), a]
+        parts[np.arange(len(b)) + a_before[np.cumsum(cut_b) - cut_b]] = self.b_text[cut_b.view("i1"), b]
+        return parts.tobytes().replace(b"\0", b"")[:-1], a[last_a].astype("i8") * len(self.b_bytes) + b[last_b]
 
     def __call__(self, text: str) -> tuple[int, int, int, int, str, np.ndarray]:
         """Numbers of ids of A and B, of groups and links, the groups' digest, and the links; a text without tokens has none."""
@@ -87,16 +103,16 @@ class Aligner:
         new = set(words).difference(self.known)
         self.known |= {word: self.before[word] for word in new if word in self.before}
         new = list(new.difference(self.before))
-        self.known.update(zip(new, map(self.word, new, self.b.encode(new, num_threads=1)), strict=True))
+        self.known.update(zip(new, self.encoded(new), strict=True))
         found = list(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > LONGEST_KNOWN:
                 del self.known[word]
         if not found or None in found:
             return 0, 0, 0, 0, "", np.empty(0, "i8")
-        groups, n_a, n_b, n_groups, links = zip(*found, strict=True)
-        pairs = np.frombuffer(b"".join(links), "i8")
-        return sum(n_a), sum(n_b), sum(n_groups), len(pairs), hashlib.sha256(";".join(groups).encode()).hexdigest(), pairs
+        a, b = (np.frombuffer(b"".join(ids), "u4") for ids in zip(*found, strict=True))
+        groups, links = self.groups(a, b)
+        return len(a), len(b), len(links), len(links), hashlib.sha256(groups).hexdigest(), links
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
