@@ -106,6 +106,21 @@ def test_view_and_stored_view_versions(spark):
     assert views.stored_view(changed, target).count() == 0
 
 
+def test_stored_view_compares_only_changed_buckets(spark, capsys):
+    target = tempfile.mkdtemp(prefix="stored-view-") + "/numbers"
+    numbers = spark.range(5000).selectExpr("id % 4000 as id", "cast(id % 7 as string) as v")
+    assert views.stored_view(numbers, target).count() == 5000
+    changes = views.stored_view(numbers.where("id <> 17").union(spark.sql("SELECT 9000L, NULL")), target)
+    assert sorted(map(tuple, changes.collect())) == [(17, "3", 1, -1), (17, "6", 1, -1), (9000, None, 1, 1)]
+    assert views.read_current(spark, target).columns == ["id", "v"]
+    changes.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(filters) == 2 and all("In(_bucket" in line for line in filters)
+    assert views.stored_view(numbers.limit(0), target).count() == 5000 - 2 + 1 and views.read_current(spark, target).isEmpty()
+    views.store_version(numbers, target)  # a version without buckets is compared as a whole
+    assert views.stored_view(numbers, target).isEmpty()
+
+
 def test_source_table_steps(spark):
     log = _log(spark, [b'{"a": 1}', b"bad"]).unionByName(_log(spark, [b'{"a": 9}'], topic="other"))
     t = logsrc.source_table(log, "t", payloads.decode_json, lambda d: logsrc.include_metadata(d, "value", offset="off"))

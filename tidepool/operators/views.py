@@ -10,12 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators.changes import changes_between
 from tidepool.operators.sinks import assert_unique_key
+from tidepool.operators.stored import BUCKET
 from tidepool.operators.tables import assert_not_null
 from tidepool.streaming.batches import committed_attempts, write_batch_once
 
+VIEW_BUCKETS = 512  # of a stored view; the most numbers a comparison lists
+
 
 def view(spark: SparkSession, name: str, statement: str | DataFrame) -> DataFrame:
     """Save a Spark SQL statement (or a DataFrame) under ``name`` for later queries; returns it.
@@ -57,7 +61,13 @@ def read_current(spark: SparkSession, target: str, version: int | None = None) -
     versions = committed_attempts(spark, target)
     if not versions:
         raise FileNotFoundError(f"no committed version under {target}")
-    return spark.read.parquet(versions[max(versions) if version is None else version])
+    return spark.read.parquet(versions[max(versions) if version is None else version]).drop(BUCKET)
+
+
+def bucket_digests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per bucket: the number of rows and two sums of row hashes, which tell its content whatever the order of the rows."""
+    sums = [F.sum(F.xxhash64(F.lit(salt), *columns).cast("decimal(38,0)")).alias(f"sum_{salt}") for salt in (1, 2)]
+    return rows.groupBy(BUCKET).agg(F.count("*").alias("n"), *sums)
 
 
 def stored_view(query: DataFrame, target: str) -> DataFrame:
@@ -66,11 +76,22 @@ def stored_view(query: DataFrame, target: str) -> DataFrame:
     Versions are repeat-safe batch folders (``batch_id`` 0, 1, ...).  The
     changes (``_batch`` = the new version, ``_diff`` = +1 or -1 per row copy)
     compare the version just written with the previous one, so the query is
-    computed once and unchanged rows cancel in one grouped sum.
+    computed once.  Rows are stored in order of the bucket of their hash, and a
+    digest of every bucket beside them.  Only buckets whose digests differ are
+    compared: the scans skip the others, so a large result that changes little
+    is not shuffled again to find the changes.
     """
-    spark = query.sparkSession
+    spark, columns = query.sparkSession, query.columns
     before = committed_attempts(spark, target)
-    version = store_version(query, target)
-    new = read_current(spark, target, version)
-    old = spark.read.parquet(before[version - 1]) if before else spark.createDataFrame([], new.schema)
-    return changes_between(old.select(*new.columns), new, batch=version)
+    placed = query.withColumn(BUCKET, F.pmod(F.xxhash64(*columns), F.lit(VIEW_BUCKETS)).cast("int"))
+    version = store_version(placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET), target)
+    new = spark.read.parquet(committed_attempts(spark, target)[version])
+    write_batch_once(bucket_digests(new, columns), f"{target}/digests", version)
+    if not before:
+        return changes_between(new.select(*columns).limit(0), new.select(*columns), batch=version)
+    old, digests = spark.read.parquet(before[version - 1]), committed_attempts(spark, f"{target}/digests")
+    if version - 1 in digests:  # other versions were stored without buckets
+        both = spark.read.parquet(digests[version - 1], digests[version])
+        differ = [r[0] for r in both.groupBy(*both.columns).count().where("count = 1").select(BUCKET).distinct().collect()]
+        old, new = (rows.where(F.col(BUCKET).isin(differ)) for rows in (old, new))
+    return changes_between(old.select(*columns), new.select(*columns), batch=version)
