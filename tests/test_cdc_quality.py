@@ -138,3 +138,18 @@ def test_routing_all_tables_keeps_every_change_under_its_table_name(spark, sf001
     assert routed.where(F.col("target") != F.col("table_name")).count() == 0
     listed = cdc.route_tables(spark, feed, [("public", "accounts", "acct")])
     assert {r["target"] for r in listed.select("target").distinct().collect()} == {"acct"}
+
+
+def test_joins_with_a_table_list_leave_the_changes_of_a_table_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    listed, other = [("public", "accounts")], [("dbo", "devices")]
+    changes = spark.createDataFrame([(lsn, "public", "accounts") for lsn in range(400)], "lsn bigint, schema_name string, table_name string").repartition(4)
+    added, _retired = cdc.backfill_plan(spark, other, listed)
+    for joined in (
+        cdc.route_tables(spark, changes, listed),
+        cdc.difference(changes, cdc.table_list(spark, other), ["schema_name", "table_name"]),
+        changes.join(added, "table_name", "left_semi"),
+    ):
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 400 and max(per_task) <= 200
